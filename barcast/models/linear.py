@@ -1,4 +1,8 @@
-"""Ridge regression from sufficient statistics: one pass gives every horizon's model and all its errors."""
+"""Linear statistics from one pass: correlations, and a ridge model per horizon with all its errors.
+
+The pass sums some 900 cross products per horizon. As one matrix product per Arrow batch that is several
+times faster than as many built-in aggregates.
+"""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -35,6 +39,14 @@ class Moments:
         between = np.outer(offset, offset) * (self.count * other.count / count)
         return Moments(count, self.means + offset * (other.count / count), self.products + other.products + between)
 
+    def target_correlations(self) -> list[float | None]:
+        """Each input's Pearson correlation with the target; None if either is constant."""
+        *spreads, target_spread = np.sqrt(np.diag(self.products))
+        return [
+            product / (spread * target_spread) if spread and target_spread else None
+            for product, spread in zip(self.products[-1], spreads)
+        ]
+
     def pack(self) -> np.ndarray:
         """The moments as one vector."""
         return np.concatenate([[self.count], self.means, self.products.ravel()])

@@ -23,7 +23,7 @@ def add_features(bars: DataFrame, features: Features = INDICATORS, version: str
     a ticker and time, the highest ``version`` counts; without one, keys must be unique.
     """
     formulas = _missing_formulas(bars, features)
-    series = ordered_series(bars, reach_of(formulas), version)
+    series = _with_helpers(ordered_series(bars, reach_of(formulas), version), formulas)
     series = _with_smoothed(_with_windowed(series, formulas), formulas)
     return _result(series.rows.where("owned"), bars.columns, formulas)
 
@@ -35,7 +35,7 @@ def latest_features(bars: DataFrame, features: Features = INDICATORS, version: s
     """
     formulas = _missing_formulas(bars, features)
     reach = reach_of(formulas)
-    series = ordered_series(bars, reach | Reach(after=reach.before + 1), version).add(
+    series = _with_helpers(ordered_series(bars, reach | Reach(after=reach.before + 1), version), formulas).add(
         {
             "is_latest": "owned AND lead(bar_time) OVER series IS NULL",
             "in_reach": f"lead(bar_time, {reach.before + 1}) OVER series IS NULL",
@@ -59,9 +59,12 @@ def _missing_formulas(bars: DataFrame, features: Features) -> dict[str, Formula]
     return {name: known[name] for name in features if name not in bars.columns}
 
 
+def _with_helpers(series: Series, formulas: Mapping[str, Formula]) -> Series:
+    return series.add({name: sql for formula in formulas.values() for name, sql in formula.helpers.items()})
+
+
 def _with_windowed(series: Series, formulas: Mapping[str, Formula]) -> Series:
     windowed = {name: formula for name, formula in formulas.items() if not formula.reach.smoothed}
-    series = series.add({name: sql for formula in windowed.values() for name, sql in formula.helpers.items()})
     steps = list(pooling_steps(window for formula in windowed.values() for window in formula.windows))
     last_lags, last_pooled = steps.pop() if steps else ({}, {})
     for lags, pooled in steps:

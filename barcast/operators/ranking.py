@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.operators.joins import lookup_join
 from barcast.operators.slicing import plan_slices
 from barcast.workspace import checkpointed
 
@@ -45,8 +46,8 @@ def with_position(rows: DataFrame, name: str, order: Column, groups: Sequence[st
     return with_running_total(rows, name, F.lit(1), order, groups)
 
 
-def with_mean_ranks(rows: DataFrame, columns: Sequence[str], groups: Sequence[str]) -> DataFrame:
-    """Add ``<column>_rank`` for each column: its ascending rank in the group, with ties sharing the mean."""
+def with_mean_ranks(rows: DataFrame, columns: Sequence[str], groups: Sequence[str], member: str) -> DataFrame:
+    """Add ``<column>_rank`` per column: each ``member``'s ascending rank in its group, ties sharing the mean."""
     values = rows.unpivot(list(groups), list(columns), "ranked_column", "value")
     ties = values.groupBy(*groups, "ranked_column", "value").agg(F.count("*").alias("tied"))
     ties = with_running_total(ties, "last_rank", F.col("tied"), F.col("value"), [*groups, "ranked_column"])
@@ -54,7 +55,7 @@ def with_mean_ranks(rows: DataFrame, columns: Sequence[str], groups: Sequence[st
         ranks = ties.where(F.col("ranked_column") == column).selectExpr(
             *groups, f"value AS {column}", f"last_rank - (tied - 1) / 2 AS {column}_rank"
         )
-        rows = rows.join(ranks, [*groups, column])
+        rows = lookup_join(rows, ranks, [*groups, column], spread_by=[member])
     return rows
 
 

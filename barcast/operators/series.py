@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
-from barcast.operators.slicing import plan_slices
+from barcast.operators.slicing import MAX_SLICES, OVERFILL, plan_slices
 from barcast.operators.smoothing import STATE_TYPE, with_chained_states, with_digests
 from barcast.operators.versions import latest_rows
 from barcast.workspace import checkpointed
 
+_MIN_TASK_ROWS, _TASK_ROWS = 10_000, 200_000
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -104,10 +106,17 @@ def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None) ->
         rows = slicing.assign(bars)
         series = replace(long_series, rows=rows.unionByName(borrowed.select(*rows.columns)))
 
-    series = _positioned(series, reach, version)
+    series = _positioned(_shuffled(series, slicing.sizes.total), reach, version)
     return series.add({"bar_no": "first(bars_before) OVER so_far + position"} if reach.numbered else {})
 
 
+def _shuffled(series: Series, row_count: int) -> Series:
+    """Size the shuffle by rows. Spark would go by its bytes, which are few for the work that follows."""
+    cores = series.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, row_count // _MIN_TASK_ROWS), min(row_count // _TASK_ROWS, MAX_SLICES // OVERFILL), 2)
+    return replace(series, rows=series.rows.repartition(tasks, *series.keys))
+
+
 def _positioned(series: Series, reach: Reach, version: str | None) -> Series:
     """Drop superseded rows, then number and forward-fill the rest within their partition."""
     if version:

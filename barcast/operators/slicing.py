@@ -10,11 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.settings import SLICE_ROWS
 from barcast.workspace import checkpointed
 
-SLICE_ROWS_SETTING = "spark.barcast.sliceRows"
-DEFAULT_SLICE_ROWS = 16_384
-
 # Beyond this many slices they grow instead, which bounds the sample and the broadcast cuts.
 MAX_SLICES = 262_144
 
@@ -24,6 +22,26 @@ OVERFILL = 4
 SAMPLES_PER_SLICE = 256
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The rows of a table, those of its largest group, and how many a slice of it should have."""
+
+    total: int
+    largest: int
+    slice_rows: int
+
+    @property
+    def skewed(self) -> bool:
+        """Whether some group is too large for one task."""
+        return self.largest > OVERFILL * self.slice_rows
+
+
+def measure_groups(rows: DataFrame, groups: Sequence[str]) -> GroupSizes:
+    """Count the rows per group. Only the group columns are read, and only counts are shuffled."""
+    total, largest = rows.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
+    return GroupSizes(total or 0, largest or 0, max(SLICE_ROWS.of(rows.sparkSession), (total or 0) // MAX_SLICES))
+
+
 @dataclass(frozen=True)
 class Slicing:
     """Where the large groups are cut.
@@ -34,6 +52,7 @@ class Slicing:
 
     groups: tuple[str, ...]
     order: str
+    sizes: GroupSizes
     cuts: DataFrame | None = None
     most_cuts: int = 0
     crowded: bool = False
@@ -57,15 +76,12 @@ def plan_slices(
     Every slice but a group's last holds at least ``min_keys`` distinct values of ``order``, and
     equal values share a slice. If values repeat, ``version`` must tell their rows apart.
     """
-    groups = tuple(groups)
-    total, largest = rows.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    slice_rows = max(slice_rows, (total or 0) // MAX_SLICES)
-    if (largest or 0) <= OVERFILL * slice_rows:
-        return Slicing(groups, order)
+    groups, sizes = tuple(groups), measure_groups(rows, groups)
+    if not sizes.skewed:
+        return Slicing(groups, order, sizes)
 
     samples = max(SAMPLES_PER_SLICE, min_keys)
-    stride = max(slice_rows // samples, 1)
+    stride = max(sizes.slice_rows // samples, 1)
     identity = F.xxhash64(*groups, order, *([version] if version else []))
     key_no = F.dense_rank().over(Window.partitionBy(*groups).orderBy(order)) - 1
     large_groups = checkpointed(
@@ -82,4 +98,4 @@ def plan_slices(
     )
     most_cuts, crowded = large_groups.agg(F.max(F.size("cuts")), F.max("crowded")).first()
     cuts = large_groups.where("size(cuts) > 0").drop("crowded") if most_cuts else None
-    return Slicing(groups, order, cuts, most_cuts or 0, bool(crowded))
+    return Slicing(groups, order, sizes, cuts, most_cuts or 0, bool(crowded))

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 def latest_rows(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
     """Keep the whole row with the greatest version for each key.
 
-    This is an aggregate, so the copies of a key collapse before the shuffle however many there are.
+    Rows with equal versions must be copies. This is an aggregate, so the rows of a key collapse before the
+    shuffle however many there are.
     """
-    values = F.struct(*[name for name in rows.columns if name not in keys])
-    winners = rows.groupBy(*keys).agg(F.max_by(values, version).alias("winner"))
-    return winners.select(*[name if name in keys else f"winner.{name}" for name in rows.columns])
+    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)

@@ -25,7 +25,7 @@ def _outcomes(spark: SparkSession, data_dir: str, horizons: Sequence[str] = HORI
 
 
 def _settled(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _outcomes(spark, data_dir).select(*_RUN_HORIZON, *_PAIR).where("outcome + predicted_return IS NOT NULL")
+    return _outcomes(spark, data_dir).select(*_RUN_HORIZON, "ticker", *_PAIR).dropna()
 
 
 def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spearman's correlation per run and horizon: how well the predicted order matched the realised one."""
-    ranks = with_mean_ranks(checkpointed(_settled(spark, data_dir)), _PAIR, _RUN_HORIZON)
+    ranks = with_mean_ranks(checkpointed(_settled(spark, data_dir)), _PAIR, _RUN_HORIZON, "ticker")
     return ranks.groupBy(*_RUN_HORIZON).agg(
         F.count("*").alias("row_count"),
         correlation(F.col("outcome_rank"), F.col("predicted_return_rank")).alias("rank_correlation"),

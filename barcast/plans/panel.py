@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_NUMBERS, BAR_VALUES
 from barcast.functions.dates import iso_date
-from barcast.operators.bars import coverage, daily_bars
+from barcast.operators.bars import coverage, daily_bars, market_days
 from barcast.operators.ranking import with_position
 from barcast.operators.versions import latest_rows
 from barcast.plans.inputs import bar_features, distinct_bars, price_bars
@@ -81,12 +81,7 @@ def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how long, gappy and stale each ticker's history is, in days on which any ticker traded."""
-    ticker_days = (
-        distinct_bars(spark, data_dir, ["close_price"])
-        .groupBy("ticker", F.col("bar_time").cast("date").alias("bar_date"))
-        .agg(F.count("*").alias("bar_count"), F.count_if(F.col("close_price").isNull()).alias("null_closes"))
-    )
-    return coverage(ticker_days)
+    return coverage(distinct_bars(spark, data_dir, ["close_price"]), market_days(price_bars(spark, data_dir)))
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

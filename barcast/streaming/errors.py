@@ -33,7 +33,7 @@ class ForecastErrorStream(StreamJob):
         return with_finite_numbers(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        returns = self.returns.read().join(batch, list(BAR_KEY), "left_semi")
+        returns = self.returns.read().join(batch.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
         self.forecasts.upsert(with_outcomes(self.forecasts.newer_rows(batch, "forecast_id"), returns), label)
         settled = self.forecasts.read().dropna(subset=["outcome", "predicted_return"])
         self.metrics.replace(settled.groupBy("horizon").agg(*error_metrics("outcome", "predicted_return")), label)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barcast.sources.folders import overlooked_files, scanned_files, write_folder
-from barcast.sources.price_files import ACCEPTED, VERDICT_COLUMNS, file_records, judge_files, loaded_bars
+from barcast.sources.folders import scanned_files, write_folder
+from barcast.sources.price_files import ACCEPTED, VERDICT_COLUMNS, file_records, judge_folder, loaded_bars
 from barcast.sources.tables import read_table
 from barcast.sources.upsert_table import UpsertTable
 from barcast.streaming.job import StreamJob, deliveries
@@ -27,14 +27,17 @@ class FileIngestStream(StreamJob):
         return self.start(scanned_files(self.spark, self.input_dir, streaming=True), every)
 
     def catch_up(self) -> None:
-        """Load what has landed so far, even if Spark's file source sees none of it, and stop."""
-        self.watch().awaitTermination()
-        overlooked = self._newly_overlooked()
-        if not overlooked.isEmpty():
-            self._load(overlooked, f"sweep-{uuid.uuid4().hex}")
+        """Load what has landed so far and stop."""
+        query = self.watch()
+        query.awaitTermination()
+        if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+            # Files that Spark's source does not see start no batch of their own.
+            self.process(scanned_files(self.spark, self.input_dir).where("false"), f"sweep-{uuid.uuid4().hex}")
 
     def process(self, batch: DataFrame, label: str) -> None:
-        self._load(self._newly_overlooked().unionByName(batch), label)
+        known = self.records.read().where("NOT is_data") if self.records.exists() else None
+        judged = judge_folder(self.spark, self.input_dir, batch, known)
+        self.records.upsert(file_records(judged).drop("header", "fields"), label)
 
     def bars(self) -> DataFrame:
         """The bars loaded so far."""
@@ -44,13 +47,6 @@ class FileIngestStream(StreamJob):
         """The files skipped so far, each with its reason."""
         return self.records.read().where(F.col("status") != ACCEPTED).select(*VERDICT_COLUMNS)
 
-    def _newly_overlooked(self) -> DataFrame:
-        files = overlooked_files(self.spark, self.input_dir)
-        return files.join(self.records.read().where("record_no = 0"), "file_path", "left_anti") if self.records.exists() else files
-
-    def _load(self, files: DataFrame, label: str) -> None:
-        self.records.upsert(file_records(judge_files(files)).drop("header", "fields"), label)
-
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the price files in the order in which they landed, and summarise the stored bars per ticker."""
