@@ -17,8 +17,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--horizons", nargs="+", type=horizon_named, default=DEFAULT_HORIZONS, help=f"any of {', '.join(HORIZONS)}"
     )
+    parser.add_argument("--date-formats", nargs="+", default=(), help="Spark datetime patterns to try after ISO")
     options = parser.parse_args(arguments)
-    report = run_forecast(session_builder().getOrCreate(), options.input_dir, options.output_dir, options.horizons)
+    report = run_forecast(session_builder().getOrCreate(), **vars(options))
     report.orderBy("report_rank").show(TOP_TICKERS, truncate=False)
 
 

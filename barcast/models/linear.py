@@ -13,7 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from barcast.models.partials import PARTIAL_SCHEMA, as_matrix, merge_partials, partial_batch
+from barcast.arrays import as_matrix
+from barcast.models.partials import PARTIAL_SCHEMA, merge_partials, partial_batch
 from barcast.operators.splits import SPLITS
 
 

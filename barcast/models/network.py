@@ -54,25 +54,31 @@ def initial_parameters(inputs: int, settings: NetworkSettings) -> np.ndarray:
 
 
 def activations(layers: Layers, inputs: np.ndarray) -> list[np.ndarray]:
-    """The inputs followed by the output of every layer; the last is the prediction, in one column."""
-    values = [inputs]
+    """The inputs followed by the output of every layer; the last is the prediction, in one column.
+
+    The outputs are stored column by column: layers are narrow, and NumPy is fast along the long axis.
+    """
+    values, zeros = [inputs], np.zeros(len(inputs), inputs.dtype)
     for weights, bias in layers:
-        output = values[-1] @ weights
-        output += bias
-        values.append(output if len(values) == len(layers) else np.maximum(output, 0, out=output))
+        output = weights.T @ values[-1].T
+        output += bias[:, None]
+        if len(values) < len(layers):
+            np.maximum(output, zeros, out=output)
+        values.append(output.T)
     return values
 
 
 def gradient(layers: Layers, inputs: np.ndarray, targets: np.ndarray, l2_penalty: float) -> np.ndarray:
     """Gradient of (squared errors + l2_penalty * squared weights) / (2 * rows), in the order of ``flatten``."""
     values = activations(layers, inputs)
-    error = values.pop() - targets[:, None]
+    error = values.pop().T - targets
     slopes = []
     for weights, _ in reversed(layers):
         below = values.pop()
-        slopes.append((below.T @ error + l2_penalty * weights, error.sum(axis=0)))
+        slopes.append(((error @ below).T + l2_penalty * weights, error.sum(axis=1)))
         if values:
-            error = (error @ weights.T) * (below > 0)
+            error = np.dot(weights, error)
+            error *= below.T > 0
     return flatten(slopes[::-1]) / len(inputs)
 
 

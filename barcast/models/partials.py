@@ -1,6 +1,6 @@
-"""Moving numbers between Spark and NumPy: input matrices in tasks, and their model-sized results back."""
+"""Merging the model-sized results of many tasks."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from functools import reduce
 
 import numpy as np
@@ -17,11 +17,6 @@ FAN_IN = 64
 Merge = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Numeric Arrow columns side by side, with NaN for null."""
-    return np.array([column.to_numpy(zero_copy_only=False) for column in columns]).T
-
-
 def partial_batch(results: Mapping[str, np.ndarray], part: int | None = None) -> pa.RecordBatch:
     """A task's results as rows of ``PARTIAL_SCHEMA``."""
     part = TaskContext.get().partitionId() if part is None else part

@@ -1,6 +1,6 @@
 """A fitted model, and the table format that it is stored in."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ from barcast.sources.tables import SCHEMAS, literal_table
 MODELS_FOLDER = "models"
 
 # Rows are multiplied in tiles of one size, so that equal inputs give bit-equal predictions in any batch.
-_TILE_ROWS = 192
+_TILE_ROWS = 576
 
 
 @dataclass(frozen=True, eq=False)
@@ -30,11 +30,15 @@ class ReturnModel:
 
     def predict(self, inputs: np.ndarray) -> np.ndarray:
         """One prediction per row of unscaled inputs; NaN where an input is missing."""
-        scaled = np.zeros((len(inputs) + -len(inputs) % _TILE_ROWS, inputs.shape[1]))
-        complete = np.isfinite(inputs).all(axis=1)
-        np.divide(inputs - self.scaler.means, self.scaler.scales, out=scaled[: len(inputs)], where=complete[:, None])
-        predictions = activations(self.layers, scaled.reshape(-1, _TILE_ROWS, inputs.shape[1]))[-1]
-        return np.where(complete, predictions.ravel()[: len(inputs)], np.nan)
+        complete, predictions = np.isfinite(inputs).all(axis=1), np.empty(len(inputs))
+        means, scales = np.array(self.scaler.means), np.array(self.scaler.scales)
+        tile = np.zeros((_TILE_ROWS, len(means)), order="F")
+        with np.errstate(invalid="ignore", over="ignore"):
+            for start in range(0, len(inputs), _TILE_ROWS):
+                rows = inputs[start : start + _TILE_ROWS]
+                np.divide(rows - means, scales, out=tile[: len(rows)])
+                predictions[start : start + _TILE_ROWS] = activations(self.layers, tile)[-1][: len(rows), 0]
+        return np.where(complete, predictions, np.nan)
 
 
 def models_from_table(table: DataFrame) -> dict[str, ReturnModel]:
@@ -71,10 +75,11 @@ def save_models(spark: SparkSession, models: Mapping[str, ReturnModel], output_d
     write_table(models_as_table(spark, models), output_dir, MODELS_FOLDER, partition_by="horizon")
 
 
-def load_models(spark: SparkSession, output_dir: str, horizons: Iterable[str] = HORIZONS) -> dict[str, ReturnModel]:
-    """Load those of the requested horizons that have a stored model."""
+def load_models(spark: SparkSession, output_dir: str, horizons: Collection[str] = HORIZONS) -> dict[str, ReturnModel]:
+    """Load those of the requested horizons that have a stored model, in the order of the request."""
     folder = f"{output_dir}/{MODELS_FOLDER}"
     if not storage.exists(spark, folder):
         return {}
     table = spark.read.schema(SCHEMAS["saved_models"]).parquet(folder)
-    return models_from_table(table.where(F.col("horizon").isin(list(horizons))))
+    found = models_from_table(table.where(F.col("horizon").isin(list(horizons))))
+    return {horizon: found[horizon] for horizon in horizons if horizon in found}

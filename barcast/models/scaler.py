@@ -3,11 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import MODEL_INPUTS
-from barcast.operators.reshape import per_input, with_input_names
+from barcast.operators.reshape import input_name, per_input
 
 
 @dataclass(frozen=True)
@@ -28,28 +28,33 @@ class Scaler:
 
 
 def input_statistics(rows: DataFrame, subsets: Mapping[str, str], inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """``row_count``, ``mean`` and ``scale`` per ``subset`` and ``feature``, from one pass over complete rows.
+    """``row_count``, ``mean`` and ``scale`` per ``feature`` and ``subset`` with rows. A constant has scale 1.
 
-    ``subsets`` maps names to SQL conditions, which may overlap. A constant input has scale 1.
+    ``subsets`` maps names to SQL conditions on complete rows. They may overlap, yet each row is aggregated only
+    once: with the rows that are in exactly the same subsets. Those few groups are then pooled.
     """
-    flags = {condition: f"subset_{number}" for number, condition in enumerate(dict.fromkeys(subsets.values()))}
-    flagged = rows.selectExpr(*inputs, *[f"{condition} AS {flag}" for condition, flag in flags.items()])
-
-    def statistics(subset: str) -> str:
-        value = f"if({flags[subsets[subset]]}, value, NULL)"
-        scale = f"if(min({value}) = max({value}), 1, stddev_pop({value}))"
-        return f"struct(count({value}) AS row_count, avg({value}) AS mean, {scale} AS scale)"
-
-    by_input = (
-        per_input(flagged.where(" OR ".join(flags.values())), list(flags.values()), inputs)
-        .groupBy("input_no")
-        .agg(F.expr(f"array({', '.join(map(statistics, subsets))})").alias("by_subset"))
+    bits = [f"if({condition}, {1 << number}L, 0L)" for number, condition in enumerate(subsets.values())]
+    flagged = rows.selectExpr(*inputs, f"{' | '.join(bits)} AS membership").where("membership != 0")
+    groups = (
+        per_input(flagged, ["membership"], inputs)
+        .groupBy("membership", "input_no")
+        .agg(
+            F.count("*").alias("rows"),
+            F.avg("value").alias("group_mean"),
+            F.var_pop("value").alias("group_variance"),
+            F.min("value").alias("least"),
+            F.max("value").alias("greatest"),
+        )
+        .select("*", F.posexplode(F.lit(list(subsets))).alias("subset_no", "subset"))
+        .where("getbit(membership, subset_no) = 1")
     )
+    pool = Window.partitionBy("subset", "input_no")
+    deviation = "sqrt(sum(rows * (group_variance + pow(group_mean - mean, 2))) / sum(rows))"
     return (
-        with_input_names(by_input, "left", inputs)
-        .select("*", F.posexplode(F.lit(list(subsets))).alias("subset_no", "subset"))
-        .withColumn("found", F.col("by_subset")[F.col("subset_no")])
-        .selectExpr("subset", "feature", "coalesce(found.row_count, 0) AS row_count", "found.mean", "found.scale")
+        groups.withColumn("mean", F.sum(F.col("rows") * F.col("group_mean")).over(pool) / F.sum("rows").over(pool))
+        .groupBy("subset", "input_no", "mean")
+        .agg(F.sum("rows").alias("row_count"), F.expr(f"if(min(least) = max(greatest), 1, {deviation}) AS scale"))
+        .select("subset", input_name(inputs), "row_count", "mean", "scale")
     )
 
 
@@ -58,11 +63,9 @@ def fit_scalers(
 ) -> tuple[dict[str, Scaler], dict[str, int]]:
     """A scaler for each subset that has rows, and the number of rows of every subset."""
     found = {(row.subset, row.feature): row for row in input_statistics(rows, subsets, inputs).collect()}
-    scalers, row_counts = {}, {}
+    scalers, row_counts = {}, dict.fromkeys(subsets, 0)
     for subset in subsets:
-        statistics = [found[subset, name] for name in inputs]
-        row_counts[subset] = statistics[0].row_count
-        if row_counts[subset]:
+        if statistics := [found[subset, name] for name in inputs if (subset, name) in found]:
             means, scales = zip(*[(row.mean, row.scale) for row in statistics])
-            scalers[subset] = Scaler(tuple(inputs), means, scales)
+            scalers[subset], row_counts[subset] = Scaler(tuple(inputs), means, scales), statistics[0].row_count
     return scalers, row_counts

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barcast.arrays import as_matrix, as_struct
 from barcast.functions.numbers import all_finite
 from barcast.horizons import prediction_column
-from barcast.models.partials import as_matrix
 from barcast.models.return_model import ReturnModel
 
 
@@ -30,8 +30,7 @@ def with_predictions(rows: DataFrame, models: Mapping[str, ReturnModel], names:
     def predict(*columns: pa.Array) -> pa.Array:
         by_name = dict(zip(inputs, columns))
         results = [model.predict(as_matrix([by_name[c] for c in model.scaler.columns])) for model in present.values()]
-        arrays = [pa.array(values, mask=~np.isfinite(values)) for values in results]
-        return pa.StructArray.from_arrays(arrays, list(present))
+        return as_struct(dict(zip(present, results)))
 
     if present:
         schema = ", ".join(f"{column} double" for column in present)

@@ -11,7 +11,7 @@ from barcast.columns import INDICATORS
 from barcast.operators.formulas import FORMULAS, Formula
 from barcast.operators.series import Reach, Series, ordered_series
 from barcast.operators.smoothing import with_states
-from barcast.operators.trailing import pooling_steps
+from barcast.operators.trailing import Trailing, pooling_steps
 
 Features = Iterable[str] | Mapping[str, Formula]
 
@@ -23,25 +23,18 @@ def add_features(bars: DataFrame, features: Features = INDICATORS, version: str
     a ticker and time, the highest ``version`` counts; without one, keys must be unique.
     """
     formulas = _missing_formulas(bars, features)
-    series = _with_helpers(ordered_series(bars, reach_of(formulas), version), formulas)
-    series = _with_smoothed(_with_windowed(series, formulas), formulas)
+    series = _with_features(ordered_series(bars, reach_of(formulas), version), formulas)
     return _result(series.rows.where("owned"), bars.columns, formulas)
 
 
 def latest_features(bars: DataFrame, features: Features = INDICATORS, version: str | None = None) -> DataFrame:
     """Like ``add_features``, for each ticker's latest bar only.
 
-    Fills and exponential averages still see the whole history; the costly windows only its end.
+    Fills and exponential averages still reflect the whole history, but of a sliced ticker only the end is computed.
     """
     formulas = _missing_formulas(bars, features)
-    reach = reach_of(formulas)
-    series = _with_helpers(ordered_series(bars, reach | Reach(after=reach.before + 1), version), formulas).add(
-        {
-            "is_latest": "owned AND lead(bar_time) OVER series IS NULL",
-            "in_reach": f"lead(bar_time, {reach.before + 1}) OVER series IS NULL",
-        }
-    )
-    series = _with_windowed(_with_smoothed(series, formulas).where("in_reach"), formulas)
+    series = ordered_series(bars, reach_of(formulas), version, ends_only=True)
+    series = _with_features(series.add({"is_latest": "lead(bar_time) OVER series IS NULL"}), formulas)
     return _result(series.rows.where("is_latest"), bars.columns, formulas)
 
 
@@ -59,27 +52,26 @@ def _missing_formulas(bars: DataFrame, features: Features) -> dict[str, Formula]
     return {name: known[name] for name in features if name not in bars.columns}
 
 
-def _with_helpers(series: Series, formulas: Mapping[str, Formula]) -> Series:
-    return series.add({name: sql for formula in formulas.values() for name, sql in formula.helpers.items()})
+def _with_features(series: Series, formulas: Mapping[str, Formula]) -> Series:
+    series = series.add({name: sql for formula in formulas.values() for name, sql in formula.helpers.items()})
+    shifts = {name: sql for formula in formulas.values() for name, sql in formula.shifts.items()}
+    windows = sorted({window for formula in formulas.values() for window in formula.windows})
+    prepare = _smoothed_and_pooled if reach_of(formulas).smoothed else _pooled
+    results = {name: formula.sql for name, formula in formulas.items() if formula.sql != name}
+    return prepare(series, shifts, windows).add(results)
 
 
-def _with_windowed(series: Series, formulas: Mapping[str, Formula]) -> Series:
-    windowed = {name: formula for name, formula in formulas.items() if not formula.reach.smoothed}
-    steps = list(pooling_steps(window for formula in windowed.values() for window in formula.windows))
+def _smoothed_and_pooled(series: Series, shifts: dict[str, str], windows: Sequence[Trailing]) -> Series:
+    return replace(series, rows=with_states(series.add(shifts).sorted_rows(), windows))
+
+
+def _pooled(series: Series, shifts: dict[str, str], windows: Sequence[Trailing]) -> Series:
+    steps = list(pooling_steps(windows))
     last_lags, last_pooled = steps.pop() if steps else ({}, {})
     for lags, pooled in steps:
         series = series.add(lags).add(pooled).drop(lags)
     # Every window step copies the whole row, so the shifts join the last one instead of making their own.
-    shifts = {name: sql for formula in windowed.values() for name, sql in formula.shifts.items()}
-    series = series.add(last_lags | shifts).add(last_pooled)
-    return series.add({name: formula.sql for name, formula in windowed.items() if formula.sql != name})
-
-
-def _with_smoothed(series: Series, formulas: Mapping[str, Formula]) -> Series:
-    smoothed = {name: formula.sql for name, formula in formulas.items() if formula.reach.smoothed}
-    if smoothed:
-        series = replace(series, rows=with_states(series.sorted_rows()))
-    return series.add({name: sql for name, sql in smoothed.items() if sql != name})
+    return series.add(last_lags | shifts).add(last_pooled)
 
 
 def _result(rows: DataFrame, bar_columns: Sequence[str], features: Iterable[str]) -> DataFrame:

@@ -65,9 +65,9 @@ def relative_strength(length: int) -> Formula:
 
 def bollinger_position(length: int, width: int = 2) -> Formula:
     """The close's place between bands ``width`` deviations below (0) and above (1) its moving average."""
-    window = Trailing("close_price", length, spread=True)
-    position = f"0.5D + try_divide(close_price - {window.mean}, {2 * width} * {window.deviation})"
-    return Formula(position, Reach(length - 1), (window,))
+    level, spread = Trailing("close_price", length), Trailing("close_price", length, spread=True)
+    position = f"0.5D + try_divide(close_price - {level.mean}, {2 * width} * {spread.deviation})"
+    return Formula(position, Reach(length - 1), (level, spread))
 
 
 def forward_return(bars: int) -> Formula:

@@ -10,18 +10,17 @@ from barcast.settings import BROADCAST_ROWS
 from barcast.workspace import checkpointed
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
     """Inner-join rows to a narrow table with one row per key.
 
     The lookup is counted, and broadcast if it is small. Otherwise each hot key is salted, in proportion to
-    its rows, by a hash of the ``spread_by`` columns, which must tell those rows apart.
+    its rows, by a hash of the ``spread_by`` columns, which tell those rows apart. Leave them out if no key can be hot.
     """
     keys, lookup = list(keys), checkpointed(lookup)
     if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
         return rows.join(F.broadcast(lookup), keys)
 
-    sizes = measure_groups(rows, keys)
-    if not sizes.skewed:
+    if not spread_by or not (sizes := measure_groups(rows, keys)).skewed:
         return rows.join(lookup, keys)
     # A hot key fills several slices, and the number of slices is bounded.
     hot_keys = rows.groupBy(*keys).agg(F.ceil(F.count("*") / sizes.slice_rows).alias("salts"))

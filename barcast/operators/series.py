@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
-from barcast.operators.slicing import MAX_SLICES, OVERFILL, plan_slices
+from barcast.operators.slicing import plan_slices
 from barcast.operators.smoothing import STATE_TYPE, with_chained_states, with_digests
 from barcast.operators.versions import latest_rows
 from barcast.workspace import checkpointed
 
-_MIN_TASK_ROWS, _TASK_ROWS = 10_000, 200_000
+_MIN_TASK_ROWS, _TASK_ROWS, _MAX_TASKS = 10_000, 200_000, 65_536
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,6 @@ class Series:
         """Remove columns."""
         return replace(self, rows=self.rows.drop(*columns))
 
-    def where(self, condition: str) -> "Series":
-        """Keep the bars that meet a condition; later windows no longer see the others."""
-        return replace(self, rows=self.rows.where(condition))
-
     def sorted_rows(self) -> DataFrame:
         """The rows series by series in time order. This is free after a window, which sorts the same way."""
         return self.rows.sortWithinPartitions(*self.keys, "bar_time")
@@ -82,12 +78,13 @@ def filled_column(column: str) -> str:
     return f"filled_{column}"
 
 
-def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None) -> Series:
+def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None, ends_only: bool = False) -> Series:
     """Lay bars out so that windows within ``reach`` are exact on every row marked ``owned``.
 
     Of rows that share a ticker and time, the highest ``version`` counts; without one, keys must be
     unique. The rows gain ``position`` within their partition, the filled columns, and ``bar_no`` if
     asked for. A ticker's first bar may bring a ``resume`` state for the exponential averages.
+    ``ends_only`` leaves out all but the last slice of each ticker.
     """
     slicing = plan_slices(bars, ["ticker"], "bar_time", version, min_keys=max(reach.before + 1, reach.after))
     if version and slicing.crowded:
@@ -102,9 +99,10 @@ def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None) ->
         series = Series(bars, ("ticker",))
     else:
         long_series = Series(slicing.assign(bars, sliced_only=True), ("ticker", "slice"))
-        borrowed = _borrowed_bars(_slice_edges(long_series, reach, version), reach)
+        borrowed = _borrowed_bars(_slice_edges(_shuffled(long_series, slicing.sizes.total), reach, version), reach)
         rows = slicing.assign(bars)
-        series = replace(long_series, rows=rows.unionByName(borrowed.select(*rows.columns)))
+        rows = rows.unionByName(borrowed.select(*rows.columns))
+        series = replace(long_series, rows=slicing.last_slices(rows) if ends_only else rows)
 
     series = _positioned(_shuffled(series, slicing.sizes.total), reach, version)
     return series.add({"bar_no": "first(bars_before) OVER so_far + position"} if reach.numbered else {})
@@ -113,7 +111,7 @@ def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None) ->
 def _shuffled(series: Series, row_count: int) -> Series:
     """Size the shuffle by rows. Spark would go by its bytes, which are few for the work that follows."""
     cores = series.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, row_count // _MIN_TASK_ROWS), min(row_count // _TASK_ROWS, MAX_SLICES // OVERFILL), 2)
+    tasks = max(min(cores, row_count // _MIN_TASK_ROWS), min(row_count // _TASK_ROWS, _MAX_TASKS), 2)
     return replace(series, rows=series.rows.repartition(tasks, *series.keys))
 
 

@@ -16,8 +16,8 @@ from barcast.workspace import checkpointed
 # Beyond this many slices they grow instead, which bounds the sample and the broadcast cuts.
 MAX_SLICES = 262_144
 
-# A group or slice may hold this many times the intended rows before it needs attention.
-OVERFILL = 4
+# A group or slice may hold this many times the intended rows before splitting it is worth the extra jobs.
+OVERFILL = 8
 
 SAMPLES_PER_SLICE = 256
 
@@ -63,10 +63,15 @@ class Slicing:
         rows = rows.withColumn("slice", F.lit(0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             step = 1 << bit
-            passed = f"get(cuts, slice + {step - 1}) <= {self.order}"
-            rows = rows.withColumn("slice", F.expr(f"slice + if({passed}, {step}, 0)"))
+            passed = f"get(cuts, slice | {step - 1}) <= {self.order}"
+            rows = rows.withColumn("slice", F.expr(f"slice | if({passed}, {step}, 0)"))
         return rows.drop("cuts")
 
+    def last_slices(self, assigned: DataFrame) -> DataFrame:
+        """Keep the rows of each group's last slice."""
+        rows = assigned.join(F.broadcast(self.cuts), list(self.groups), "left")
+        return rows.where("cuts IS NULL OR slice = size(cuts)").drop("cuts")
+
 
 def plan_slices(
     rows: DataFrame, groups: Sequence[str], order: str, version: str | None = None, min_keys: int = 1

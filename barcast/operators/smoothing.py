@@ -7,7 +7,7 @@ A long series is smoothed in parallel slices. The recurrence is affine, so what
 state fits in a small digest; chaining the digests gives every slice the state that it starts from.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import pairwise
 
@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, DoubleType, StructField, StructType
 
+from barcast.arrays import as_numbers, as_struct
+from barcast.operators.trailing import BatchPool, Trailing
+
 FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN = 12, 26, 9
 
 # ``close_gap`` counts the null closes since the last real one.
@@ -89,48 +92,61 @@ def _state_from(struct: dict) -> np.ndarray:
     return np.array([struct[name] for name in STATE_COLUMNS], float)
 
 
-def _smooth(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    state, last_position = _UNSTARTED, 0
-    for close, position, *resume in batches:
-        closes, positions = close.to_numpy(zero_copy_only=False), position.to_numpy()
-        begins = positions == 1
-        if not np.all(begins | (np.diff(positions, prepend=last_position) == 1)):
+class _Smoother:
+    """The states over the Arrow batches of a partition that is sorted series by series."""
+
+    def __init__(self):
+        self._state, self._position = _UNSTARTED, 0
+
+    def advance(self, bars: pa.RecordBatch) -> dict[str, np.ndarray]:
+        closes, positions = as_numbers(bars["close_price"]), as_numbers(bars["position"])
+        begins, may_resume = positions == 1, "resume" in bars.column_names
+        if not np.all(begins | (np.diff(positions, prepend=self._position) == 1)):
             raise RuntimeError("Bars reached the exponential averages out of order")
-        states = np.empty((len(closes), len(STATE_COLUMNS)))
+        states = np.empty((len(closes), len(STATE_COLUMNS)), order="F")
         for start, stop in pairwise(np.union1d(np.flatnonzero(begins), [0, len(closes)])):
-            if begins[start] and resume and resume[0][start].is_valid:
-                states[start:stop] = _advance(_state_from(resume[0][start].as_py()), closes[start + 1 : stop])
+            if begins[start] and may_resume and (resume := bars["resume"][start].as_py()):
+                states[start:stop] = _advance(_state_from(resume), closes[start + 1 : stop])
             else:
-                states[start:stop] = _advance(_UNSTARTED if begins[start] else state, closes[start:stop])[1:]
-            state, last_position = states[stop - 1], positions[stop - 1]
-        columns = [pa.array(values, mask=~np.isfinite(values)) for values in states.T]
-        yield pa.StructArray.from_arrays(columns, STATE_COLUMNS)
+                states[start:stop] = _advance(_UNSTARTED if begins[start] else self._state, closes[start:stop])[1:]
+            self._state, self._position = states[stop - 1], positions[stop - 1]
+        return dict(zip(STATE_COLUMNS, states.T))
 
 
 def _condense(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
     digest = _Digest()
     for close, is_mark in batches:
-        closes, start = close.to_numpy(zero_copy_only=False), 0
+        closes, start = as_numbers(close), 0
         packed = [None] * len(closes)
-        for end in np.flatnonzero(is_mark.to_numpy(zero_copy_only=False)):
+        for end in np.flatnonzero(as_numbers(is_mark)):
             digest.extend(closes[start : end + 1])
             packed[end], digest, start = digest.pack(), _Digest(), end + 1
         digest.extend(closes[start:])
         yield pa.array(packed, pa.binary())
 
 
-def _in_row_order(kernel: Callable, result: DataType) -> Callable[..., Column]:
+def _in_row_order(kernel: Callable, result: DataType | str) -> Callable[..., Column]:
     """A UDF that depends on the rows before. Spark moves no filter past a nondeterministic one."""
     return F.arrow_udf(kernel, result).asNondeterministic()
 
 
-def with_states(rows: DataFrame) -> DataFrame:
-    """Add ``STATE_COLUMNS`` to partitions that are sorted series by series.
+def with_states(rows: DataFrame, windows: Sequence[Trailing] = ()) -> DataFrame:
+    """Add ``STATE_COLUMNS``, and the statistics of any ``windows``, to partitions sorted series by series.
 
     A series begins where ``position`` is 1. If that row has a ``resume`` state, the series goes on from it.
     """
     resume = ["resume"] if "resume" in rows.columns else []
-    state = _in_row_order(_smooth, STATE_TYPE)("close_price", "position", *resume)
+    inputs = list(dict.fromkeys(["close_price", "position", *resume, *[window.column for window in windows]]))
+    outputs = [*STATE_COLUMNS, *[window.statistic for window in windows if window.length > 1]]
+
+    def smooth(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        smoother, pool = _Smoother(), BatchPool(windows)
+        for columns in batches:
+            bars = pa.record_batch(list(columns), names=inputs)
+            found = smoother.advance(bars) | pool.advance(bars)
+            yield as_struct({name: found[name] for name in outputs})
+
+    state = _in_row_order(smooth, ", ".join(f"{name} double" for name in outputs))(*inputs)
     return rows.withColumn("state", state).select("*", "state.*").drop("state")
 
 

@@ -18,6 +18,9 @@ HELD_OUT_SPLITS = SPLITS[1:]
 # others at most 1,440 rows for every position looked for.
 _BUCKET_WIDTHS = ("1 DAY", "1 MINUTE", "50 MILLISECOND", "50 MICROSECOND", "1 MICROSECOND")
 
+# A bucket with no more times than this goes straight to the finest width.
+_LISTED_TIMES = 10_000
+
 
 @dataclass(frozen=True)
 class TimeSplit:
@@ -37,10 +40,11 @@ class TimeSplit:
 
 @dataclass(frozen=True)
 class _Place:
-    """A time known to be the ``offset``-th distinct one from ``first``, and no later than ``last``."""
+    """A time known to be number ``offset``, from 0, of the distinct ``times`` between ``first`` and ``last``."""
 
     first: datetime
     last: datetime
+    times: int
     offset: int
 
 
@@ -56,14 +60,15 @@ def fit_time_split(bars: DataFrame, train_share: float = 0.7, valid_share: float
     days = _histogram(times, _BUCKET_WIDTHS[0])
     count = sum(day["times"] for day in days)
     starts = (int(count * train_share), int(count * (train_share + valid_share)))
-    places = [_narrow(_Place(datetime.min, datetime.max, start), days) for start in starts]
+    places = [_narrow(_Place(datetime.min, datetime.max, count, start), days) for start in starts]
 
     for width in _BUCKET_WIDTHS[1:]:
         open_places = [place for place in places if place and place.offset]
         if not open_places:
             break
         spans = [F.col("bar_time").between(time_literal(p.first), time_literal(p.last)) for p in open_places]
-        buckets = _histogram(times.where(reduce(or_, spans)), width)
+        few = all(place.times <= _LISTED_TIMES for place in open_places)
+        buckets = _histogram(times.where(reduce(or_, spans)), _BUCKET_WIDTHS[-1] if few else width)
         places = [_narrow(place, buckets) if place in open_places else place for place in places]
     return TimeSplit(*[place and place.first for place in places])
 
@@ -83,6 +88,6 @@ def _narrow(place: _Place, buckets: Iterable[dict]) -> _Place | None:
     for bucket in buckets:
         if place.first <= bucket["first"] <= place.last:
             if offset < bucket["times"]:
-                return _Place(bucket["first"], bucket["last"], offset)
+                return _Place(bucket["first"], bucket["last"], bucket["times"], offset)
             offset -= bucket["times"]
     return None

@@ -4,18 +4,26 @@ Spark re-aggregates a sliding frame for every row, so a 200-bar window costs 200
 long window is pooled from a few shorter ones: 200 bars are four blocks of 50, each ten blocks of 5.
 Nothing is subtracted from a running total, so an outlier leaves no trace once it is out of the window,
 and equal values have a variance of exactly zero. A null or missing bar makes the result null.
+
+``pooling_steps`` states this as window expressions. A plan whose bars pass through Python anyway, for the
+exponential averages, uses ``BatchPool`` on that trip instead, which saves it three wide window steps.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
+
+from barcast.arrays import as_numbers
+
 # The block lengths that each successive window step pools.
 _BLOCKS_BY_STEP = ((1,), (2, 5), (50,))
 
 
 @dataclass(frozen=True, order=True)
 class Trailing:
-    """The last ``length`` values of a column. With ``spread`` their deviation is available too."""
+    """The last ``length`` values of a column. It gives their mean, or with ``spread`` their deviation."""
 
     column: str
     length: int
@@ -31,6 +39,11 @@ class Trailing:
         """Name of the column with the sum of their squared distances from their mean."""
         return f"{self.column}_squares_{self.length}"
 
+    @property
+    def statistic(self) -> str:
+        """The one of those two columns that the window is wanted for."""
+        return self.squares if self.spread else self.total
+
     @property
     def mean(self) -> str:
         """SQL for their mean."""
@@ -47,18 +60,18 @@ class Trailing:
         sizes = (size for step in _BLOCKS_BY_STEP for size in step)
         return replace(self, length=max(size for size in sizes if size < self.length and self.length % size == 0))
 
+    @property
+    def block_lags(self) -> range:
+        """How many bars ago each of its blocks but the newest ended."""
+        return range(self.block.length, self.length, self.block.length)
+
 
 def pooling_steps(windows: Iterable[Trailing]) -> Iterator[tuple[dict[str, str], dict[str, str]]]:
     """The columns to add so that the windows' SQL resolves: per step, the lags and what is pooled from them."""
-    needed = set()
-    for window in windows:
-        while window.length > 1:
-            needed.add(window)
-            window = window.block
-
+    needed = _with_their_blocks(windows)
     for sizes in _BLOCKS_BY_STEP:
         lags, pooled = {}, {}
-        for window in sorted(window for window in needed if window.block.length in sizes):
+        for window in (window for window in needed if window.block.length in sizes):
             totals = _earlier_blocks(window, window.block.total)
             pooled[window.total] = " + ".join([window.block.total, *totals])
             lags |= totals
@@ -71,10 +84,19 @@ def pooling_steps(windows: Iterable[Trailing]) -> Iterator[tuple[dict[str, str],
             yield lags, pooled
 
 
+def _with_their_blocks(windows: Iterable[Trailing]) -> list[Trailing]:
+    """The windows and all that they are pooled from, each after its block."""
+    needed = set()
+    for window in windows:
+        while window.length > 1:
+            needed.add(window)
+            window = window.block
+    return sorted(needed)
+
+
 def _earlier_blocks(window: Trailing, statistic: str) -> dict[str, str]:
     """A statistic of each of the window's blocks but the newest, by column name."""
-    distances = range(window.block.length, window.length, window.block.length)
-    return {f"{statistic}_lag_{bars}": f"lag({statistic}, {bars}) OVER series" for bars in distances}
+    return {f"{statistic}_lag_{bars}": f"lag({statistic}, {bars}) OVER series" for bars in window.block_lags}
 
 
 def _squares_between(block: Trailing, earlier_totals: list[str]) -> str:
@@ -83,3 +105,32 @@ def _squares_between(block: Trailing, earlier_totals: list[str]) -> str:
     sum_of_squares = " + ".join(f"pow({offset}, 2)" for offset in offsets)
     square_of_sum = f"pow({' + '.join(offsets)}, 2)"
     return f"({sum_of_squares} - {square_of_sum} / {len(offsets) + 1}) / {block.length}"
+
+
+class BatchPool:
+    """The same pooling over the Arrow batches of a partition that is sorted series by series."""
+
+    def __init__(self, windows: Iterable[Trailing]):
+        self._windows = _with_their_blocks(windows)
+        self._kept = max((window.length for window in self._windows), default=0)
+        self._tails = {window.column: np.full(self._kept, np.nan) for window in self._windows}
+
+    def advance(self, bars: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """Each window's statistic on the next bars, which carry their ``position`` in their series."""
+        found = {name: np.append(tail, as_numbers(bars[name])) for name, tail in self._tails.items()}
+        self._tails = {name: values[-self._kept :] for name, values in found.items()}
+        for window in self._windows:
+            block, lags = window.block, (0, *window.block_lags)
+            newest, *earlier = [np.roll(found[block.total], lag) for lag in lags]
+            found[window.total] = sum(earlier, newest)
+            if window.spread:
+                within = sum(np.roll(found[block.squares], lag) for lag in lags) if block.length > 1 else 0
+                offsets = [total - newest for total in earlier]
+                between = sum(offset**2 for offset in offsets) - sum(offsets) ** 2 / len(lags)
+                found[window.squares] = within + between / block.length
+
+        positions = as_numbers(bars["position"])
+        return {
+            window.statistic: np.where(positions >= window.length, found[window.statistic][self._kept :], np.nan)
+            for window in self._windows
+        }

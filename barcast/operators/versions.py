@@ -12,5 +12,9 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Column | str) ->
     Rows with equal versions must be copies. This is an aggregate, so the rows of a key collapse before the
     shuffle however many there are.
     """
-    values = [F.max_by(name, version).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+    values, groups = [name for name in rows.columns if name not in keys], rows.groupBy(*keys)
+    if isinstance(version, str):
+        # Separate numbers keep this a hash aggregate.
+        return groups.agg(*[F.max_by(name, version).alias(name) for name in values]).select(*rows.columns)
+    latest = groups.agg(F.max_by(F.struct(*values), version).alias("latest"))
+    return latest.select(*[name if name in keys else F.col("latest")[name].alias(name) for name in rows.columns])

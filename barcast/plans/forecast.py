@@ -13,11 +13,12 @@ from barcast.models.return_model import ReturnModel, load_models, save_models
 from barcast.models.scoring import inputs_of, with_predictions
 from barcast.operators.ranking import first_rows, with_position
 from barcast.operators.report import TOP_TICKERS, chart_series, ranked, report_dates, report_rows
+from barcast.plans.evaluation import publish_metrics
 from barcast.plans.ingest import build_modelling_table, delivered_folder
 from barcast.plans.inputs import bar_features, latest_bar_features, price_bars, saved_models
-from barcast.plans.training import fit_horizons, publish_networks
+from barcast.plans.training import fit_horizons, publish_models
 from barcast.sources.outputs import write_csv
-from barcast.workspace import new_folder
+from barcast.workspace import new_folder, side_by_side
 
 
 def publish_report(
@@ -30,23 +31,29 @@ def publish_report(
 
 
 def run_forecast(
-    spark: SparkSession, input_dir: str, output_dir: str, horizons: Iterable[str] = DEFAULT_HORIZONS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    horizons: Iterable[str] = DEFAULT_HORIZONS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Go from a folder of price files to trained models, their metrics and a ranked forecast per ticker.
 
     Running it again replaces the outputs; if the input is the same, training resumes where it stopped.
     """
     horizons = requested_horizons(horizons)
-    table = build_modelling_table(spark, input_dir, output_dir)
+    table = build_modelling_table(spark, input_dir, output_dir, date_formats)
     tickers = table.groupBy("ticker").agg(F.count("*").alias("bars"), F.max("bar_time").alias("bar_time"))
     loaded = tickers.agg(F.sum("bars").alias("row_count"), F.count("*").alias("ticker_count"))
-    write_csv(loaded, output_dir, "load_summary")
-
     rows = table.where(all_finite(MODEL_INPUTS))
-    publish_networks(rows, fit_horizons(rows, horizons, f"{output_dir}/progress"), output_dir)
+    models = publish_models(spark, fit_horizons(rows, horizons, f"{output_dir}/progress"), output_dir)
 
-    latest = table.join(tickers, list(BAR_KEY), "left_semi")
-    report = publish_report(latest, load_models(spark, output_dir, horizons), horizons, output_dir)
+    report, *_ = side_by_side(
+        spark,
+        lambda: publish_report(table.join(tickers, list(BAR_KEY), "left_semi"), models, horizons, output_dir),
+        lambda: publish_metrics(rows, models, output_dir),
+        lambda: write_csv(loaded, output_dir, "load_summary"),
+    )
     write_csv(chart_series(report, horizons), output_dir, "chart_data", order=["report_rank"], hidden=["report_rank"])
     return report
 

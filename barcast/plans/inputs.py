@@ -16,6 +16,7 @@ from barcast.operators.features import add_features, latest_features
 from barcast.operators.splits import TimeSplit, fit_time_split
 from barcast.operators.versions import latest_rows
 from barcast.sources.tables import read_table
+from barcast.workspace import side_by_side
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def bar_split(spark: SparkSession, data_dir: str) -> TimeSplit:
 
 def split_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """``bar_features`` with each bar's ``split`` after the key."""
-    rows = bar_features(spark, data_dir, columns).withColumn("split", bar_split(spark, data_dir).label())
-    return rows.selectExpr(*BAR_KEY, "split", *columns)
+    rows, split = side_by_side(spark, lambda: bar_features(spark, data_dir, columns), lambda: bar_split(spark, data_dir))
+    return rows.withColumn("split", split.label()).selectExpr(*BAR_KEY, "split", *columns)
 
 
 def complete_rows(spark: SparkSession, data_dir: str, targets: Sequence[str]) -> DataFrame:

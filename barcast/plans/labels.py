@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY
 from barcast.functions.dates import add_weekdays
 from barcast.horizons import END_TIMES, HORIZON_BARS, HORIZONS, TARGETS, end_time_column, target_column
-from barcast.operators.reshape import per_horizon
+from barcast.operators.reshape import per_horizon, with_empty_groups
 from barcast.plans.inputs import bar_features, bar_split, price_bars
-from barcast.sources.tables import literal_table
 
 
 def forward_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +40,7 @@ def label_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("leaking") > 0).alias("leaking_tickers"),
         )
     )
-    wanted = [(horizon, name) for horizon in HORIZONS for name in ("train", "valid")]
-    grid = literal_table(spark, wanted, "horizon string, split string")
-    return grid.join(totals, ["horizon", "split"], "left").fillna(0)
+    return with_empty_groups(totals, totals.columns[2:], horizon=HORIZONS, split=("train", "valid"))
 
 
 def target_date_slippage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ class Setting:
 
 
 # The intended size of the parts that a hot ticker, run or join key is spread over.
-SLICE_ROWS = Setting("spark.barcast.sliceRows", 16_384)
+SLICE_ROWS = Setting("spark.barcast.sliceRows", 32_768)
 
 # The most rows that a lookup table may have and still be broadcast.
 BROADCAST_ROWS = Setting("spark.barcast.broadcastRows", 500_000)

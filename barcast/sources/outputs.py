@@ -9,10 +9,15 @@ from barcast.sources import storage
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def parquet_options(rows: DataFrame) -> dict[str, bool]:
+    """Writer options. Indicators hardly ever repeat, so trying a dictionary on them only costs time."""
+    return {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
+
+
 def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
     """Store rows as a Parquet table and return the stored table."""
     folder = f"{output_dir}/{name}"
-    _replacing_writer(rows, folder, partition_by).parquet(folder)
+    _replacing_writer(rows, folder, partition_by).options(**parquet_options(rows)).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

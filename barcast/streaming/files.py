@@ -1,6 +1,7 @@
 """Loading price files as they land in a folder."""
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from barcast.workspace import new_folder
 class FileIngestStream(StreamJob):
     """Loads each file of ``input_dir`` exactly once. A file's verdict and its bars are stored in one commit."""
 
-    def __init__(self, spark: SparkSession, folder: str, input_dir: str):
+    def __init__(self, spark: SparkSession, folder: str, input_dir: str, date_formats: Sequence[str] = ()):
         super().__init__(spark, folder)
-        self.input_dir = input_dir
+        self.input_dir, self.date_formats = input_dir, date_formats
         self.records = UpsertTable(spark, f"{folder}/file_records")
 
     def watch(self, every: str | None = None) -> StreamingQuery:
@@ -37,7 +38,7 @@ class FileIngestStream(StreamJob):
     def process(self, batch: DataFrame, label: str) -> None:
         known = self.records.read().where("NOT is_data") if self.records.exists() else None
         judged = judge_folder(self.spark, self.input_dir, batch, known)
-        self.records.upsert(file_records(judged).drop("header", "fields"), label)
+        self.records.upsert(file_records(judged, self.date_formats).drop("header", "fields"), label)
 
     def bars(self) -> DataFrame:
         """The bars loaded so far."""

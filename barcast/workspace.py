@@ -1,10 +1,12 @@
-"""Where jobs keep intermediate results, so that losing an executor loses no work."""
+"""Running the steps of a job, and keeping their results where losing an executor loses no work."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,3 +45,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> list:
+    """Run independent steps at the same time, so that one's Spark jobs fill the cores that another leaves idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        return [first(), *[step.result() for step in running]]

@@ -17,6 +17,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, bars_of, numbered, plan_of, random_walk, table_of, to_frame
 
 EVERYTHING = [*MODEL_INPUTS, *TARGETS, "bar_no"]
+WINDOWED = [name for name in EVERYTHING if name not in MACD_LINES]
 NULL = float("nan")
 
 SHORT_SERIES = {
@@ -36,9 +37,10 @@ def as_bars(spark, rows):
     return with_finite_numbers(table_of(spark, "price_bars", shuffled))
 
 
-@pytest.fixture(scope="module")
-def short_features(spark):
+@pytest.fixture(scope="module", params=[[], WINDOWED], ids=["at once", "windows first"])
+def short_features(spark, request):
     bars = as_bars(spark, [bar for series in SHORT_SERIES.values() for bar in series])
+    bars = add_features(bars, request.param, "bar_id")
     return to_frame(add_features(bars, EVERYTHING, "bar_id")).sort_values("bar_time").groupby("ticker")
 
 
@@ -106,7 +108,15 @@ def test_whole_series_match_brute_force(spark, odd_rows, odd_features):
     assert_same_rows(found.select(*odd_features), odd_features)
 
 
-@pytest.mark.parametrize("names", [EVERYTHING, MACD_LINES, ["oc_gap"], ["volatility_5", "bar_no"], ["target_year"]])
+def test_an_indicator_has_the_same_bits_whichever_others_are_requested(spark, odd_rows):
+    bars, columns = as_bars(spark, odd_rows), [*BAR_KEY, *WINDOWED]
+    alone, together = [add_features(bars, names, "bar_id").select(*columns) for names in (WINDOWED, EVERYTHING)]
+    assert set(alone.collect()) == set(together.collect())
+
+
+@pytest.mark.parametrize(
+    "names", [EVERYTHING, WINDOWED, MACD_LINES, ["oc_gap"], ["volatility_5", "bar_no"], ["target_year"]]
+)
 def test_sliced_series_match_brute_force(spark, odd_rows, odd_features, as_if_large, names):
     found = add_features(as_bars(spark, odd_rows), names, "bar_id")
     assert "slice" in plan_of(found)

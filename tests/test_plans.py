@@ -21,9 +21,16 @@ def test_rolling_indicators_stay_in_the_jvm_and_read_only_the_close(spark, small
     assert "ReadSchema: struct<bar_id:bigint,ticker:string,bar_time:timestamp_ntz,close_price:double>" in plan
 
 
-def test_only_the_close_and_its_position_go_through_python(spark, small_data):
-    (call,) = re.findall(r"ArrowEvalPython \[\w+\((.*?)\)", plan_of(indicators.feature_table(spark, small_data)))
-    assert re.findall(r"(\w+)#", call) == ["close_price", "position"]
+@pytest.mark.parametrize(
+    ("job", "columns"),
+    [
+        (indicators.macd, ["close_price", "position"]),
+        (indicators.feature_table, ["close_price", "position", "gain", "loss", "step_return", "volume"]),
+    ],
+)
+def test_only_the_averaged_columns_go_through_python_and_only_once(spark, small_data, job, columns):
+    (call,) = re.findall(r"ArrowEvalPython \[\w+\((.*?)\)", plan_of(job(spark, small_data)))
+    assert re.findall(r"(\w+)#", call) == columns
 
 
 def test_top_rows_are_limited_before_the_shuffle(spark, small_data):

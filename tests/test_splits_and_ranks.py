@@ -25,6 +25,7 @@ SKIPPED_HOUR = datetime(2017, 10, 15)
         ([day(number) for number in range(90)], (62, 14, 14)),
         ([datetime(1930, 1, 1), *[day(0) + timedelta(microseconds=number) for number in range(999)]], (700, 150, 150)),
         ([SKIPPED_HOUR + timedelta(seconds=37 * number) for number in range(100)], (70, 15, 15)),
+        ([day(0) + timedelta(microseconds=3 * number) for number in range(20_011)], (14_007, 3_002, 3_002)),
         ([day(0)], (0, 0, 1)),
         ([], (0, 0, 0)),
     ],
