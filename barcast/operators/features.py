@@ -58,7 +58,19 @@ def _with_features(series: Series, formulas: Mapping[str, Formula]) -> Series:
     windows = sorted({window for formula in formulas.values() for window in formula.windows})
     prepare = _smoothed_and_pooled if reach_of(formulas).smoothed else _pooled
     results = {name: formula.sql for name, formula in formulas.items() if formula.sql != name}
-    return prepare(series, shifts, windows).add(results)
+    return _with_results(prepare(series, shifts, windows), results)
+
+
+def _with_results(series: Series, results: Mapping[str, str]) -> Series:
+    """Add the features through a one-row generator, which no filter on them can pass.
+
+    Below a plain projection, a filter such as ``dropna`` would compute every formula a second time, and
+    Spark's constraint inference would take time exponential in their number.
+    """
+    if not results:
+        return series
+    generator = f"stack(1, {', '.join(results.values())}) AS ({', '.join(results)})"
+    return replace(series, rows=series.rows.selectExpr("*", generator))
 
 
 def _smoothed_and_pooled(series: Series, shifts: dict[str, str], windows: Sequence[Trailing]) -> Series:

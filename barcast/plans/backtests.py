@@ -9,7 +9,8 @@ from barcast.functions.metrics import correlation, error_metrics
 from barcast.functions.signals import best_first, signal_of
 from barcast.horizons import HORIZONS, LEAD_HORIZON, target_column
 from barcast.operators.forecast_log import final_forecasts, with_outcomes
-from barcast.operators.ranking import first_rows, with_mean_ranks
+from barcast.operators.joins import lookup_join
+from barcast.operators.ranking import first_rows, with_mean_ranks, with_position
 from barcast.operators.report import TOP_TICKERS
 from barcast.plans.inputs import bar_features
 from barcast.sources.tables import read_table
@@ -72,3 +73,23 @@ def top_pick_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     market = scored.groupBy("run_id").agg(F.avg("outcome").alias("market_return"))
     return picks.join(market, "run_id").withColumn("excess_return", F.col("pick_return") - F.col("market_return"))
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted against realised return per horizon and tenth of each run's ranking, the best tenth first.
+
+    Signals use fixed bounds, so they need predictions of the right size and not only in the right order.
+    """
+    scored = _outcomes(spark, data_dir).select(*_RUN_HORIZON, "ticker", *_PAIR).dropna(subset="predicted_return")
+    placed = with_position(scored, "place", best_first(F.col("predicted_return")), _RUN_HORIZON)
+    sizes = placed.groupBy(*_RUN_HORIZON).agg(F.count("*").alias("places"))
+    return (
+        lookup_join(placed, sizes, _RUN_HORIZON, spread_by=["ticker"])
+        .where("outcome IS NOT NULL")
+        .groupBy("horizon", F.expr("int((place - 1) * 10 div places + 1)").alias("decile"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.avg("predicted_return").alias("mean_prediction"),
+            F.avg("outcome").alias("mean_outcome"),
+        )
+    )

@@ -30,3 +30,11 @@ scored AS (
 SELECT run_id, count(*) FILTER (picked) AS pick_count, count(y) FILTER (picked) AS pick_outcomes,
        avg(y) FILTER (picked) AS pick_return, avg(y) AS market_return, pick_return - market_return AS excess_return
 FROM scored GROUP BY run_id"""
+
+FORECAST_CALIBRATION = f"""{SHARED},
+placed AS (
+    SELECT *, (row_number() OVER (ranking ORDER BY p DESC, ticker) - 1) * 10 // count(*) OVER ranking + 1 AS decile
+    FROM outcomes WHERE p IS NOT NULL WINDOW ranking AS (PARTITION BY run_id, horizon)
+)
+SELECT horizon, decile::INTEGER AS decile, count(*) AS row_count, avg(p) AS mean_prediction, avg(y) AS mean_outcome
+FROM placed WHERE y IS NOT NULL GROUP BY ALL"""

@@ -1,10 +1,11 @@
-"""What the stored bars look like: their size, order, repeats, calendar and coverage."""
+"""What the stored bars look like: their size, order, repeats, calendar, coverage and faults."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, BAR_NUMBERS, BAR_VALUES
 from barcast.functions.dates import iso_date
+from barcast.functions.numbers import all_finite
 from barcast.operators.bars import coverage, daily_bars, market_days
 from barcast.operators.ranking import with_position
 from barcast.operators.versions import latest_rows
@@ -13,6 +14,16 @@ from barcast.plans.inputs import bar_features, distinct_bars, price_bars
 # 2^14 registers give the distinct-count sketches a standard error below 1 percent.
 _SKETCH_BITS = 14
 
+# What can be wrong with a bar that loads. The jump's bounds catch a two-for-one split and its reverse.
+BAR_FAULTS = {
+    "missing_number": f"NOT {all_finite(BAR_NUMBERS)}",
+    "non_positive_price": "least(open_price, high_price, low_price, close_price) <= 0",
+    "high_below_low": "high_price < low_price",
+    "outside_range": "greatest(open_price, close_price) > high_price OR least(open_price, close_price) < low_price",
+    "no_volume": "volume <= 0",
+    "price_jump": "return_1d NOT BETWEEN -0.45D AND 0.8D",
+}
+
 
 def panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count rows, bars, tickers and bar times exactly, and give the first and last time."""
@@ -87,3 +98,10 @@ def ticker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense intraday bars to daily ones, so that windows and horizons mean days for every ticker."""
     return daily_bars(distinct_bars(spark, data_dir, BAR_NUMBERS))
+
+
+def suspect_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bars with ``BAR_FAULTS``. No job repairs them, so each blanks or distorts up to 200 later rows."""
+    names = ", ".join(f"if({condition}, '{name}', NULL)" for name, condition in BAR_FAULTS.items())
+    bars = bar_features(spark, data_dir, [*BAR_NUMBERS, "return_1d"])
+    return bars.withColumn("faults", F.expr(f"concat_ws(',', {names})")).where("faults != ''")

@@ -40,3 +40,14 @@ DAILY_COLUMNS = """ticker, bar_time::DATE AS bar_date,
        sum(volume) AS volume, count(*) AS bar_count"""
 
 DAILY_ROLLUP = f"{SHARED} SELECT {DAILY_COLUMNS} FROM bars GROUP BY ALL"
+
+SUSPECT_BARS = f"""{SHARED}
+SELECT ticker, bar_time, {NUMBERS}, return_1d, concat_ws(',',
+    CASE WHEN list_count([{NUMBERS}]) < 5 THEN 'missing_number' END,
+    CASE WHEN open_price <= 0 OR high_price <= 0 OR low_price <= 0 OR close_price <= 0 THEN 'non_positive_price' END,
+    CASE WHEN high_price < low_price THEN 'high_below_low' END,
+    CASE WHEN open_price NOT BETWEEN low_price AND high_price OR close_price NOT BETWEEN low_price AND high_price
+         THEN 'outside_range' END,
+    CASE WHEN volume <= 0 THEN 'no_volume' END,
+    CASE WHEN return_1d < -0.45::DOUBLE OR return_1d > 0.8::DOUBLE THEN 'price_jump' END) AS faults
+FROM changes WHERE faults != ''"""

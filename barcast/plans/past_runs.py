@@ -21,9 +21,13 @@ from barcast.sources.outputs import write_csv
 from barcast.sources.tables import read_table
 from barcast.workspace import new_folder
 
+# A forecast is stale if its bar is more than this many calendar days older than its run.
+STALE_AFTER_DAYS = 7
+
 
 def _requested(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requested_forecasts(read_table(spark, data_dir, "forecast_log"), read_table(spark, data_dir, "forecast_runs"))
+    log, runs = read_table(spark, data_dir, "forecast_log"), read_table(spark, data_dir, "forecast_runs")
+    return requested_forecasts(log, runs)
 
 
 def target_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +98,27 @@ def signal_changes(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where("signal != previous_signal")
     )
+
+
+def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check what each run delivered per requested horizon: retries, unscored tickers and stale bars.
+
+    A run that logged nothing is listed with zeros; no other report would show it.
+    """
+    runs = read_table(spark, data_dir, "forecast_runs")
+    requests = runs.select("run_id", "run_at", F.explode("horizons").alias("horizon"))
+    final = [F.max_by(name, "forecast_id").alias(name) for name in ("bar_time", "predicted_return")]
+    delivered = (
+        read_table(spark, data_dir, "forecast_log")
+        .groupBy(*FORECAST_KEY)
+        .agg(F.count("*").alias("attempts"), *final)
+        .join(requests, ["run_id", "horizon"])
+        .groupBy("run_id", "horizon")
+        .agg(
+            F.count("*").alias("ticker_count"),
+            F.count_if(F.col("attempts") > 1).alias("retried_tickers"),
+            F.count_if(F.col("predicted_return").isNull()).alias("unscored_tickers"),
+            F.count_if(F.datediff("run_at", "bar_time") > STALE_AFTER_DAYS).alias("stale_tickers"),
+        )
+    )
+    return requests.join(delivered, ["run_id", "horizon"], "left").fillna(0)

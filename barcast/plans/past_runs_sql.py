@@ -56,3 +56,11 @@ SIGNAL_CHANGES = f"""{SHARED},
 signals AS (SELECT *, {signal("p")} AS signal FROM requested WHERE horizon = 'month')
 SELECT ticker, run_id, signal, lag(run_id) OVER runs AS previous_run_id, lag(signal) OVER runs AS previous_signal
 FROM signals WINDOW runs AS (PARTITION BY ticker ORDER BY run_at, run_id) QUALIFY signal != previous_signal"""
+
+RUN_COVERAGE = f"""{SHARED},
+attempts AS (SELECT run_id, ticker, horizon, count(*) AS attempts FROM forecast_log GROUP BY ALL)
+SELECT run_id, horizon, run_at, count(ticker) AS ticker_count, count(*) FILTER (attempts > 1) AS retried_tickers,
+       count(ticker) - count(p) AS unscored_tickers,
+       count(*) FILTER (run_at::DATE - bar_time::DATE > 7) AS stale_tickers
+FROM (SELECT run_id, run_at, unnest(horizons) AS horizon FROM forecast_runs)
+LEFT JOIN (FROM forecasts JOIN attempts USING (run_id, ticker, horizon)) USING (run_id, horizon) GROUP BY ALL"""

@@ -6,7 +6,7 @@ import pytest
 
 from barcast.columns import BAR_KEY, MODEL_INPUTS
 from barcast.horizons import HORIZONS, TARGETS
-from barcast.plans import evaluation, evaluation_sql, training
+from barcast.plans import evaluation, evaluation_sql, selection, training
 from barcast.plans.inputs_sql import SHARED
 from tests.support import assert_same_rows, read_csv_folder, run_sql, stored_rows, to_frame, write_tables
 
@@ -97,7 +97,7 @@ def test_the_history_follows_the_stopping_rule(spark, small_data, clean, tmp_pat
 
 
 def test_tuning_saves_the_best_on_validation(spark, small_data, month, tmp_path):
-    results = to_frame(training.network_tuning(spark, small_data, str(tmp_path)))
+    results = to_frame(selection.network_tuning(spark, small_data, str(tmp_path)))
     assert len(results.drop_duplicates(["hidden_layers", "l2_penalty"])) == results.valid_rmse.nunique() == 6
     assert results.is_best.tolist() == results.test_rmse.notna().tolist()
     (best,) = results[results.is_best].itertuples()
@@ -127,7 +127,7 @@ def test_without_saved_models_refitting_fails_and_scoring_gives_nulls(spark, sma
 
 
 def test_walk_forward_trains_only_on_returns_known_before_the_year(spark, small_data, month):
-    folds = training.walk_forward_validation(spark, small_data).orderBy("test_year").collect()
+    folds = selection.walk_forward_validation(spark, small_data).orderBy("test_year").collect()
     assert [fold.test_year for fold in folds] == [2020, 2021, 2022]
     for fold in folds:
         known, test = month[month.end_time.dt.year < fold.test_year], month[month.bar_time.dt.year == fold.test_year]
@@ -136,6 +136,19 @@ def test_walk_forward_trains_only_on_returns_known_before_the_year(spark, small_
         assert fold.rmse > 0 and 0 < fold.directional_accuracy < 1
 
 
+def test_purging_drops_exactly_the_labels_that_end_after_the_training_period(spark, small_data, month):
+    results = to_frame(selection.purged_training(spark, small_data)).set_index(["labels", "split"])
+    last_time = run_sql(f"{SHARED} SELECT max(bar_time) FROM splits WHERE split = 'train'", small_data).iloc[0, 0]
+    sizes, settled = month.split.value_counts(), (month.end_time <= last_time).sum()
+    assert settled < sizes["train"]
+    for split in ("valid", "test"):
+        assert results.train_rows[:, split].to_dict() == {"all": sizes["train"], "purged": settled}
+        assert results.row_count[:, split].tolist() == [sizes[split]] * 2
+        variance = month.y[month.split == split].var(ddof=0)
+        np.testing.assert_allclose(results.r2[:, split], 1 - results.rmse[:, split] ** 2 / variance)
+    assert results.rmse.nunique() == 4
+
+
 def test_the_linear_baseline_matches_least_squares(spark, small_data, clean):
     expected = []
     for horizon in HORIZONS:
@@ -146,7 +159,7 @@ def test_the_linear_baseline_matches_least_squares(spark, small_data, clean):
         weights = np.linalg.lstsq(np.vstack([designs[0], penalty]), np.append(splits[0].y, np.zeros(41)))[0]
         errors = [rmse(rows, design @ weights) for rows, design in zip(splits, designs)]
         expected.append((f"target_{horizon}", *map(len, splits), *errors))
-    found = training.linear_baseline(spark, small_data)
+    found = selection.linear_baseline(spark, small_data)
     assert_same_rows(found, pd.DataFrame(expected, columns=found.columns))
 
 

@@ -33,6 +33,13 @@ def test_only_the_averaged_columns_go_through_python_and_only_once(spark, small_
     assert re.findall(r"(\w+)#", call) == columns
 
 
+def test_a_filter_on_all_features_does_not_repeat_their_formulas(spark, small_data):
+    features = indicators.feature_table(spark, small_data)
+    (condition,) = re.findall(r"Filter atleastnnonnulls.*", plan_of(features.dropna()))
+    assert "return_1d" in condition
+    assert "filled_close_price" not in condition
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(past_runs.top_predictions(spark, small_data)))
 
