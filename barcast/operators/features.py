@@ -1,11 +1,13 @@
 """Computing any mix of per-bar features with a single shuffle of the bars."""
 
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barcast.columns import INDICATORS
 from barcast.operators.formulas import FORMULAS, Formula
@@ -15,6 +17,8 @@ from barcast.operators.trailing import Trailing, pooling_steps
 
 Features = Iterable[str] | Mapping[str, Formula]
 
+_UNFENCED_FEATURES = 12
+
 
 def add_features(bars: DataFrame, features: Features = INDICATORS, version: str | None = None) -> DataFrame:
     """Return one row per bar: all of its columns, then the features that it does not have yet.
@@ -58,19 +62,7 @@ def _with_features(series: Series, formulas: Mapping[str, Formula]) -> Series:
     windows = sorted({window for formula in formulas.values() for window in formula.windows})
     prepare = _smoothed_and_pooled if reach_of(formulas).smoothed else _pooled
     results = {name: formula.sql for name, formula in formulas.items() if formula.sql != name}
-    return _with_results(prepare(series, shifts, windows), results)
-
-
-def _with_results(series: Series, results: Mapping[str, str]) -> Series:
-    """Add the features through a one-row generator, which no filter on them can pass.
-
-    Below a plain projection, a filter such as ``dropna`` would compute every formula a second time, and
-    Spark's constraint inference would take time exponential in their number.
-    """
-    if not results:
-        return series
-    generator = f"stack(1, {', '.join(results.values())}) AS ({', '.join(results)})"
-    return replace(series, rows=series.rows.selectExpr("*", generator))
+    return prepare(series, shifts, windows).add(results)
 
 
 def _smoothed_and_pooled(series: Series, shifts: dict[str, str], windows: Sequence[Trailing]) -> Series:
@@ -86,5 +78,13 @@ def _pooled(series: Series, shifts: dict[str, str], windows: Sequence[Trailing])
     return series.add(last_lags | shifts).add(last_pooled)
 
 
-def _result(rows: DataFrame, bar_columns: Sequence[str], features: Iterable[str]) -> DataFrame:
-    return rows.selectExpr(*[f"`{name}`" for name in (*bar_columns, *features) if name != "resume"])
+def _result(rows: DataFrame, bar_columns: Sequence[str], features: Collection[str]) -> DataFrame:
+    """The bars with their features. Many features end in an observed row count, which fences off later steps.
+
+    Otherwise Spark fuses those steps with the formulas into a method too long for the JVM to compile, and a
+    filter on all the features sinks below them, where inferring its constraints takes exponential time.
+    """
+    rows = rows.selectExpr(*[f"`{name}`" for name in (*bar_columns, *features) if name != "resume"])
+    if len(features) <= _UNFENCED_FEATURES:
+        return rows
+    return rows.observe(f"features-{uuid.uuid4().hex}", F.count("*").alias("bars"))

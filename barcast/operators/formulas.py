@@ -27,12 +27,12 @@ class Formula:
     shifts: dict[str, str] = field(default_factory=dict)
 
 
-def relative_change(column: str, bars: int) -> Formula:
-    """The forward-filled value over that of ``bars`` earlier, minus 1."""
-    filled = filled_column(column)
-    earlier = f"{filled}_lag_{bars}"
-    shifts = {earlier: f"lag({filled}, {bars}) OVER series"}
-    return Formula(f"try_divide({filled}, {earlier}) - 1", Reach(bars, filled=(column,)), shifts=shifts)
+def relative_change(column: str, bars: int, fill_gaps: bool = True) -> Formula:
+    """The value over that of ``bars`` earlier, minus 1. With ``fill_gaps`` both are forward-filled."""
+    value, filled = (filled_column(column), (column,)) if fill_gaps else (column, ())
+    earlier = f"{value}_lag_{bars}"
+    shifts = {earlier: f"lag({value}, {bars}) OVER series"}
+    return Formula(f"try_divide({value}, {earlier}) - 1", Reach(bars, filled=filled), shifts=shifts)
 
 
 def moving_average(column: str, length: int) -> Formula:

@@ -10,6 +10,11 @@ from barcast.settings import BROADCAST_ROWS
 from barcast.workspace import checkpointed
 
 
+def is_broadcastable(stored_rows: DataFrame) -> bool:
+    """Count rows that are cheap to read again, and tell whether a narrow table of that many may be broadcast."""
+    return stored_rows.count() <= BROADCAST_ROWS.of(stored_rows.sparkSession)
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
     """Inner-join rows to a narrow table with one row per key.
 
@@ -17,7 +22,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_
     its rows, by a hash of the ``spread_by`` columns, which tell those rows apart. Leave them out if no key can be hot.
     """
     keys, lookup = list(keys), checkpointed(lookup)
-    if lookup.count() <= BROADCAST_ROWS.of(rows.sparkSession):
+    if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), keys)
 
     if not spread_by or not (sizes := measure_groups(rows, keys)).skewed:

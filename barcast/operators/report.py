@@ -33,8 +33,8 @@ def report_rows(scored: DataFrame, horizons: Sequence[str]) -> DataFrame:
     predictions = [prediction_column(horizon) for horizon in horizons]
     deciding = deciding_horizon(horizons)
     score = F.col(prediction_column(deciding)) if deciding else mean_of_present(F.array(*predictions))
-    latest_close = F.col("close_price").alias("latest_close")
-    return scored.select("ticker", *report_dates(horizons), latest_close, *predictions, signal_of(score).alias("signal"))
+    latest_close, signal = F.col("close_price").alias("latest_close"), signal_of(score).alias("signal")
+    return scored.select("ticker", *report_dates(horizons), latest_close, *predictions, signal)
 
 
 def ranked(report: DataFrame, horizons: Sequence[str]) -> DataFrame:

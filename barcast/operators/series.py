@@ -88,7 +88,8 @@ def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None, en
     """
     slicing = plan_slices(bars, ["ticker"], "bar_time", version, min_keys=max(reach.before + 1, reach.after))
     if version and slicing.crowded:
-        bars, version = latest_rows(bars, BAR_KEY, F.struct(version)), None
+        # Inside a struct, a null version is the lowest instead of being skipped.
+        bars, version = latest_rows(bars, BAR_KEY, f"struct({version})"), None
     if reach.smoothed and slicing.cuts is not None and "resume" not in bars.columns:
         bars = bars.withColumn("resume", F.lit(None).cast(STATE_TYPE))
     if reach.numbered:

@@ -56,7 +56,7 @@ def fit_time_split(bars: DataFrame, train_share: float = 0.7, valid_share: float
     """
     if min(train_share, valid_share) < 0 or train_share + valid_share > 1:
         raise ValueError("The shares must not be negative, nor add up to more than 1")
-    times = bars.select("bar_time")
+    times = bars.select(F.col("bar_time").cast("timestamp_ntz"))
     days = _histogram(times, _BUCKET_WIDTHS[0])
     count = sum(day["times"] for day in days)
     starts = (int(count * train_share), int(count * (train_share + valid_share)))

@@ -2,19 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Up to this many values, one aggregate each is faster than one for the whole row: numbers are hashed, not sorted.
+_SEPARATE_VALUES = 10
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], version: Column | str) -> DataFrame:
-    """Keep the whole row with the greatest version for each key.
+
+def latest_rows(rows: DataFrame, keys: Sequence[str], *versions: str) -> DataFrame:
+    """Keep the whole row with the greatest ``versions``, compared from left to right, for each key.
 
     Rows with equal versions must be copies. This is an aggregate, so the rows of a key collapse before the
     shuffle however many there are.
     """
-    values, groups = [name for name in rows.columns if name not in keys], rows.groupBy(*keys)
-    if isinstance(version, str):
-        # Separate numbers keep this a hash aggregate.
-        return groups.agg(*[F.max_by(name, version).alias(name) for name in values]).select(*rows.columns)
-    latest = groups.agg(F.max_by(F.struct(*values), version).alias("latest"))
-    return latest.select(*[name if name in keys else F.col("latest")[name].alias(name) for name in rows.columns])
+    values = [f"`{name}`" for name in rows.columns if name not in keys]
+    version = versions[0] if len(versions) == 1 else f"struct({', '.join(versions)})"
+    if len(versions) == 1 and len(values) <= _SEPARATE_VALUES:
+        latest = rows.groupBy(*keys).agg(*[F.expr(f"max_by({name}, {version}) AS {name}") for name in values])
+    else:
+        whole_row = F.expr(f"max_by(struct({', '.join(values)}), {version}) AS latest")
+        latest = rows.groupBy(*keys).agg(whole_row).select(*keys, "latest.*")
+    return latest.selectExpr(*[f"`{name}`" for name in rows.columns])

@@ -17,7 +17,8 @@ _STANDARDIZED_INPUT = (
     " / (SELECT scaler_scale FROM week WHERE feature = '{0}') AS {0}"
 )
 
-TRAINING_ROWS = f"{SHARED} SELECT ticker, bar_time, split, {INPUTS}, y AS target_month FROM clean WHERE horizon = 'month'"
+TRAINING_ROWS = f"""{SHARED}
+SELECT ticker, bar_time, split, {INPUTS}, y AS target_month FROM clean WHERE horizon = 'month'"""
 
 SPLIT_ROW_COUNTS = f"""{SHARED},
 flagged AS (

@@ -11,6 +11,7 @@ from barcast.functions.signals import best_first, signal_of
 from barcast.horizons import DEFAULT_HORIZONS, requested_horizons
 from barcast.models.return_model import ReturnModel, load_models, save_models
 from barcast.models.scoring import inputs_of, with_predictions
+from barcast.operators.bars import last_bars
 from barcast.operators.ranking import first_rows, with_position
 from barcast.operators.report import TOP_TICKERS, chart_series, ranked, report_dates, report_rows
 from barcast.plans.evaluation import publish_metrics
@@ -43,14 +44,14 @@ def run_forecast(
     """
     horizons = requested_horizons(horizons)
     table = build_modelling_table(spark, input_dir, output_dir, date_formats)
-    tickers = table.groupBy("ticker").agg(F.count("*").alias("bars"), F.max("bar_time").alias("bar_time"))
-    loaded = tickers.agg(F.sum("bars").alias("row_count"), F.count("*").alias("ticker_count"))
+    loaded = table.agg(F.count("*").alias("row_count"), F.count_distinct("ticker").alias("ticker_count"))
+    latest = last_bars(table.select(*BAR_KEY, *MODEL_INPUTS))
     rows = table.where(all_finite(MODEL_INPUTS))
     models = publish_models(spark, fit_horizons(rows, horizons, f"{output_dir}/progress"), output_dir)
 
     report, *_ = side_by_side(
         spark,
-        lambda: publish_report(table.join(tickers, list(BAR_KEY), "left_semi"), models, horizons, output_dir),
+        lambda: publish_report(latest, models, horizons, output_dir),
         lambda: publish_metrics(rows, models, output_dir),
         lambda: write_csv(loaded, output_dir, "load_summary"),
     )

@@ -47,7 +47,9 @@ def bar_split(spark: SparkSession, data_dir: str) -> TimeSplit:
 
 def split_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """``bar_features`` with each bar's ``split`` after the key."""
-    rows, split = side_by_side(spark, lambda: bar_features(spark, data_dir, columns), lambda: bar_split(spark, data_dir))
+    rows, split = side_by_side(
+        spark, lambda: bar_features(spark, data_dir, columns), lambda: bar_split(spark, data_dir)
+    )
     return rows.withColumn("split", split.label()).selectExpr(*BAR_KEY, "split", *columns)
 
 

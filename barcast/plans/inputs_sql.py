@@ -142,7 +142,9 @@ labels AS (
 ),
 complete AS (SELECT * FROM features JOIN splits USING (bar_time) WHERE {" + ".join(MODEL_INPUTS)} IS NOT NULL),
 clean AS (SELECT * FROM complete JOIN labels USING (ticker, bar_time) WHERE y IS NOT NULL),
-clean_values AS (SELECT horizon, split, y, unnest({list(MODEL_INPUTS)}) AS feature, unnest([{INPUTS}]) AS x FROM clean)"""
+clean_values AS (
+    SELECT horizon, split, y, unnest({list(MODEL_INPUTS)}) AS feature, unnest([{INPUTS}]) AS x FROM clean
+)"""
 
 _PREDICTIONS = f"""
 neurons AS (

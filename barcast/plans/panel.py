@@ -49,12 +49,13 @@ def approx_panel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.hll_sketch_agg(F.xxhash64("bar_time"), _SKETCH_BITS).alias("times"),
         )
     )
-    periods = years.withColumn("period_name", F.explode(F.array(F.format_string("%04d", "year"), F.lit("all"))))
-    return periods.groupBy("period_name").agg(
-        F.sum("rows").alias("row_count"),
+    totals = [
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("tickers")).alias("approx_tickers"),
         F.hll_sketch_estimate(F.hll_union_agg("times")).alias("approx_times"),
-    )
+    ]
+    by_year = years.groupBy(F.format_string("%04d", "year").alias("period_name")).agg(*totals)
+    return by_year.unionByName(years.agg(*totals).withColumn("period_name", F.lit("all")))
 
 
 def duplicate_bar_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +87,7 @@ def trading_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_bar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each ticker's most recent bar whole, however old or incomplete it is."""
-    latest = latest_rows(price_bars(spark, data_dir), ["ticker"], F.struct("bar_time", "bar_id"))
+    latest = latest_rows(price_bars(spark, data_dir), ["ticker"], "bar_time", "bar_id")
     return latest.select(*BAR_KEY, iso_date(F.col("bar_time")).alias("start_date"), *BAR_VALUES)
 
 

@@ -76,7 +76,7 @@ def prediction_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the newest run's predictions to each ticker's latest close; tickers never scored keep nulls."""
     predictions = [prediction_column(horizon) for horizon in DEFAULT_HORIZONS]
     reports = run_reports(_requested(spark, data_dir)).select("ticker", "run_at", "run_id", *predictions)
-    newest = latest_rows(reports, ["ticker"], F.struct("run_at", "run_id")).drop("run_at")
+    newest = latest_rows(reports, ["ticker"], "run_at", "run_id").drop("run_at")
     closes = latest_bar(spark, data_dir).selectExpr("ticker", "start_date", "close_price AS latest_close")
     return closes.join(newest, "ticker", "left")
 

@@ -43,5 +43,5 @@ TUNING = {
 
 
 def session_builder(app_name: str = "barcast") -> SparkSession.Builder:
-    """A session builder with the tuning above."""
-    return SparkSession.builder.appName(app_name).config(map=TUNING)
+    """A session builder for unattended runs: with the tuning above and without Spark's web page."""
+    return SparkSession.builder.appName(app_name).config(map=TUNING).config("spark.ui.enabled", "false")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY, INDICATORS, MACD_LINES, MODEL_INPUTS
 from barcast.horizons import TARGETS
 from barcast.operators.features import add_features, latest_features
-from barcast.operators.formulas import moving_average, volatility
+from barcast.operators.formulas import moving_average, relative_change, volatility
 from barcast.operators.slicing import plan_slices
 from barcast.sources.tables import with_finite_numbers
 from tests import brute_force
@@ -90,7 +90,8 @@ def odd_rows():
     faults = random.Random(1)
     gappy = random_walk(2600, 1)
     gappy[:300], gappy[700:1500], gappy[2590:] = [None] * 300, [None] * 800, [None] * 10
-    faulty = [faults.choice([None, np.inf, np.nan, 0.0]) if faults.random() < 0.003 else c for c in random_walk(1400, 2)]
+    broken = [None, np.inf, np.nan, 0.0]
+    faulty = [faults.choice(broken) if faults.random() < 0.003 else c for c in random_walk(1400, 2)]
     sparse = [close if index % 290 == 0 else None for index, close in enumerate(random_walk(1200, 3))]
     rows = bars_of("GAPPY", gappy, volume=gappy[::-1], open_price=gappy[400:] + gappy[:400])
     rows += bars_of("Ø +%", faulty, step=timedelta(microseconds=3))
@@ -160,5 +161,11 @@ def test_formulas_take_other_window_lengths(spark, as_if_large):
     np.testing.assert_allclose(found.deviation_21, found.close_price.pct_change().rolling(21).std())
 
 
+def test_changes_can_leave_gaps_unfilled(spark):
+    formulas = {"change": relative_change("close_price", 1, fill_gaps=False), "mean": moving_average("close_price", 2)}
+    found = add_features(as_bars(spark, bars_of("A", [10.0, None, 12.0, 15.0])), formulas).orderBy("bar_time")
+    assert found.select(*formulas).collect() == [(None, None)] * 3 + [(0.25, 13.5)]
+
+
 def test_no_bars_give_no_features(spark):
     assert add_features(as_bars(spark, []), INDICATORS, "bar_id").collect() == []

@@ -86,7 +86,8 @@ def test_the_month_model_beats_the_mean_on_held_out_periods(spark, large_data):
 
 
 def test_the_history_follows_the_stopping_rule(spark, small_data, clean, tmp_path):
-    history = to_frame(training.early_stopping_history(spark, small_data, str(tmp_path))).set_index("epoch").sort_index()
+    history = to_frame(training.early_stopping_history(spark, small_data, str(tmp_path)))
+    history = history.set_index("epoch").sort_index()
     rows = clean.query("horizon == 'week' and split == 'train'")
     stalled = history.holdout_r2 < history.holdout_r2.cummax().shift() + 0.0001
     assert history.index.tolist() == list(range(1, min(history.index[stalled.rolling(11).sum() == 11], default=40) + 1))

@@ -4,8 +4,8 @@ import re
 
 import pytest
 
-from barcast.plans import indicators, labels, panel, past_runs
-from tests.support import plan_of
+from barcast.plans import datasets, evaluation, indicators, labels, panel, past_runs
+from tests.support import configured, plan_of
 
 
 @pytest.mark.parametrize("job", [indicators.feature_table, labels.forward_targets, panel.series_order])
@@ -40,6 +40,23 @@ def test_a_filter_on_all_features_does_not_repeat_their_formulas(spark, small_da
     assert "filled_close_price" not in condition
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        datasets.training_rows,
+        datasets.scaler_statistics,
+        datasets.split_row_counts,
+        datasets.scorable_tickers,
+        evaluation.approx_error_quantiles,
+        evaluation.feature_importance,
+    ],
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_data, capsys, job):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job(spark, small_data).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(past_runs.top_predictions(spark, small_data)))
 

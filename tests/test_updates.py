@@ -57,8 +57,8 @@ def test_an_older_update_in_a_later_merge_never_wins(spark, tmp_path):
     history = numbered(bars_of("A", [1.0, 2.0, None]))
     store = BarStore(spark, str(tmp_path))
     store.load(table_of(spark, "price_bars", history))
-    newer = [message(9, "A", day(0), close_price=None), message(8, "B", day(0), close_price=8.0), message(7, None, day(0))]
-    newer.append({**history[2], "update_id": 6})
+    newer = [message(9, "A", day(0), close_price=None), message(8, "B", day(0), close_price=8.0)]
+    newer += [message(7, None, day(0)), {**history[2], "update_id": 6}]
     older = [message(1, "A", day(0), close_price=5.0), message(10, "B", day(0), close_price=10.0)]
     for number, feed in enumerate([newer * 2, older, newer]):
         store.merge(table_of(spark, "bar_feed", feed), f"feed-{number}")
@@ -75,7 +75,8 @@ def test_an_older_update_in_a_later_merge_never_wins(spark, tmp_path):
 def test_a_revised_feature_table_equals_a_full_rebuild(spark, tmp_path):
     gappy = random_walk(700, 1)
     gappy[100:450] = [None] * 350
-    history = bars_of("GAPPY", gappy, volume=gappy) + bars_of("SHORT", [1.0, 2.0]) + bars_of("QUIET", random_walk(30, 2))
+    history = bars_of("GAPPY", gappy, volume=gappy) + bars_of("SHORT", [1.0, 2.0])
+    history += bars_of("QUIET", random_walk(30, 2))
     missing = history.pop(600)
     feed = [missing, message(0, "GAPPY", day(440), close_price=60.0), message(0, "SHORT", day(-5), close_price=3.0)]
     feed = numbered(feed + bars_of("NEW", random_walk(25, 3)), "update_id")
@@ -90,8 +91,20 @@ def test_a_revised_feature_table_equals_a_full_rebuild(spark, tmp_path):
     assert_same_rows(store.table.read().select(*expected), expected)
 
 
+def test_a_revision_resumes_from_the_newest_stored_state(spark, tmp_path):
+    history = bars_of("A", random_walk(500, 6))
+    feed = [message(1, "A", day(240), close_price=1e9), message(2, "A", day(450), close_price=40.0)]
+    store = FeatureStore(spark, str(tmp_path))
+    store.load(table_of(spark, "price_bars", numbered(history)))
+    for number, update in enumerate(feed):
+        store.merge(table_of(spark, "bar_feed", [update]), f"feed-{number}")
+    expected = brute_force.features(history + feed)[[*BAR_KEY, *MODEL_INPUTS]][450:]
+    assert_same_rows(store.table.read_commit("feed-1").select(*expected), expected)
+
+
 def test_the_latest_bar_survives_restarts_and_corrections_of_older_bars(spark, tmp_path):
-    for rows in ([message(5, "A", day(2), close_price=float("inf"))], [message(9, "A", day(1)), message(4, "A", day(2))]):
+    newest = message(5, "A", day(2), close_price=float("inf"))
+    for rows in ([newest], [message(9, "A", day(1)), message(4, "A", day(2))]):
         job = LatestBarStream(spark, str(tmp_path))
         deliver(job, rows)
     assert job.latest.read().select("update_id", "close_price").collect() == [(5, None)]
