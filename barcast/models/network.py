@@ -14,7 +14,7 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The shape of a network and how it is trained."""
+    """The shape of a network and how it is trained. Tracking the fit error costs a forward pass per epoch."""
 
     hidden_layers: tuple[int, ...] = (32, 16)
     l2_penalty: float = 0.0005
@@ -24,6 +24,7 @@ class NetworkSettings:
     patience: int = 10
     tolerance: float = 0.0001
     seed: int = 42
+    track_fit_error: bool = False
 
     def shapes(self, inputs: int) -> list[tuple[int, int]]:
         """Inputs and outputs of each layer."""

@@ -44,11 +44,12 @@ def latest_features(bars: DataFrame, features: Features = INDICATORS, version: s
 
 def reach_of(features: Features) -> Reach:
     """How much of a series the features look at, taken together."""
-    return reduce(or_, (formula.reach for formula in _formulas(features).values()), Reach())
+    return reduce(or_, (formula.reach for formula in formulas_of(features).values()), Reach())
 
 
-def _formulas(features: Features) -> Mapping[str, Formula]:
-    return features if isinstance(features, Mapping) else {name: FORMULAS[name] for name in features}
+def formulas_of(features: Features) -> dict[str, Formula]:
+    """The features' formulas by name."""
+    return dict(features) if isinstance(features, Mapping) else {name: FORMULAS[name] for name in features}
 
 
 def _missing_formulas(bars: DataFrame, features: Features) -> dict[str, Formula]:

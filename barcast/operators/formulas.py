@@ -26,6 +26,12 @@ class Formula:
     helpers: dict[str, str] = field(default_factory=dict)
     shifts: dict[str, str] = field(default_factory=dict)
 
+    def reads(self, column: str) -> bool:
+        """Whether the feature depends on a bar column. The name of whatever is derived from one contains its name."""
+        if self.reach.smoothed and column == "close_price":
+            return True
+        return any(column in sql for sql in (self.sql, *self.helpers.values(), *self.shifts.values()))
+
 
 def relative_change(column: str, bars: int, fill_gaps: bool = True) -> Formula:
     """The value over that of ``bars`` earlier, minus 1. With ``fill_gaps`` both are forward-filled."""

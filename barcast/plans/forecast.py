@@ -74,9 +74,13 @@ def latest_forecast(
     """
     horizons = requested_horizons(horizons)
     output_dir = output_dir or new_folder(spark, "forecast")
-    save_models(spark, saved_models(spark, data_dir), output_dir)
-    models = load_models(spark, output_dir, horizons)
-    return publish_report(latest_bar_features(spark, data_dir, inputs_of(models)), models, horizons, output_dir)
+
+    def stored_models() -> dict[str, ReturnModel]:
+        save_models(spark, saved_models(spark, data_dir), output_dir)
+        return load_models(spark, output_dir, horizons)
+
+    latest, models = side_by_side(spark, lambda: latest_bar_features(spark, data_dir, MODEL_INPUTS), stored_models)
+    return publish_report(latest, models, horizons, output_dir)
 
 
 def latest_forecast_single_horizon(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,7 +96,7 @@ def latest_forecast_blended(spark: SparkSession, data_dir: str, output_dir: str
 def momentum_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten tickers with the strongest 20-bar momentum on their latest bar: a forecast without a model."""
     indicators, momentum = ["momentum_20", "ma_20", "rsi_14"], F.col("momentum_20")
-    latest = latest_bar_features(spark, data_dir, indicators).where(momentum.isNotNull())
+    latest = latest_bar_features(spark, data_dir, ["close_price", *indicators]).where(momentum.isNotNull())
     return first_rows(latest, TOP_TICKERS, "report_rank", best_first(momentum)).select(
         "ticker",
         *report_dates(["month"]),

@@ -13,6 +13,7 @@ from barcast.functions.numbers import all_finite
 from barcast.horizons import HORIZONS
 from barcast.models.return_model import ReturnModel, models_from_table
 from barcast.operators.features import add_features, latest_features
+from barcast.operators.formulas import FORMULAS
 from barcast.operators.splits import TimeSplit, fit_time_split
 from barcast.operators.versions import latest_rows
 from barcast.sources.tables import read_table
@@ -32,12 +33,19 @@ def distinct_bars(spark: SparkSession, data_dir: str, columns: Sequence[str] = B
 
 def bar_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """The key of every bar with the given stored columns and features."""
-    return add_features(price_bars(spark, data_dir), columns, "bar_id").selectExpr(*BAR_KEY, *columns)
+    return add_features(_bars_for(spark, data_dir, columns), columns, "bar_id").selectExpr(*BAR_KEY, *columns)
 
 
-def latest_bar_features(spark: SparkSession, data_dir: str, features: Sequence[str]) -> DataFrame:
-    """Each ticker's latest bar with the given features."""
-    return latest_features(price_bars(spark, data_dir), features, "bar_id")
+def latest_bar_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """``bar_features`` of each ticker's latest bar."""
+    return latest_features(_bars_for(spark, data_dir, columns), columns, "bar_id").selectExpr(*BAR_KEY, *columns)
+
+
+def _bars_for(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """Only the values that the columns need: Spark cannot prune the others through a sliced ticker's checkpoint."""
+    formulas = [FORMULAS[name] for name in columns if name in FORMULAS]
+    values = [name for name in BAR_VALUES if name in columns or any(formula.reads(name) for formula in formulas)]
+    return price_bars(spark, data_dir).select(*BAR_KEY, "bar_id", *values)
 
 
 def bar_split(spark: SparkSession, data_dir: str) -> TimeSplit:

@@ -161,3 +161,17 @@ def test_models_learn_from_each_label_once_it_matures(spark, small_data, tmp_pat
     for horizon, model in load_models(spark, str(tmp_path)).items():
         assert flatten(model.layers).tolist() == flatten(expected.pop(horizon).layers).tolist()
     assert not expected
+
+
+def test_neither_a_stop_nor_a_repeated_delivery_trains_on_a_label_twice(spark, small_data, tmp_path, monkeypatch):
+    bars = numbered(bars_of("A", random_walk(240, 7)), "update_id")
+    history, models = table_of(spark, "price_bars", numbered(bars[:210])), saved_models(spark, small_data, ["day"])
+    job = ModelUpdateStream(str(tmp_path), history, models)
+    monkeypatch.setattr(job.store, "save", lambda revised, label: 1 / 0)
+    with pytest.raises(StreamingQueryException):
+        deliver(job, bars[210:])
+
+    restarted = ModelUpdateStream(str(tmp_path), history, models)
+    deliver(restarted, bars[210:])
+    assert sorted(restarted.versions.read().select("version", "label_count").collect()) == [(0, 0), (1, 30)]
+    assert restarted.store.table.read().count() == 240
