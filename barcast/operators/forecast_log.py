@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY
 from barcast.functions.signals import by_horizon, mean_of_present
 from barcast.horizons import HORIZONS, LEAD_HORIZON, prediction_column, target_column
+from barcast.operators.joins import lookup_join
 from barcast.operators.versions import latest_rows
 
 FORECAST_KEY = ("run_id", "ticker", "horizon")
@@ -20,7 +21,8 @@ def final_forecasts(log: DataFrame) -> DataFrame:
 
 def requested_forecasts(log: DataFrame, runs: DataFrame) -> DataFrame:
     """The final forecasts that a known run asked for, with that run's ``run_at`` and ``horizons``."""
-    return final_forecasts(log).join(runs, "run_id").where(F.array_contains("horizons", F.col("horizon")))
+    forecasts = lookup_join(final_forecasts(log), runs, ["run_id"], spread_by=["ticker"])
+    return forecasts.where(F.array_contains("horizons", F.col("horizon")))
 
 
 def run_deciding_horizon() -> Column:

@@ -13,6 +13,7 @@ from barcast.operators.forecast_log import (
     run_deciding_horizon,
     run_reports,
 )
+from barcast.operators.joins import lookup_join
 from barcast.operators.ranking import first_rows, with_position
 from barcast.operators.report import TOP_TICKERS
 from barcast.operators.versions import latest_rows
@@ -108,11 +109,10 @@ def run_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "forecast_runs")
     requests = runs.select("run_id", "run_at", F.explode("horizons").alias("horizon"))
     final = [F.max_by(name, "forecast_id").alias(name) for name in ("bar_time", "predicted_return")]
+    log = read_table(spark, data_dir, "forecast_log")
+    forecasts = log.groupBy(*FORECAST_KEY).agg(F.count("*").alias("attempts"), *final)
     delivered = (
-        read_table(spark, data_dir, "forecast_log")
-        .groupBy(*FORECAST_KEY)
-        .agg(F.count("*").alias("attempts"), *final)
-        .join(requests, ["run_id", "horizon"])
+        lookup_join(forecasts, requests, ["run_id", "horizon"], spread_by=["ticker"])
         .groupBy("run_id", "horizon")
         .agg(
             F.count("*").alias("ticker_count"),

@@ -49,6 +49,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> list:
     """Run independent steps at the same time, so that one's Spark jobs fill the cores that another leaves idle."""
+    # Settled first, so that the steps do not each choose a folder of their own.
+    shared_folder(spark)
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
         return [first(), *[step.result() for step in running]]
