@@ -21,6 +21,9 @@ from barcast.workspace import checkpointed
 
 _MIN_TASK_ROWS, _TASK_ROWS, _MAX_TASKS = 10_000, 200_000, 65_536
 
+# Columns that are set along the way, and so cannot be carried through.
+_WORKING_COLUMNS = {"owned", "position", "slice", "cuts", "superseded", "bars_before", "digest", "state"}
+
 
 @dataclass(frozen=True)
 class Reach:
@@ -86,6 +89,8 @@ def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None, en
     asked for. A ticker's first bar may bring a ``resume`` state for the exponential averages.
     ``ends_only`` leaves out all but the last slice of each ticker.
     """
+    if taken := _WORKING_COLUMNS.intersection(bars.columns):
+        raise ValueError(f"Rename the columns {sorted(taken)}; computing features needs those names")
     slicing = plan_slices(bars, ["ticker"], "bar_time", version, min_keys=max(reach.before + 1, reach.after))
     if version and slicing.crowded:
         # Inside a struct, a null version is the lowest instead of being skipped.

@@ -7,6 +7,7 @@ from barcast.functions.metrics import error_metrics
 from barcast.horizons import TARGETS
 from barcast.operators.features import add_features
 from barcast.operators.forecast_log import FORECAST_KEY, with_outcomes
+from barcast.operators.joins import lookup_join
 from barcast.plans.inputs import price_bars
 from barcast.sources.stores import HISTORY
 from barcast.sources.tables import read_table, with_finite_numbers
@@ -33,7 +34,7 @@ class ForecastErrorStream(StreamJob):
         return with_finite_numbers(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        returns = self.returns.read().join(batch.select(*BAR_KEY).distinct(), list(BAR_KEY), "left_semi")
+        returns = lookup_join(self.returns.read(), batch.select(*BAR_KEY).distinct(), BAR_KEY)
         self.forecasts.upsert(with_outcomes(self.forecasts.newer_rows(batch, "forecast_id"), returns), label)
         settled = self.forecasts.read().dropna(subset=["outcome", "predicted_return"])
         self.metrics.replace(settled.groupBy("horizon").agg(*error_metrics("outcome", "predicted_return")), label)

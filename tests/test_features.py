@@ -167,5 +167,10 @@ def test_changes_can_leave_gaps_unfilled(spark):
     assert found.select(*formulas).collect() == [(None, None)] * 3 + [(0.25, 13.5)]
 
 
+def test_a_column_that_would_be_overwritten_is_refused(spark):
+    with pytest.raises(ValueError, match="owned"):
+        add_features(as_bars(spark, []).withColumn("owned", F.lit(False)))
+
+
 def test_no_bars_give_no_features(spark):
     assert add_features(as_bars(spark, []), INDICATORS, "bar_id").collect() == []
