@@ -15,22 +15,24 @@ def is_broadcastable(stored_rows: DataFrame) -> bool:
     return stored_rows.count() <= BROADCAST_ROWS.of(stored_rows.sparkSession)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()) -> DataFrame:
-    """Inner-join rows to a narrow table with one row per key.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join rows to a narrow table with one row per key; ``how`` is ``inner`` or ``left``.
 
     The lookup is counted, and broadcast if it is small. Otherwise each hot key is salted, in proportion to
     its rows, by a hash of the ``spread_by`` columns, which tell those rows apart. Leave them out if no key can be hot.
     """
     keys, lookup = list(keys), checkpointed(lookup)
     if is_broadcastable(lookup):
-        return rows.join(F.broadcast(lookup), keys)
+        return rows.join(F.broadcast(lookup), keys, how)
 
     if not spread_by or not (sizes := measure_groups(rows, keys)).skewed:
-        return rows.join(lookup, keys)
+        return rows.join(lookup, keys, how)
     # A hot key fills several slices, and the number of slices is bounded.
     hot_keys = rows.groupBy(*keys).agg(F.ceil(F.count("*") / sizes.slice_rows).alias("salts"))
     hot_keys = F.broadcast(checkpointed(hot_keys.where(F.col("salts") > OVERFILL)))
     salts = F.coalesce("salts", F.lit(1))
     salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = lookup.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"]).drop("salt")
+    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
