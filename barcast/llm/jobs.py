@@ -18,6 +18,7 @@ from barcast.llm.search import VectorIndex, fixed_point
 from barcast.llm.simhash import near_duplicate_classes
 from barcast.llm.substrings import remove_repeated_substrings
 from barcast.llm.tokens import tokenize_pieces
+from barcast.llm.toxicity import fit_toxicity
 from barcast.llm.urls import UrlRule, judge_urls
 
 QUALITY_THRESHOLD = 0.3
@@ -129,6 +130,12 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, and the verdict at ``TOXICITY_THRESHOLD``."""
+    docs = corpus_table(spark, data_dir, "documents")
+    return _predictions(fit_toxicity(docs, training_labels(spark, data_dir)).with_scores(docs), TOXICITY_THRESHOLD)
+
+
 def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
