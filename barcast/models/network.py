@@ -14,7 +14,13 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-8
 
 @dataclass(frozen=True)
 class NetworkSettings:
-    """The shape of a network and how it is trained. Tracking the fit error costs a forward pass per epoch."""
+    """The shape of a network and how it is trained.
+
+    The rows are dealt into ``shards`` that train side by side and are averaged after each epoch. Their number is part
+    of the model's recipe, so nothing derives it from the data or the cluster: raise it with the table, to about one
+    per million rows. With ``early_stopping`` a tenth of the rows is held out to choose the best epoch; without it all
+    rows are fitted for ``max_epochs``. Tracking the fit error costs a forward pass per epoch.
+    """
 
     hidden_layers: tuple[int, ...] = (32, 16)
     l2_penalty: float = 0.0005
@@ -24,8 +30,14 @@ class NetworkSettings:
     patience: int = 10
     tolerance: float = 0.0001
     seed: int = 42
+    shards: int = 8
+    early_stopping: bool = True
     track_fit_error: bool = False
 
+    def __post_init__(self):
+        if min(self.shards, self.max_epochs, self.batch_size) < 1:
+            raise ValueError("shards, max_epochs and batch_size must be positive")
+
     def shapes(self, inputs: int) -> list[tuple[int, int]]:
         """Inputs and outputs of each layer."""
         return list(pairwise((inputs, *self.hidden_layers, 1)))

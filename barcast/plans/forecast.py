@@ -9,6 +9,7 @@ from barcast.columns import BAR_KEY, MODEL_INPUTS
 from barcast.functions.numbers import all_finite
 from barcast.functions.signals import best_first, signal_of
 from barcast.horizons import DEFAULT_HORIZONS, requested_horizons
+from barcast.models.network import NetworkSettings
 from barcast.models.return_model import ReturnModel, load_models, save_models
 from barcast.models.scoring import inputs_of, with_predictions
 from barcast.operators.bars import last_bars
@@ -37,6 +38,7 @@ def run_forecast(
     output_dir: str,
     horizons: Iterable[str] = DEFAULT_HORIZONS,
     date_formats: Sequence[str] = (),
+    settings: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Go from a folder of price files to trained models, their metrics and a ranked forecast per ticker.
 
@@ -47,7 +49,8 @@ def run_forecast(
     loaded = table.agg(F.count("*").alias("row_count"), F.count_distinct("ticker").alias("ticker_count"))
     latest = last_bars(table.select(*BAR_KEY, *MODEL_INPUTS))
     rows = table.where(all_finite(MODEL_INPUTS))
-    models = publish_models(spark, fit_horizons(rows, horizons, f"{output_dir}/progress"), output_dir)
+    networks = fit_horizons(rows, horizons, f"{output_dir}/progress", settings=settings)
+    models = publish_models(spark, networks, output_dir)
 
     report, *_ = side_by_side(
         spark,
