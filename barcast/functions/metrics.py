@@ -30,10 +30,11 @@ def r2(actual: Column, predicted: Column) -> Column:
 
     Constant outcomes have no variance: a perfect fit then scores 1 and any other 0.
     """
-    error = mse(actual, predicted)
-    constant = F.min(actual) == F.max(actual)
-    explained = 1 - F.try_divide(error, F.var_pop(actual))
-    return F.when(F.count(actual) >= 2, F.when(constant, (error == 0).cast("double")).otherwise(explained))
+    return _explained(mse(actual, predicted), F.var_pop(actual), F.min(actual) == F.max(actual), F.count(actual))
+
+
+def _explained(error: Column, variance: Column, constant: Column, rows: Column) -> Column:
+    return F.when(rows >= 2, F.when(constant, (error == 0).cast("double")).otherwise(1 - F.try_divide(error, variance)))
 
 
 def directional_accuracy(actual: Column, predicted: Column) -> Column:
@@ -50,6 +51,29 @@ def error_metrics(actual: str, predicted: str) -> list[Column]:
     return [F.count("*").alias("row_count"), *metrics]
 
 
+def error_summary(actual: str, predicted: str) -> list[Column]:
+    """Aggregates of a group from which ``pooled_error_metrics`` gets the metrics of many groups together."""
+    outcomes = {"row_count": F.count, "mean": F.avg, "variance": F.var_pop, "least": F.min, "greatest": F.max}
+    _, *metrics = error_metrics(actual, predicted)
+    return [*metrics, *[measure(actual).alias(name) for name, measure in outcomes.items()]]
+
+
+def pooled_error_metrics(pooled_mean: str) -> list[Column]:
+    """``error_metrics`` from rows of ``error_summary``, given a column with the mean outcome of them all."""
+
+    def weighted(sql: str) -> Column:
+        return F.sum(F.col("row_count") * F.expr(sql)) / F.sum("row_count")
+
+    error, variance = weighted("rmse * rmse"), weighted(f"variance + pow(mean - {pooled_mean}, 2)")
+    return [
+        F.sum("row_count").alias("row_count"),
+        weighted("mae").alias("mae"),
+        F.sqrt(error).alias("rmse"),
+        _explained(error, variance, F.min("least") == F.max("greatest"), F.sum("row_count")).alias("r2"),
+        weighted("directional_accuracy").alias("directional_accuracy"),
+    ]
+
+
 def correlation(first: Column, second: Column) -> Column:
     """Pearson correlation over the rows that have both; null if either is constant there."""
     first, second = F.when(second.isNotNull(), first), F.when(first.isNotNull(), second)

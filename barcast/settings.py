@@ -26,6 +26,10 @@ BROADCAST_ROWS = Setting("spark.barcast.broadcastRows", 500_000)
 # A price file larger than this is read in parallel pieces of about this size.
 PIECE_BYTES = Setting("spark.barcast.pieceBytes", 4 * 1024 * 1024)
 
+# A new store is partitioned into this many ticker buckets, and into periods of this many months.
+STORE_BUCKETS = Setting("spark.barcast.storeBuckets", 4)
+STORE_MONTHS = Setting("spark.barcast.storeMonths", 12)
+
 # Every job also runs without these; they only make it faster.
 TUNING = {
     # One feature plan generates about a hundred classes, which is all that the default cache holds.
@@ -34,7 +38,7 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Slicing keeps window partitions this small, so they need no spillable buffer.
     "spark.sql.windowExec.buffer.in.memory.threshold": "65536",
-    # Price files are many and small: pack more into a task, and list a batch of them without a job.
+    # The files of a store are many and small: pack more into a task, and list a batch of them without a job.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

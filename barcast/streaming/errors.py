@@ -1,15 +1,16 @@
 """Tracking forecast errors as logged forecasts stream in."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
-from barcast.functions.metrics import error_metrics
+from barcast.functions.metrics import error_summary, pooled_error_metrics
 from barcast.horizons import TARGETS
 from barcast.operators.features import add_features
 from barcast.operators.forecast_log import FORECAST_KEY, with_outcomes
 from barcast.operators.joins import lookup_join
 from barcast.plans.inputs import price_bars
-from barcast.sources.stores import HISTORY
+from barcast.sources.stores import HISTORY, bar_partitions
 from barcast.sources.tables import read_table, with_finite_numbers
 from barcast.sources.upsert_table import UpsertTable
 from barcast.streaming.job import StreamJob
@@ -19,13 +20,15 @@ from barcast.workspace import new_folder
 class ForecastErrorStream(StreamJob):
     """Error metrics per horizon against a fixed price history, whose returns are computed once.
 
-    A retry takes an earlier forecast back, so the metrics are aggregated from the stored final forecasts.
+    A retry takes an earlier forecast back, so the runs that a batch touches are summarised again from their stored
+    final forecasts. The metrics are pooled from those summaries.
     """
 
     def __init__(self, folder: str, history: DataFrame):
         super().__init__(history.sparkSession, folder)
-        self.returns = UpsertTable(self.spark, f"{folder}/realised_returns", BAR_KEY)
-        self.forecasts = UpsertTable(self.spark, f"{folder}/final_forecasts", FORECAST_KEY)
+        self.returns = UpsertTable(self.spark, f"{folder}/realised_returns", BAR_KEY, bar_partitions(self.spark))
+        self.forecasts = UpsertTable(self.spark, f"{folder}/final_forecasts", FORECAST_KEY, partition_by="run_id")
+        self.runs = UpsertTable(self.spark, f"{folder}/run_errors", ["run_id", "horizon"])
         self.metrics = UpsertTable(self.spark, f"{folder}/error_metrics", ["horizon"])
         if not self.returns.has(HISTORY):
             self.returns.replace(add_features(history, TARGETS, "bar_id").select(*BAR_KEY, *TARGETS), HISTORY)
@@ -34,10 +37,18 @@ class ForecastErrorStream(StreamJob):
         return with_finite_numbers(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        returns = lookup_join(self.returns.read(), batch.select(*BAR_KEY).distinct(), BAR_KEY)
+        returns = self.returns.read(self.returns.parts_of(batch))
+        returns = lookup_join(returns, batch.select(*BAR_KEY).distinct(), BAR_KEY)
         self.forecasts.upsert(with_outcomes(self.forecasts.newer_rows(batch, "forecast_id"), returns), label)
-        settled = self.forecasts.read().dropna(subset=["outcome", "predicted_return"])
-        self.metrics.replace(settled.groupBy("horizon").agg(*error_metrics("outcome", "predicted_return")), label)
+
+        # Unsettled forecasts stay as nulls, so that a run which loses its last settled one is summarised as empty.
+        settled = F.when(F.col("predicted_return").isNotNull(), F.col("outcome"))
+        touched = self.forecasts.read(self.forecasts.parts_written(label)).withColumn("outcome", settled)
+        self.runs.upsert(touched.groupBy(*self.runs.keys).agg(*error_summary("outcome", "predicted_return")), label)
+
+        mean = "sum(row_count * mean) OVER (PARTITION BY horizon) / sum(row_count) OVER (PARTITION BY horizon)"
+        runs = self.runs.read().where("row_count > 0").withColumn("horizon_mean", F.expr(mean))
+        self.metrics.replace(runs.groupBy("horizon").agg(*pooled_error_metrics("horizon_mean")), label)
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

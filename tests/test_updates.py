@@ -1,5 +1,7 @@
 """Stored tables under feeds that come late, twice, out of order, or stop halfway."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,17 +9,19 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY, MACD_LINES, MODEL_INPUTS
 from barcast.models.network import flatten
 from barcast.models.return_model import load_models, models_from_table
+from barcast.models.training import train_networks
 from barcast.plans.inputs import saved_models
 from barcast.sources import upsert_table
 from barcast.sources.stores import BarStore, FeatureStore
 from barcast.sources.tables import SCHEMAS, literal_table
 from barcast.sources.upsert_table import UpsertTable
+from barcast.streaming import learning
 from barcast.streaming.bars import DailyRollupStream, LatestBarStream
 from barcast.streaming.errors import ForecastErrorStream
 from barcast.streaming.forecasts import IndicatorStream
-from barcast.streaming.learning import ModelUpdateStream
+from barcast.streaming.learning import ModelUpdateStream, stream_model_updates
 from tests import brute_force
-from tests.support import assert_same_rows, bars_of, day, numbered, random_walk, table_of
+from tests.support import assert_same_rows, bars_of, day, numbered, random_walk, stored_rows, table_of, write_tables
 
 
 def message(update_id, ticker, time, **values):
@@ -42,6 +46,44 @@ def test_upserts_replace_by_key_once_per_label_and_survive_compaction(spark, tmp
     assert sorted(UpsertTable(spark, str(tmp_path), ["key"]).read().collect()) == [(1, 1), (2, None), (3, 3), (4, 4)]
 
 
+def test_compaction_rewrites_only_the_crowded_partitions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert_table, "COMPACT_AFTER", 2)
+    UpsertTable(spark, str(tmp_path), ["id"], "id % 3").replace(spark.range(9).withColumn("value", F.lit(0)), "first")
+    table = UpsertTable(spark, str(tmp_path), ["id"], "id % 2")
+    untouched = sorted(table.read([0, 2]).inputFiles())
+    for value in (1, 2):
+        table.upsert(spark.range(4, 5).withColumn("value", F.lit(value)), str(value))
+    assert table.parts_written("2-compacted") == {1}
+    assert (len(table.read([1]).inputFiles()), sorted(table.read([0, 2]).inputFiles())) == (1, untouched)
+    assert sorted(table.read().collect()) == [(key, 2 * (key == 4)) for key in range(9)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "updated_day", "years"),
+    [(BarStore, 400, {2018}), (FeatureStore, 1500, {2020, 2021}), (FeatureStore, 800, {2018, 2019, 2020, 2021})],
+)
+def test_a_one_row_merge_reads_only_its_own_partitions(spark, tmp_path, monkeypatch, kind, updated_day, years):
+    history = [bar for seed, ticker in enumerate("ABCDE") for bar in bars_of(ticker, random_walk(1500, seed))]
+    update, files = message(1, "A", day(updated_day), close_price=70.0), []
+    store = kind(spark, str(tmp_path))
+    store.load(table_of(spark, "price_bars", numbered(history)))
+    own = store.table.read().where((F.col("ticker") == "A") & F.year("bar_time").isin(years))
+
+    def watched(written, scan=store.table._scan):
+        rows = scan(written)
+        files.extend(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(store.table, "_scan", watched)
+    store.merge(table_of(spark, "bar_feed", [update]), "one")
+    parts = {int(re.search(r"part=(\d+)", file)[1]) for file in files}
+    assert parts == set(store.table.parts_of(own))
+    assert len(parts) <= len(store.table.parts_written("history")) / 2
+    columns = [*BAR_KEY, *(MODEL_INPUTS if kind is FeatureStore else ["close_price"])]
+    expected = brute_force.features([*history[:1500], update])[columns]
+    assert_same_rows(store.table.read().where("ticker = 'A'").select(columns), expected)
+
+
 def test_a_write_that_fails_halfway_changes_nothing(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), ["id"])
     table.replace(spark.range(3).withColumn("value", F.lit("old")), "first")
@@ -175,3 +217,32 @@ def test_neither_a_stop_nor_a_repeated_delivery_trains_on_a_label_twice(spark, s
     deliver(restarted, bars[210:])
     assert sorted(restarted.versions.read().select("version", "label_count").collect()) == [(0, 0), (1, 30)]
     assert restarted.store.table.read().count() == 240
+
+
+def test_late_and_corrected_labels_are_learnt_and_resent_ones_are_not(spark, small_data, tmp_path, monkeypatch):
+    targets, learnt = ["target_day", "target_week", "target_month"], []
+    bars = bars_of("A", [50 + 3 * (-1) ** index + step / 50 for index, step in enumerate(random_walk(270, 8))])
+    corrected = {**bars[235], "close_price": 51.0}
+    batches = [bars[210:220] + bars[230:], bars[220:230] + bars[230:], [corrected, *bars[210:235], *bars[240:264]]]
+    feed = [{**bar, "sent_at": day(number)} for number, batch in enumerate(batches) for bar in batch]
+    models = [row for row in stored_rows(small_data, "saved_models") if row["target_column"] in targets]
+    tables = {"price_bars": numbered(bars[:210]), "bar_feed": numbered(feed, "update_id"), "saved_models": models}
+
+    def labels_in(frame):
+        return set(frame.melt("bar_time", targets).dropna().round({"value": 10}).itertuples(index=False))
+
+    def final_labels(rows):
+        return labels_in(brute_force.features(rows).dropna(subset=list(MODEL_INPUTS)))
+
+    def watched(rows, tasks):
+        learnt.append(labels_in(rows.toPandas()))
+        networks = train_networks(rows, tasks)
+        assert not any(network.progress.holdout_rows for network in networks.values())
+        return networks
+
+    monkeypatch.setattr(learning, "train_networks", watched)
+    versions = stream_model_updates(spark, write_tables(tmp_path, **tables)).toPandas()
+    assert versions.groupby("version").label_count.sum().tolist() == list(map(len, learnt))
+    assert learnt[1] == final_labels(bars) - final_labels(bars[:210]) - learnt[0]
+    assert learnt[2] == final_labels([*bars, corrected]) - final_labels(bars)
+    assert len(learnt[2]) == 2 * len(targets)
