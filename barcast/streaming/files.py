@@ -1,31 +1,42 @@
 """Loading price files as they land in a folder."""
 
-import uuid
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barcast.sources.folders import scanned_files, write_folder
-from barcast.sources.price_files import ACCEPTED, VERDICT_COLUMNS, file_records, judge_folder, loaded_bars
+from barcast.sources.folders import list_files, write_folder
+from barcast.sources.price_files import parse_files, skipped_files
+from barcast.sources.storage import qualified
 from barcast.sources.tables import read_table
 from barcast.sources.upsert_table import UpsertTable
 from barcast.streaming.job import StreamJob, deliveries
 from barcast.workspace import new_folder
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 class FileIngestStream(StreamJob):
-    """Loads each file of ``input_dir`` exactly once. A file's verdict and its bars are stored in one commit."""
+    """Loads each file of ``input_dir`` exactly once, with the same reader as the batch load.
+
+    Spark's file source only signals that files have landed. A load first commits the names that are new, then their
+    bars and last their verdicts, so one that was stopped is finished with the same files.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, input_dir: str, date_formats: Sequence[str] = ()):
         super().__init__(spark, folder)
         self.input_dir, self.date_formats = input_dir, date_formats
-        self.records = UpsertTable(spark, f"{folder}/file_records")
+        self.claimed = UpsertTable(spark, f"{folder}/claimed_files")
+        self.loaded = UpsertTable(spark, f"{folder}/bars", compacts=False)
+        self.verdicts = UpsertTable(spark, f"{folder}/file_verdicts")
 
     def watch(self, every: str | None = None) -> StreamingQuery:
         """Start or restart the stream on the input folder."""
-        return self.start(scanned_files(self.spark, self.input_dir, streaming=True), every)
+        source = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        source = source.options(maxFileAge="36500d", pathGlobFilter="*.txt", recursiveFileLookup=True)
+        return self.start(source.load(re.sub(r"[][{}*?\\]", r"\\\g<0>", qualified(self.spark, self.input_dir))), every)
 
     def catch_up(self) -> None:
         """Load what has landed so far and stop."""
@@ -33,20 +44,28 @@ class FileIngestStream(StreamJob):
         query.awaitTermination()
         if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
             # Files that Spark's source does not see start no batch of their own.
-            self.process(scanned_files(self.spark, self.input_dir).where("false"), f"sweep-{uuid.uuid4().hex}")
+            self._load_new_files()
 
     def process(self, batch: DataFrame, label: str) -> None:
-        known = self.records.read().where("NOT is_data") if self.records.exists() else None
-        judged = judge_folder(self.spark, self.input_dir, batch, known)
-        self.records.upsert(file_records(judged, self.date_formats).drop("header", "fields"), label)
+        self._load_new_files()
 
     def bars(self) -> DataFrame:
         """The bars loaded so far."""
-        return loaded_bars(self.records.read())
+        return self.loaded.read()
 
     def skipped_files(self) -> DataFrame:
         """The files skipped so far, each with its reason."""
-        return self.records.read().where(F.col("status") != ACCEPTED).select(*VERDICT_COLUMNS)
+        return skipped_files(self.verdicts.read())
+
+    def _load_new_files(self) -> None:
+        files = list_files(self.spark, self.input_dir)
+        if self.claimed.exists():
+            files = files.join(self.claimed.read(), "file_path", "left_anti")
+        self.claimed.upsert(files, f"load-{len(self.claimed.labels())}")
+        for label in self.claimed.labels()[len(self.verdicts.labels()) :]:
+            parsed = parse_files(self.claimed.read_commit(label), self.input_dir, self.date_formats)
+            self.loaded.upsert(parsed.bars(), label)
+            self.verdicts.upsert(parsed.files, label)
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
