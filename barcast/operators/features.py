@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import INDICATORS
 from barcast.operators.formulas import FORMULAS, Formula
-from barcast.operators.series import Reach, Series, ordered_series
+from barcast.operators.series import Reach, Series, ordered_series, series_ends
 from barcast.operators.smoothing import with_states
 from barcast.operators.trailing import Trailing, pooling_steps
 
@@ -34,10 +34,11 @@ def add_features(bars: DataFrame, features: Features = INDICATORS, version: str
 def latest_features(bars: DataFrame, features: Features = INDICATORS, version: str | None = None) -> DataFrame:
     """Like ``add_features``, for each ticker's latest bar only.
 
-    Fills and exponential averages still reflect the whole history, but of a sliced ticker only the end is computed.
+    Fills and exponential averages still reflect the whole history, but windows run only over its end.
     """
     formulas = _missing_formulas(bars, features)
-    series = ordered_series(bars, reach_of(formulas), version, ends_only=True)
+    reach = reach_of(formulas)
+    series = series_ends(ordered_series(bars, reach, version, ends_only=True), reach)
     series = _with_features(series.add({"is_latest": "lead(bar_time) OVER series IS NULL"}), formulas)
     return _result(series.rows.where("is_latest"), bars.columns, formulas)
 

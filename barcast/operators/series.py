@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY
 from barcast.operators.slicing import plan_slices
-from barcast.operators.smoothing import STATE_TYPE, with_chained_states, with_digests
+from barcast.operators.smoothing import STATE_COLUMNS, STATE_TYPE, with_chained_states, with_digests, with_states
 from barcast.operators.versions import latest_rows
 from barcast.workspace import checkpointed
 
@@ -114,6 +114,18 @@ def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None, en
     return series.add({"bar_no": "first(bars_before) OVER so_far + position"} if reach.numbered else {})
 
 
+def series_ends(series: Series, reach: Reach) -> Series:
+    """Keep of each series only the bars that its last one reaches, and an opening bar that stands for the rest."""
+    cut_before = f"lead(position, {reach.before + 2}) OVER series IS NULL"
+    series = series.add({"in_reach": cut_before, "opens": f"lead(position, {reach.before + 1}) OVER series IS NOT NULL"})
+    rows = series.rows
+    if reach.smoothed:
+        rows = with_states(series.sorted_rows()).withColumn("resume", F.struct(*STATE_COLUMNS)).drop(*STATE_COLUMNS)
+    opening = {column: F.expr(f"if(opens, {filled_column(column)}, {column})") for column in reach.filled}
+    rows = rows.where("in_reach").withColumns(opening).drop("in_reach", "opens", "position")
+    return replace(series, rows=rows).add({"position": "row_number() OVER series"})
+
+
 def _shuffled(series: Series, row_count: int) -> Series:
     """Size the shuffle by rows. Spark would go by its bytes, which are few for the work that follows."""
     cores = series.rows.sparkSession.sparkContext.defaultParallelism

@@ -7,7 +7,7 @@ for any row order or partitioning. They only spread the work: every row lands in
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barcast.settings import SLICE_ROWS
@@ -21,14 +21,21 @@ OVERFILL = 8
 
 SAMPLES_PER_SLICE = 256
 
+# Hot groups are remembered by their hash modulo this, which bounds the list however many they are.
+_MARKS = 4096
+
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """The rows of a table, those of its largest group, and how many a slice of it should have."""
+    """The rows of a table, those of its largest group, and how many a slice of it should have.
+
+    ``hot_marks`` are the marks of the groups that are too large for one task.
+    """
 
     total: int
     largest: int
     slice_rows: int
+    hot_marks: tuple[int, ...]
 
     @property
     def skewed(self) -> bool:
@@ -38,8 +45,14 @@ class GroupSizes:
 
 def measure_groups(rows: DataFrame, groups: Sequence[str]) -> GroupSizes:
     """Count the rows per group. Only the group columns are read, and only counts are shuffled."""
-    total, largest = rows.groupBy(*groups).count().agg(F.sum("count"), F.max("count")).first()
-    return GroupSizes(total or 0, largest or 0, max(SLICE_ROWS.of(rows.sparkSession), (total or 0) // MAX_SLICES))
+    slice_rows = SLICE_ROWS.of(rows.sparkSession)
+    hot_marks = F.collect_set(F.when(F.col("count") > OVERFILL * slice_rows, _mark(groups)))
+    total, largest, marks = rows.groupBy(*groups).count().agg(F.sum("count"), F.max("count"), hot_marks).first()
+    return GroupSizes(total or 0, largest or 0, max(slice_rows, (total or 0) // MAX_SLICES), tuple(marks))
+
+
+def _mark(groups: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*groups), F.lit(_MARKS))
 
 
 @dataclass(frozen=True)
@@ -88,15 +101,22 @@ def plan_slices(
     samples = max(SAMPLES_PER_SLICE, min_keys)
     stride = max(sizes.slice_rows // samples, 1)
     identity = F.xxhash64(*groups, order, *([version] if version else []))
-    key_no = F.dense_rank().over(Window.partitionBy(*groups).orderBy(order)) - 1
+    sample = rows.where(_mark(groups).isin(*sizes.hot_marks) & (F.pmod(identity, F.lit(stride)) == 0))
+    sample = sample.select(*groups, order, identity.alias("draw"))
+    # A sample that is itself too large for one task is sliced in turn, and each of its slices is cut by itself.
+    oversized = stride > 1 and sizes.largest // stride > OVERFILL * sizes.slice_rows
+    coarse = plan_slices(sample := checkpointed(sample), groups, order, "draw", samples) if oversized else None
+    sample = coarse.assign(sample) if coarse and coarse.cuts is not None else sample.withColumn("slice", F.lit(0))
+
+    key_no = F.dense_rank().over(Window.partitionBy(*groups, "slice").orderBy(order)) - 1
+    begins_slice = F.expr(f"(slice > 0 OR run > 0) AND last_no % {samples} = {samples - 1}")
     large_groups = checkpointed(
-        rows.where(F.pmod(identity, F.lit(stride)) == 0)
-        .select(*groups, order, F.floor(key_no / samples).alias("slice"))
-        .groupBy(*groups, "slice")
-        .agg(F.min(order).alias("first_key"), F.count("*").alias("sampled"))
+        sample.withColumn("key_no", key_no)
+        .groupBy(*groups, "slice", F.expr(f"key_no div {samples} AS run"))
+        .agg(F.min(order).alias("first_key"), F.max("key_no").alias("last_no"), F.count("*").alias("sampled"))
         .groupBy(*groups)
         .agg(
-            F.sort_array(F.collect_list(F.when(F.col("slice") > 0, F.col("first_key")))).alias("cuts"),
+            F.sort_array(F.collect_list(F.when(begins_slice, F.col("first_key")))).alias("cuts"),
             (F.max("sampled") > OVERFILL * samples).alias("crowded"),
         )
         .where("size(cuts) > 0 OR crowded")

@@ -92,6 +92,11 @@ def _state_from(struct: dict) -> np.ndarray:
     return np.array([struct[name] for name in STATE_COLUMNS], float)
 
 
+def _check_order(positions: np.ndarray, previous: int) -> None:
+    if not np.all((positions == 1) | (np.diff(positions, prepend=previous) == 1)):
+        raise RuntimeError("Bars reached the exponential averages out of order")
+
+
 class _Smoother:
     """The states over the Arrow batches of a partition that is sorted series by series."""
 
@@ -101,8 +106,7 @@ class _Smoother:
     def advance(self, bars: pa.RecordBatch) -> dict[str, np.ndarray]:
         closes, positions = as_numbers(bars["close_price"]), as_numbers(bars["position"])
         begins, may_resume = positions == 1, "resume" in bars.column_names
-        if not np.all(begins | (np.diff(positions, prepend=self._position) == 1)):
-            raise RuntimeError("Bars reached the exponential averages out of order")
+        _check_order(positions, self._position)
         states = np.empty((len(closes), len(STATE_COLUMNS)), order="F")
         for start, stop in pairwise(np.union1d(np.flatnonzero(begins), [0, len(closes)])):
             if begins[start] and may_resume and (resume := bars["resume"][start].as_py()):
@@ -114,9 +118,10 @@ class _Smoother:
 
 
 def _condense(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-    digest = _Digest()
-    for close, is_mark in batches:
-        closes, start = as_numbers(close), 0
+    digest, previous = _Digest(), 0
+    for close, position, is_mark in batches:
+        _check_order(as_numbers(position), previous)
+        closes, start, previous = as_numbers(close), 0, position[-1].as_py()
         packed = [None] * len(closes)
         for end in np.flatnonzero(as_numbers(is_mark)):
             digest.extend(closes[start : end + 1])
@@ -155,7 +160,7 @@ def with_digests(rows: DataFrame, mark: str) -> DataFrame:
 
     Each series must end on a mark.
     """
-    return rows.withColumn("digest", _in_row_order(_condense, BinaryType())("close_price", mark))
+    return rows.withColumn("digest", _in_row_order(_condense, BinaryType())("close_price", "position", mark))
 
 
 def with_chained_states(marks: DataFrame) -> DataFrame:

@@ -145,6 +145,22 @@ def test_slices_follow_the_density_of_the_data(spark, as_if_large):
     assert (found[:-1, 3] < found[1:, 2]).all()
 
 
+def test_a_sample_too_large_for_one_task_is_sliced_in_turn(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("barcast.operators.slicing.SAMPLES_PER_SLICE", 2)
+    rows = spark.range(1040).selectExpr("if(id < 1000, 'hot', 'ordinary') AS ticker", "id")
+    slices = plan_slices(rows, ["ticker"], "id").assign(rows).groupBy("ticker", "slice")
+    found = to_frame(slices.agg(F.count("*").alias("rows"), F.min("id").alias("start"))).sort_values("start")
+    hot = found[found.ticker == "hot"]
+    assert (hot.slice.tolist(), found.rows.iloc[-1]) == (list(range(len(hot))), 40)
+    assert hot.rows.between(2, 64).all() and hot.rows.cumsum().tolist() == found.start.tolist()[1:]
+
+
+def test_the_latest_bar_of_a_whole_series_needs_only_its_end(spark, odd_rows, odd_features):
+    expected = odd_features.sort_values("bar_time").groupby("ticker").tail(1)[[*BAR_KEY, *MODEL_INPUTS]]
+    found = latest_features(table_of(spark, "price_bars", odd_rows), version="bar_id")
+    assert_same_rows(found.select(*expected), expected)
+
+
 def test_copies_of_one_bar_collapse_before_the_window(spark, as_if_large):
     rows = bars_of("COPIED", random_walk(40, 5))
     rows += [{**rows[20], "close_price": float(number)} for number in range(3000)]
