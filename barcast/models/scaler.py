@@ -1,13 +1,21 @@
 """Standardising model inputs by their mean and population deviation."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.arrays import as_matrix, as_numbers
 from barcast.columns import MODEL_INPUTS
-from barcast.operators.reshape import input_name, per_input
+from barcast.operators.reshape import input_name
+
+_GROUP_SCHEMA = (
+    "membership bigint, input_no int, rows bigint, group_mean double, group_variance double, least double,"
+    " greatest double"
+)
 
 
 @dataclass(frozen=True)
@@ -31,20 +39,12 @@ def input_statistics(rows: DataFrame, subsets: Mapping[str, str], inputs: Sequen
     """``row_count``, ``mean`` and ``scale`` per ``feature`` and ``subset`` with rows. A constant has scale 1.
 
     ``subsets`` maps names to SQL conditions on complete rows. They may overlap, yet each row is aggregated only
-    once: with the rows that are in exactly the same subsets. Those few groups are then pooled.
+    once: with the rows of its Arrow batch that are in exactly the same subsets. Those groups are then pooled.
     """
     bits = [f"if({condition}, {1 << number}L, 0L)" for number, condition in enumerate(subsets.values())]
     flagged = rows.selectExpr(*inputs, f"{' | '.join(bits)} AS membership").where("membership != 0")
     groups = (
-        per_input(flagged, ["membership"], inputs)
-        .groupBy("membership", "input_no")
-        .agg(
-            F.count("*").alias("rows"),
-            F.avg("value").alias("group_mean"),
-            F.var_pop("value").alias("group_variance"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-        )
+        flagged.mapInArrow(_group_statistics, _GROUP_SCHEMA)
         .select("*", F.posexplode(F.lit(list(subsets))).alias("subset_no", "subset"))
         .where("getbit(membership, subset_no) = 1")
     )
@@ -58,6 +58,24 @@ def input_statistics(rows: DataFrame, subsets: Mapping[str, str], inputs: Sequen
     )
 
 
+def _group_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        inputs, memberships = as_matrix(batch.columns[:-1]).T, as_numbers(batch["membership"])
+        for membership in np.unique(memberships):
+            values = inputs.compress(memberships == membership, axis=1)
+            yield pa.record_batch(
+                {
+                    "membership": np.full(len(values), membership),
+                    "input_no": np.arange(len(values), dtype=np.int32),
+                    "rows": np.full(len(values), values.shape[1]),
+                    "group_mean": values.mean(axis=1),
+                    "group_variance": values.var(axis=1),
+                    "least": values.min(axis=1),
+                    "greatest": values.max(axis=1),
+                }
+            )
+
+
 def fit_scalers(
     rows: DataFrame, subsets: Mapping[str, str], inputs: Sequence[str] = MODEL_INPUTS
 ) -> tuple[dict[str, Scaler], dict[str, int]]:
