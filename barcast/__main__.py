@@ -4,8 +4,9 @@ import argparse
 from collections.abc import Sequence
 
 from barcast.horizons import DEFAULT_HORIZONS, HORIZONS, horizon_named
+from barcast.models.network import NetworkSettings
 from barcast.operators.report import TOP_TICKERS
-from barcast.plans.forecast import run_forecast
+from barcast.plans.forecast import forecast_with_models, run_forecast
 from barcast.settings import session_builder
 
 
@@ -18,8 +19,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         "--horizons", nargs="+", type=horizon_named, default=DEFAULT_HORIZONS, help=f"any of {', '.join(HORIZONS)}"
     )
     parser.add_argument("--date-formats", nargs="+", default=(), help="Spark datetime patterns to try after ISO")
-    options = parser.parse_args(arguments)
-    report = run_forecast(session_builder().getOrCreate(), **vars(options))
+    source = parser.add_mutually_exclusive_group()
+    source.add_argument("--models", help="an earlier run's models folder, to forecast with instead of training")
+    source.add_argument("--shards", type=int, default=NetworkSettings.shards, help="shards that train side by side")
+    options = vars(parser.parse_args(arguments))
+    spark, models_dir, shards = session_builder().getOrCreate(), options.pop("models"), options.pop("shards")
+    if models_dir:
+        report = forecast_with_models(spark, models_dir=models_dir, **options)
+    else:
+        report = run_forecast(spark, settings=NetworkSettings(shards=shards), **options)
     report.orderBy("report_rank").show(TOP_TICKERS, truncate=False)
 
 

@@ -72,12 +72,16 @@ def models_as_table(spark: SparkSession, models: Mapping[str, ReturnModel]) -> D
 
 def save_models(spark: SparkSession, models: Mapping[str, ReturnModel], output_dir: str) -> None:
     """Store each model in its own folder ``models/horizon=<name>``; those of other horizons stay."""
-    write_table(models_as_table(spark, models), output_dir, MODELS_FOLDER, partition_by="horizon")
+    write_table(models_as_table(spark, models), output_dir, MODELS_FOLDER, partition_by="horizon", keep_others=True)
 
 
 def load_models(spark: SparkSession, output_dir: str, horizons: Collection[str] = HORIZONS) -> dict[str, ReturnModel]:
-    """Load those of the requested horizons that have a stored model, in the order of the request."""
-    folder = f"{output_dir}/{MODELS_FOLDER}"
+    """Load those of the requested horizons that ``save_models`` has stored, in the order of the request."""
+    return read_models(spark, f"{output_dir}/{MODELS_FOLDER}", horizons)
+
+
+def read_models(spark: SparkSession, folder: str, horizons: Collection[str] = HORIZONS) -> dict[str, ReturnModel]:
+    """``load_models`` for the models folder itself, under whatever name."""
     if not storage.exists(spark, folder):
         return {}
     table = spark.read.schema(SCHEMAS["saved_models"]).parquet(folder)

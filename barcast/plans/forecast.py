@@ -10,17 +10,18 @@ from barcast.functions.numbers import all_finite
 from barcast.functions.signals import best_first, signal_of
 from barcast.horizons import DEFAULT_HORIZONS, requested_horizons
 from barcast.models.network import NetworkSettings
-from barcast.models.return_model import ReturnModel, load_models, save_models
+from barcast.models.return_model import MODELS_FOLDER, ReturnModel, read_models, save_models
 from barcast.models.scoring import inputs_of, with_predictions
-from barcast.operators.bars import last_bars
+from barcast.operators.features import latest_features
 from barcast.operators.ranking import first_rows, with_position
 from barcast.operators.report import TOP_TICKERS, chart_series, ranked, report_dates, report_rows
 from barcast.plans.evaluation import publish_metrics
-from barcast.plans.ingest import build_modelling_table, delivered_folder
+from barcast.plans.ingest import build_modelling_table, delivered_folder, load_agreed_bars
 from barcast.plans.inputs import bar_features, latest_bar_features, price_bars, saved_models
 from barcast.plans.training import fit_horizons, publish_models
+from barcast.sources import storage
 from barcast.sources.outputs import write_csv
-from barcast.workspace import new_folder, side_by_side
+from barcast.workspace import new_folder, output_folder, side_by_side
 
 
 def publish_report(
@@ -46,8 +47,8 @@ def run_forecast(
     """
     horizons = requested_horizons(horizons)
     table = build_modelling_table(spark, input_dir, output_dir, date_formats)
-    loaded = table.agg(F.count("*").alias("row_count"), F.count_distinct("ticker").alias("ticker_count"))
-    latest = last_bars(table.select(*BAR_KEY, *MODEL_INPUTS))
+    loaded = table.agg(F.count("*").alias("row_count"), F.count_if("is_latest").alias("ticker_count"))
+    latest = table.where("is_latest").select(*BAR_KEY, *MODEL_INPUTS)
     rows = table.where(all_finite(MODEL_INPUTS))
     networks = fit_horizons(rows, horizons, f"{output_dir}/progress", settings=settings)
     models = publish_models(spark, networks, output_dir)
@@ -64,23 +65,57 @@ def run_forecast(
 
 def forecast_run(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the whole job on the delivered price files, for day, week and month under assorted spellings."""
-    output_dir = output_dir or new_folder(spark, "run")
+    output_dir = output_folder(spark, output_dir, "run")
     return run_forecast(spark, delivered_folder(spark, data_dir), output_dir, [" 1 Day", "W", "month", "m"])
 
 
+def forecast_with_models(
+    spark: SparkSession,
+    input_dir: str,
+    models_dir: str,
+    output_dir: str,
+    horizons: Iterable[str] = DEFAULT_HORIZONS,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
+    """Go from a folder of price files to the ranked forecast without training, using an earlier run's ``models``.
+
+    That folder is only read. It must exist, but a horizon that it lacks just gets null predictions.
+    """
+    horizons = requested_horizons(horizons)
+    if not storage.exists(spark, models_dir):
+        raise FileNotFoundError(f"There is no models folder at {models_dir}")
+    models = read_models(spark, models_dir, horizons)
+    bars = load_agreed_bars(spark, input_dir, output_dir, date_formats)
+    return publish_report(latest_features(bars, version="version"), models, horizons, output_dir)
+
+
+def _stored_models(spark: SparkSession, data_dir: str) -> str:
+    """Lay ``saved_models`` out as a new models folder and return its path."""
+    folder = new_folder(spark, "saved-models")
+    save_models(spark, saved_models(spark, data_dir), folder)
+    return f"{folder}/{MODELS_FOLDER}"
+
+
+def forecast_from_model_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast day, week, month and two months for the delivered price files from a folder of the saved models."""
+    folders = delivered_folder(spark, data_dir), _stored_models(spark, data_dir)
+    output_dir = output_folder(spark, output_dir, "forecast")
+    return forecast_with_models(spark, *folders, output_dir, ["day", "week", "month", "2month"])
+
+
 def latest_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, horizons: Iterable[str] = DEFAULT_HORIZONS
 ) -> DataFrame:
     """Score every ticker's latest bar with the saved models, label it and rank the tickers.
 
-    A ticker that lacks an input, or a horizon without a model, gets a null prediction and stays listed.
+    A ticker that lacks an input, or a horizon without a model, gets a null prediction and stays listed. Models that
+    lie in ``output_dir`` are neither used nor changed.
     """
     horizons = requested_horizons(horizons)
-    output_dir = output_dir or new_folder(spark, "forecast")
+    output_dir = output_folder(spark, output_dir, "forecast")
 
     def stored_models() -> dict[str, ReturnModel]:
-        save_models(spark, saved_models(spark, data_dir), output_dir)
-        return load_models(spark, output_dir, horizons)
+        return read_models(spark, _stored_models(spark, data_dir), horizons)
 
     latest, models = side_by_side(spark, lambda: latest_bar_features(spark, data_dir, MODEL_INPUTS), stored_models)
     return publish_report(latest, models, horizons, output_dir)

@@ -20,7 +20,7 @@ from barcast.operators.versions import latest_rows
 from barcast.plans.panel import latest_bar
 from barcast.sources.outputs import write_csv
 from barcast.sources.tables import read_table
-from barcast.workspace import new_folder
+from barcast.workspace import output_folder
 
 # A forecast is stale if its bar is more than this many calendar days older than its run.
 STALE_AFTER_DAYS = 7
@@ -51,7 +51,7 @@ def ranked_reports(spark: SparkSession, data_dir: str, output_dir: str | None =
     reports = with_position(reports, "report_rank", best_first(F.col("deciding_prediction")), ["run_id"])
     start_date = iso_date(F.col("bar_time")).alias("start_date")
     reports = reports.select("run_id", "ticker", start_date, *map(prediction_column, HORIZONS), "report_rank")
-    output_dir = output_dir or new_folder(spark, "reports")
+    output_dir = output_folder(spark, output_dir, "reports")
     write_csv(reports, output_dir, "reports", order=["run_id", "report_rank"], partition_by="run_id")
     return reports
 

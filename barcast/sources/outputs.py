@@ -14,10 +14,12 @@ def parquet_options(rows: DataFrame) -> dict[str, bool]:
     return {f"parquet.enable.dictionary#{name}": False for name, kind in rows.dtypes if kind == "double"}
 
 
-def write_table(rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
-    """Store rows as a Parquet table and return the stored table."""
+def write_table(
+    rows: DataFrame, output_dir: str, name: str, partition_by: str | None = None, keep_others: bool = False
+) -> DataFrame:
+    """Store rows as a Parquet table and return that. With ``keep_others``, partitions without new rows stay."""
     folder = f"{output_dir}/{name}"
-    _replacing_writer(rows, folder, partition_by).options(**parquet_options(rows)).parquet(folder)
+    _replacing_writer(rows, folder, partition_by, keep_others).options(**parquet_options(rows)).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -32,14 +34,14 @@ def write_csv(
     """Store rows as headed CSV without the ``hidden`` columns. Read by name, the part files are in ``order``."""
     folder = f"{output_dir}/{name}"
     rows = rows.orderBy(*order) if order else rows
-    _replacing_writer(rows.drop(*hidden), folder, partition_by).options(**_CSV_OPTIONS).csv(folder)
+    _replacing_writer(rows.drop(*hidden), folder, partition_by, keep_others=True).options(**_CSV_OPTIONS).csv(folder)
 
 
-def _replacing_writer(rows: DataFrame, folder: str, partition_by: str | None) -> DataFrameWriter:
+def _replacing_writer(rows: DataFrame, folder: str, partition_by: str | None, keep_others: bool) -> DataFrameWriter:
     """A writer that replaces an earlier output, or only the partitions it has rows for, and nothing else."""
     written_by_spark = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging", f"{partition_by}=")
     foreign = [name for name in storage.child_names(rows.sparkSession, folder) if not name.startswith(written_by_spark)]
     if foreign:
         raise FileExistsError(f"Not replacing {folder}: {foreign[0]} is not part of an earlier output")
-    writer = rows.write.mode("overwrite")
-    return writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic") if partition_by else writer
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    return writer.partitionBy(partition_by) if partition_by else writer

@@ -27,6 +27,7 @@ SCHEMAS = {
         "forecast_id bigint, run_id bigint, ticker string, bar_time timestamp_ntz, horizon string,"
         " predicted_return double"
     ),
+    "corporate_actions": "action_id bigint, ticker string, effective_time timestamp_ntz, split_ratio double",
 }
 
 

@@ -14,7 +14,7 @@ from barcast.sources.stores import HISTORY, bar_partitions
 from barcast.sources.tables import read_table, with_finite_numbers
 from barcast.sources.upsert_table import UpsertTable
 from barcast.streaming.job import StreamJob
-from barcast.workspace import new_folder
+from barcast.workspace import output_folder
 
 
 class ForecastErrorStream(StreamJob):
@@ -53,6 +53,6 @@ class ForecastErrorStream(StreamJob):
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep error metrics per horizon, pooled over all runs, current as the forecast log is written."""
-    job = ForecastErrorStream(output_dir or new_folder(spark, "error-stream"), price_bars(spark, data_dir))
+    job = ForecastErrorStream(output_folder(spark, output_dir, "error-stream"), price_bars(spark, data_dir))
     job.replay(read_table(spark, data_dir, "forecast_log"), "forecast_id")
     return job.metrics.read()

@@ -13,7 +13,7 @@ from barcast.sources.storage import qualified
 from barcast.sources.tables import read_table
 from barcast.sources.upsert_table import UpsertTable
 from barcast.streaming.job import StreamJob, deliveries
-from barcast.workspace import new_folder
+from barcast.workspace import output_folder
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -70,7 +70,7 @@ class FileIngestStream(StreamJob):
 
 def stream_file_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the price files in the order in which they landed, and summarise the stored bars per ticker."""
-    output_dir = output_dir or new_folder(spark, "file-stream")
+    output_dir = output_folder(spark, output_dir, "file-stream")
     job = FileIngestStream(spark, output_dir, f"{output_dir}/inbox")
     for delivery in deliveries(read_table(spark, data_dir, "price_files"), "modified_at"):
         write_folder(delivery, job.input_dir)

@@ -1,5 +1,6 @@
 """Running the steps of a job, and keeping their results where losing an executor loses no work."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -31,6 +32,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> str:
+    """Return the caller's output folder, or else a new one in the shared folder, whose path is logged."""
+    if not output_dir:
+        output_dir = new_folder(spark, purpose)
+        logging.getLogger("barcast").warning("No output_dir was given; writing to %s", output_dir)
+    return output_dir
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder and return them without their lineage."""
     shared_folder(rows.sparkSession)

@@ -6,7 +6,7 @@ import pytest
 
 from barcast.columns import BAR_KEY, MODEL_INPUTS
 from barcast.horizons import HORIZONS, TARGETS
-from barcast.plans import evaluation, evaluation_sql, selection, training
+from barcast.plans import evaluation, evaluation_sql, forecast, selection, training
 from barcast.plans.inputs_sql import SHARED
 from tests.support import assert_same_rows, read_csv_folder, run_sql, stored_rows, to_frame, write_tables
 
@@ -65,8 +65,9 @@ def test_a_horizon_trained_alone_gives_the_same_result(spark, small_data, all_ho
     assert_same_rows(training.train_horizon(spark, small_data), expected)
 
 
-def test_resuming_gives_the_same_result(spark, small_data, all_horizons):
-    resumed = to_frame(training.resume_training(spark, small_data))
+def test_resuming_gives_the_same_result(spark, small_data, all_horizons, tmp_path):
+    training.resume_training(spark, small_data, str(tmp_path))
+    resumed = to_frame(training.resume_training(spark, small_data, str(tmp_path)))
     assert resumed.epochs_restored.tolist() == [3, 3, 3]
     assert resumed.epochs_total.between(12, 40).all()
     shared = ["target", "train_rows", "valid_rmse", "test_rmse"]
@@ -85,6 +86,37 @@ def test_the_month_model_beats_the_mean_on_held_out_periods(spark, large_data):
     assert metrics.test_directional_accuracy > 0.58
 
 
+def test_the_middle_horizons_beat_the_mean_on_the_test_period(spark, large_data):
+    scores = to_frame(training.train_all_horizons(spark, large_data)).set_index("target").test_r2
+    assert scores[["target_month", "target_2month", "target_3month"]].min() > 0.02
+
+
+def test_predictions_explain_the_returns_of_every_split(spark, large_data):
+    for _, rows in to_frame(training.network_predictions(spark, large_data)).groupby("split"):
+        assert 1 - np.mean((rows.target_month - rows.pred_month) ** 2) / rows.target_month.var(ddof=0) > 0.03
+        assert rows.target_month.rank().corr(rows.pred_month.rank()) > 0
+
+
+def test_the_tuned_network_beats_the_mean_on_the_validation_period(spark, large_data):
+    assert selection.network_tuning(spark, large_data).where("is_best").first().valid_r2 > 0.03
+
+
+def test_every_walk_forward_network_beats_its_baseline(spark, large_data):
+    folds = selection.walk_forward_validation(spark, large_data).where("train_rows >= 100000").collect()
+    assert folds and all(fold.rmse < fold.baseline_rmse for fold in folds)
+
+
+def test_refitting_lowers_the_error_on_the_test_period(spark, large_data):
+    rows = to_frame(training.refit_saved_model(spark, large_data)).rename(columns={"target_month": "y"})
+    assert rmse(rows, rows.pred_after) < rmse(rows, rows.pred_before)
+
+
+def test_the_whole_run_predicts_the_direction_of_most_months(spark, large_data, tmp_path):
+    forecast.forecast_run(spark, large_data, str(tmp_path))
+    (month_metrics,) = [row for row in read_csv_folder(tmp_path / "metrics") if row["target"] == "target_month"]
+    assert float(month_metrics["test_directional_accuracy"]) > 0.54
+
+
 def test_the_history_follows_the_stopping_rule(spark, small_data, clean, tmp_path):
     history = to_frame(training.early_stopping_history(spark, small_data, str(tmp_path)))
     history = history.set_index("epoch").sort_index()
@@ -127,14 +159,17 @@ def test_without_saved_models_refitting_fails_and_scoring_gives_nulls(spark, sma
         assert job(spark, data_dir).collect() == []
 
 
-def test_walk_forward_trains_only_on_returns_known_before_the_year(spark, small_data, month):
-    folds = selection.walk_forward_validation(spark, small_data).orderBy("test_year").collect()
+def test_walk_forward_trains_only_on_returns_known_before_the_year(spark, small_data, month, tmp_path):
+    folds = selection.walk_forward_validation(spark, small_data, str(tmp_path)).orderBy("test_year").collect()
     assert [fold.test_year for fold in folds] == [2020, 2021, 2022]
     for fold in folds:
         known, test = month[month.end_time.dt.year < fold.test_year], month[month.bar_time.dt.year == fold.test_year]
         assert (fold.train_rows, fold.test_rows) == (len(known), len(test))
         assert fold.baseline_rmse == pytest.approx(rmse(test, known.y.mean()))
-        assert fold.rmse > 0 and 0 < fold.directional_accuracy < 1
+        model = model_in(tmp_path / str(fold.test_year) / "models")
+        np.testing.assert_allclose(model.scaler_mean, known[list(MODEL_INPUTS)].mean())
+        assert fold.rmse == pytest.approx(rmse(test, predict(model, test)))
+        assert fold.directional_accuracy == pytest.approx(np.mean((test.y > 0) == (predict(model, test) > 0)))
 
 
 def test_purging_drops_exactly_the_labels_that_end_after_the_training_period(spark, small_data, month):

@@ -7,10 +7,25 @@ import pytest
 
 from barcast.__main__ import main
 from barcast.columns import BAR_KEY, BAR_NUMBERS
-from barcast.plans import forecast, forecast_sql, past_runs
+from barcast.plans import adjusted, forecast, forecast_sql, indicators, ingest, past_runs
 from barcast.sources.outputs import write_csv
 from barcast.workspace import new_folder, shared_folder
-from tests.support import assert_same_rows, configured, numbered, read_csv_folder, run_sql, stored_rows, write_tables
+from tests.support import (
+    assert_same_rows,
+    bars_of,
+    configured,
+    day,
+    numbered,
+    plan_of,
+    read_csv_folder,
+    run_sql,
+    stored_rows,
+    write_tables,
+)
+
+
+def contents_of(folder):
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 
 
 def test_the_whole_run_reports_with_its_saved_models_and_can_be_repeated(spark, small_data, tmp_path, capsys):
@@ -37,6 +52,40 @@ def test_the_whole_run_reports_with_its_saved_models_and_can_be_repeated(spark,
     targets = [row["target"] for row in read_csv_folder(output / "metrics")]
     assert targets == ["target_day", "target_week", "target_month"]
 
+    trained = contents_of(output / "models")
+    main([str(tmp_path / "in"), str(tmp_path / "again"), "--models", str(output / "models")])
+    again, first = (pd.DataFrame(read_csv_folder(folder / "predictions")) for folder in (tmp_path / "again", output))
+    numbers = [name for name in first if name.startswith("pred_")]
+    assert_same_rows(*[frame.assign(**frame[numbers].apply(pd.to_numeric)) for frame in (again, first)])
+
+    weekly = [row for row in stored_rows(small_data, "saved_models") if row["horizon"] == "week"]
+    reused = forecast.latest_forecast(spark, write_tables(tmp_path / "tables", saved_models=weekly), str(output))
+    assert reused.toPandas()[["pred_week", "pred_month"]].notna().any().tolist() == [True, False]
+    assert contents_of(output / "models") == trained
+
+
+def test_saved_models_score_the_bars_of_the_modelling_table_whose_splits_are_pruned(spark, small_data, tmp_path):
+    table = ingest.modelling_table(spark, small_data)
+    assert "= train)]" in plan_of(table.where("split = 'train'")).split("PartitionFilters")[1].split("PushedFilters")[0]
+    bars = numbered(table.select(*BAR_KEY, *BAR_NUMBERS).toArrow().to_pylist())
+    data_dir = write_tables(tmp_path, price_bars=bars, saved_models=stored_rows(small_data, "saved_models"))
+    report = forecast.forecast_from_model_folder(spark, small_data).toPandas()
+    assert report.pop("pred_2month").isna().all() and report.pop("target_2month_date").notna().all()
+    assert_same_rows(report, run_sql(forecast_sql.LATEST_FORECAST, data_dir))
+
+
+def test_adjusted_bars_feed_the_other_jobs_and_are_never_adjusted_twice(spark, tmp_path):
+    ratios = [(1, 5.0), (1, 2.0), (2, 3.0), (2, None), (3, 7.0)]
+    actions = [{"ticker": "A", "effective_time": day(number), "split_ratio": ratio} for number, ratio in ratios]
+    bars = numbered(bars_of("A", [100.0, 51.0, 51.0]))
+    raw = write_tables(tmp_path / "raw", price_bars=bars, corporate_actions=numbered(actions, "action_id"))
+    for _ in range(2):
+        adjusted.split_adjusted_bars(spark, raw, str(tmp_path / "adjusted"))
+    returns = indicators.returns_and_momentum(spark, str(tmp_path / "adjusted")).orderBy("bar_time").collect()
+    assert [row.return_1d for row in returns] == [None, pytest.approx(0.02), 0]
+    with pytest.raises(ValueError, match="replace the raw"):
+        adjusted.split_adjusted_bars(spark, raw, f"{raw}/")
+
 
 def test_each_past_run_gets_a_folder_in_rank_order(spark, small_data, tmp_path):
     for _ in range(2):
