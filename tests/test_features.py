@@ -157,7 +157,7 @@ def test_a_sample_too_large_for_one_task_is_sliced_in_turn(spark, as_if_large, m
 
 def test_the_latest_bar_of_a_whole_series_needs_only_its_end(spark, odd_rows, odd_features):
     expected = odd_features.sort_values("bar_time").groupby("ticker").tail(1)[[*BAR_KEY, *MODEL_INPUTS]]
-    found = latest_features(table_of(spark, "price_bars", odd_rows), version="bar_id")
+    found = latest_features(as_bars(spark, odd_rows), version="bar_id")
     assert_same_rows(found.select(*expected), expected)
 
 
