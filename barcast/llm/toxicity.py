@@ -22,6 +22,8 @@ from barcast.llm.documents import whole_text
 from barcast.llm.labelled import labelled_sample
 from barcast.llm.quality import logistic
 from barcast.llm.segments import scrambled
+from barcast.operators.ranking import first_rows
+from barcast.sources.tables import literal_table
 from barcast.workspace import cached
 
 ORDINARY, TOXIC = 0, 1
@@ -37,6 +39,7 @@ _MOST_USES = 2
 # Every window starts with these zeros. Otherwise zstandard stores it raw when it has only a match or two.
 _PRIMER = bytes(24)
 
+_LEAST_SAMPLES = 16
 _SKETCHES = 3
 _CALIBRATION_STEPS = 300
 
@@ -45,8 +48,8 @@ _CALIBRATION_STEPS = 300
 class ToxicitySettings:
     """At most ``max_rows`` labelled documents are learnt from, ``dictionary_rows`` of them for each dictionary.
 
-    A word is typical of a class if it is ``min_lift`` times as frequent there and the log-likelihood ratio of that is
-    at least ``min_significance``. A window holds ``window_codes`` words and stems.
+    A word is typical of a class if it is ``min_lift`` times as frequent there. For toxic words, the log-likelihood
+    ratio of that must reach ``min_significance``. A window holds ``window_codes`` words and stems.
     """
 
     max_rows: int = 20_000
@@ -165,7 +168,7 @@ def _dictionaries(examples: DataFrame, settings: ToxicitySettings) -> tuple[byte
 
 
 def _typical_codes(examples: DataFrame, settings: ToxicitySettings) -> DataFrame:
-    """The codes that are typical of one ``label``: the most significant ones, as many as a dictionary can hold."""
+    """The most significant codes of each ``label``: those that pass for toxic, and as many ordinary ones."""
     sizes = dict(examples.groupBy("label").agg(F.sum(F.size("codes"))).collect())
     toxic_share = (sizes.get(TOXIC, 0) + 1) / (sum(sizes.values()) + 2)
     uses = examples.select("label", F.explode("codes").alias("code"))
@@ -178,17 +181,20 @@ def _typical_codes(examples: DataFrame, settings: ToxicitySettings) -> DataFrame
         F.zeroifnull(seen * F.log(seen / F.col("uses") / expected))
         for seen, expected in ((own, share), (other, 1 - share))
     )
-    typical = (significance >= settings.min_significance) & (own / share >= settings.min_lift * other / (1 - share))
-    ranked = counts.where(typical).orderBy(significance.desc(), "code").limit(settings.dictionary_bytes // 8)
-    return ranked.select(is_toxic.cast("int").alias("label"), "code")
+    leaning = counts.where(own / share >= settings.min_lift * other / (1 - share))
+    leaning = leaning.select(is_toxic.cast("int").alias("label"), "code", significance.alias("significance"))
+    most_first = F.struct(-F.col("significance"), "code")
+    ranked = first_rows(leaning, settings.dictionary_bytes // 8, "place", most_first, ["label"]).collect()
+    count = sum(row.label == TOXIC and row.significance >= settings.min_significance for row in ranked)
+    chosen = [(row.label, row.code) for row in ranked if row.place <= count]
+    return literal_table(examples.sparkSession, chosen, "label int, code long")
 
 
 def _trained(samples: list[np.ndarray], size: int) -> bytes:
-    """A dictionary of at most ``size`` bytes. Samples that fit into it whole leave the trainer nothing to choose."""
-    texts = [codes.tobytes() for codes in samples]
-    if sum(map(len, texts)) <= size:
-        return b"".join(texts)
-    excerpts = [text[start : start + 256] for text in texts for start in range(0, len(text), 256)]
+    """A dictionary of at most ``size`` bytes. Samples too few for the trainer are the dictionary themselves."""
+    excerpts = [codes[start : start + 32].tobytes() for codes in samples for start in range(0, len(codes), 32)]
+    if len(excerpts) < _LEAST_SAMPLES:
+        return b"".join(excerpts)[:size]
     return zstandard.train_dictionary(size, excerpts, k=64, d=8, split_point=1.0).as_bytes()
 
 
@@ -215,7 +221,8 @@ def _compressor(dictionary: bytes):
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=17, chain_log=16, search_log=3, write_dict_id=False
     )
-    trained = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    # Only the content is used: its own entropy tables would shift the length of every window, whatever it says.
+    trained = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
     return zstandard.ZstdCompressor(dict_data=trained, compression_params=parameters).compress
 
 
