@@ -32,7 +32,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     changed = F.col("original").withField("text", F.col("sanitised"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("sanitised"))
-    return cleaned.select(F.when(F.size("spans") > 0, changed).otherwise(F.col("original")).alias("row")).select("row.*")
+    row = F.when(F.size("spans") > 0, changed).otherwise(F.col("original"))
+    return cleaned.select(F.inline(F.array(row)))
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,7 +43,9 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, repeats included, with its token ids and its place in a sequence."""
-    packed = pack_pieces(jobs.document_pieces(docs), pool_count(docs, jobs.SEQUENCE), jobs.SEQUENCE)
+    # These pieces carry their ids, up to 8 KiB each, so the pools are smaller than usual.
+    pools = pool_count(docs, jobs.SEQUENCE, pool_pieces=8192)
+    packed = pack_pieces(jobs.document_pieces(docs), pools, jobs.SEQUENCE)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
 
