@@ -26,9 +26,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     for step in count():
         if links.count() <= TASK_LINKS.of(links.sparkSession):
             break
-        winner = F.when(F.xxhash64(F.lit(step), "a") < F.xxhash64(F.lit(step), "b"), F.col("a")).otherwise(F.col("b"))
+        seed = F.lit(step)
+        winner = F.when(F.xxhash64(seed, "a") < F.xxhash64(seed, "b"), F.col("a")).otherwise(F.col("b"))
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("root"))
-        merge = checkpointed(offers.groupBy("node").agg(F.min_by("root", F.xxhash64(F.lit(step), "root")).alias("root")))
+        merge = checkpointed(offers.groupBy("node").agg(F.min_by("root", F.xxhash64(seed, "root")).alias("root")))
         links = _followed(_followed(links, "a", "b", merge), "b", "a", merge).where("a != b")
         links = checkpointed(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
         merges.append(merge)

@@ -20,7 +20,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     Only labels of 0 and 1 count; an id with both has 1. Labels without a document, and null ids, are ignored.
     """
     known = labels.select(doc_id(), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
-    known = known.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select(doc_id()), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.join(docs.select(doc_id()), "doc_id", "left_semi")
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     examples = lookup_join(docs.select(doc_id(), whole_text()), chosen, ["doc_id"])
     return examples.select("text", "label", F.xxhash64("text", "doc_id").alias("draw"))

@@ -19,6 +19,6 @@ def with_total_before(stored_rows: DataFrame, group: str, order: Sequence[str],
     totals = ranged.groupBy(group, "part").agg(F.sum(value).alias("total"))
     carried = totals.select(group, "part", F.sum("total").over(earlier_parts).alias("carried")).dropna()
     earlier_rows = Window.partitionBy(group, "part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    before = F.zeroifnull("carried") + F.zeroifnull(F.col("own"))
-    summed = ranged.withColumn("own", F.sum(value).over(earlier_rows)).join(F.broadcast(carried), [group, "part"], "left")
-    return summed.select(*stored_rows.columns, before.alias("before"))
+    summed = ranged.withColumn("own", F.sum(value).over(earlier_rows))
+    summed = summed.join(F.broadcast(carried), [group, "part"], "left")
+    return summed.select(*stored_rows.columns, (F.zeroifnull("carried") + F.zeroifnull("own")).alias("before"))

@@ -40,6 +40,9 @@ ENTITY_KINDS = {
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15"),
 }
 
+# The text with spaces for its entities, so that its terms keep their positions.
+_WITHOUT_ENTITIES = rewritten("text", "entities", "repeat(' ', width)")
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -117,10 +120,6 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
     return revealing.groupBy("term").agg(F.max(disclosure).alias("disclosure"), F.max(everywhere).alias("everywhere"))
 
 
-# The text with spaces for its entities, so that its terms keep their positions.
-_WITHOUT_ENTITIES = rewritten("text", "entities", "repeat(' ', width)")
-
-
 def _span(place: str, kind: str, replacement: str) -> str:
     return f"named_struct('start', {place}.start, 'end', {place}.end, 'kind', {kind}, 'replacement', {replacement})"
 
@@ -152,7 +151,8 @@ def _mentions(scanned: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     )
     padded = f"concat(space({margin}), {_WITHOUT_ENTITIES}, space({margin}))"
     numbered = scanned.where("size(entities) > 0").withColumn("row", F.monotonically_increasing_id())
-    return numbered.selectExpr("row", "key.content", f"inline({with_pages(padded, f'transform(entities, e -> {mention})')})")
+    mentions = with_pages(padded, f"transform(entities, e -> {mention})")
+    return numbered.selectExpr("row", "key.content", f"inline({mentions})")
 
 
 def _with_replacements(terms: DataFrame, policy: DisclosurePolicy, taxonomy: DataFrame | None) -> DataFrame:

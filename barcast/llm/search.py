@@ -5,6 +5,7 @@ that the component falls in, and the exact vectors beside that. A search scans t
 and reads exact vectors, most promising first, until no unread one can change the k best.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,36 +103,39 @@ def _approximate(rows: pa.Table, bits: int) -> pa.Table:
 
 def _search(file: pa.Table, block: pa.Table, k: int, skip_own: bool) -> pa.Table:
     hits = [np.empty((3, 0), np.int64)]
-    for stored in file.to_pylist() if len(block) else []:
+    if len(file) and len(block):
+        (stored,) = file.to_pylist()
         ids = np.frombuffer(stored["ids"], np.int64)
-        cells = np.frombuffer(stored["cells"], np.uint8).reshape(len(ids), -1)
-        vectors = np.frombuffer(stored["vectors"], np.int64).reshape(cells.shape)
-        width = cells.shape[1]
-        lows, highs = (np.frombuffer(stored[side]).reshape(width, -1)[np.arange(width), cells] for side in ("lows", "highs"))
-        centres, radii = (lows + highs).T / 2, (highs - lows).T / 2
-        # Widened by more than the floating-point sums can be off, so that the bounds always hold.
-        radii += (np.abs(centres) + radii) * (width + 4) * np.finfo(float).eps
-        largest = float(np.abs([lows, highs]).max())
-
-        query_ids, queries = block["vec_id"].to_numpy(), _matrix(block["vector"], width)[:, :width]
-        for first in range(0, len(queries), _QUERIES_AT_ONCE):
-            some = queries[first : first + _QUERIES_AT_ONCE].astype(float)
-            middles, margins = some @ centres, np.abs(some) @ radii
-            for row, (lower, upper) in enumerate(zip(middles - margins, np.floor(middles + margins)), first):
-                allowed = np.flatnonzero(ids != query_ids[row]) if skip_own else np.arange(len(ids))
-                overflows = np.abs(some[row - first]).sum() * largest >= 2.0**62
-                query = queries[row].astype(object) if overflows else queries[row]
-                found, scores = _refine(query, vectors, allowed, lower[allowed], upper[allowed], k, overflows)
-                hits.append(np.array([np.full(len(found), query_ids[row]), ids[found], scores]))
+        vectors = np.frombuffer(stored["vectors"], np.int64).reshape(len(ids), -1)
+        width = vectors.shape[1]
+        cells = (np.arange(width), np.frombuffer(stored["cells"], np.uint8).reshape(vectors.shape))
+        lows, highs = (np.frombuffer(stored[side]).reshape(width, -1)[cells] for side in ("lows", "highs"))
+        queries = _matrix(block["vector"], width)[:, :width]
+        for query_id, query, (lower, upper) in zip(block["vec_id"].to_pylist(), queries, _bounds(queries, lows, highs)):
+            rows = np.flatnonzero(ids != query_id) if skip_own else np.arange(len(ids))
+            best, scores = _refine(query, vectors, rows, lower[rows], upper[rows], k)
+            hits.append(np.array([np.full(len(best), query_id), ids[best], scores]))
     return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
 
 
+def _bounds(queries: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per query, the least and the greatest score that each vector can have within its cells."""
+    centres, radii = (lows + highs).T / 2, (highs - lows).T / 2
+    # Widened by more than the floating-point sums can be off, so that the bounds always hold.
+    radii += (np.abs(centres) + radii) * (len(centres) + 4) * np.finfo(float).eps
+    for first in range(0, len(queries), _QUERIES_AT_ONCE):
+        some = queries[first : first + _QUERIES_AT_ONCE].astype(float)
+        middles, margins = some @ centres, np.abs(some) @ radii
+        yield from zip(middles - margins, np.floor(middles + margins))
+
+
 def _refine(
-    query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int, cut: bool
+    query: np.ndarray, vectors: np.ndarray, rows: np.ndarray, lower: np.ndarray, upper: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The best ``k`` of some rows and their scores. Rows are in id order, so the smaller row wins a tie."""
-    if cut:
-        lower, upper = np.clip([lower, upper], _LONGS.min, _LONGS.max)
+    if lower.min(initial=0) <= _LONGS.min or upper.max(initial=0) >= _LONGS.max:
+        # Python's integers cannot overflow.
+        query, (lower, upper) = query.astype(object), np.clip([lower, upper], _LONGS.min, _LONGS.max)
     if len(rows) > k:
         hopeful = upper >= np.partition(lower, -k)[-k]
         rows, upper = rows[hopeful], upper[hopeful]

@@ -85,7 +85,6 @@ def judge_urls(
     cleared = marked.where("NOT possible").withColumn("listed", F.lit(False))
     judged = cleared.unionByName(_confirmed(marked.where("possible"), entries))
 
-    decision = F.lit(None).cast("struct<rule: string, verdict: string>")
     by_precedence = sorted(rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict))
     choices = [
         F.when(
@@ -94,7 +93,7 @@ def judge_urls(
         )
         for rule in reversed(by_precedence)
     ]
-    decision = F.coalesce(*choices, decision)
+    decision = F.coalesce(*choices, F.lit(None).cast("struct<rule: string, verdict: string>"))
     verdict = F.coalesce(decision.verdict, F.when(F.col("listed"), "block").otherwise("allow"))
     return judged.select("page.*", "host", "path", decision.rule.alias("rule"), verdict.alias("verdict"), "listed")
 

@@ -42,7 +42,8 @@ def test_a_hot_source_and_odd_rows_meet_their_targets_under_any_partitioning(spa
     docs = cluttered(documents(spark, rows))
     with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         plan = plan_mix(docs, jobs.SOURCE_MIX).collect()
-    assert in_any_order((row.doc_id, row.size) for row in plan) == in_any_order((r[0], len(words_of(r[1]))) for r in rows)
+    sizes = [(doc_id, len(words_of(text))) for doc_id, text, *_ in rows]
+    assert in_any_order((row.doc_id, row.size) for row in plan) == in_any_order(sizes)
     assert_on_target(plan)
     mixed = mix_sources(docs.repartition(3), jobs.SOURCE_MIX)
     assert mixed.columns == docs.columns

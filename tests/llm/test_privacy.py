@@ -47,9 +47,11 @@ def people(spark):
 
 def test_entities_match_the_plain_patterns_on_odd_rows(spark):
     draw = random.Random(1)
-    scraps = ["a@b.c", "_x", "@", ".", "-", " ", "+", "1", "25", "256", "007", "(", "😀", "\n", "1.2.3.4", "4111 1111 1111 1111"]
+    scraps = ["a@b.c", "_x", "@", ".", "-", " ", "+", "1", "25", "256", "007", "(", "😀", "\n"]
+    scraps += ["1.2.3.4", "4111 1111 1111 1111"]
     rows = [(n, "".join(draw.choices(scraps, k=draw.randrange(30)))) for n in range(300)] + odd_rows()
-    rows += [(400, "1 " * 30_000), (401, "a@" + "b." * 30_000), (402, " é ".join(f"10.0.0.{n % 300}" for n in range(3000)))]
+    rows += [(400, "1 " * 30_000), (401, "a@" + "b." * 30_000)]
+    rows += [(402, " é ".join(f"10.0.0.{n % 300}" for n in range(3000)))]
     found = sanitise(cluttered(documents(spark, rows))).collect()
     assert in_any_order((row.doc_id, row.text) for row in found) == in_any_order(rows)
     for row in found:
@@ -66,7 +68,8 @@ def test_disclosure_is_the_share_of_the_entitys_information(people):
 
 
 def test_revealing_terms_are_removed_or_generalised(spark, people, as_if_large):
-    taxonomy = literal_table(spark, [("Lighthouse", "building"), ("zorp", "Quillfeather")], "term string, broader string")
+    broader = [("Lighthouse", "building"), ("zorp", "Quillfeather")]
+    taxonomy = literal_table(spark, broader, "term string, broader string")
     found = {row.doc_id: row for row in sanitise(people, DisclosurePolicy(), taxonomy).collect()}
     assert found[0].sanitised == f" of the building {prose(0, 4)} [EMAIL] {prose(50, 4)}"
     assert found[20].spans == [(4, 14, "term", "building")]

@@ -2,15 +2,15 @@
 
 import math
 
+import duckdb
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barcast.llm import jobs
+from barcast.llm import jobs, jobs_sql
 from barcast.llm.search import VectorIndex, _refine, fixed_point
 from barcast.sources.tables import literal_table
 from tests.llm.corpus import cluttered
-from tests.support import stored_rows
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -36,7 +36,7 @@ def test_search_matches_brute_force_with_ties_and_odd_rows(spark, bits, k):
 def test_reading_stops_once_the_kth_result_is_certain():
     scores = np.arange(1000.0)[::-1]
     # Only the first hundred vectors exist, so reading any other would fail.
-    best, _ = _refine(np.array([1]), scores[:100, None].astype(int), np.arange(1000), scores - 900, scores + 9, 3, False)
+    best, _ = _refine(np.array([1]), scores[:100, None].astype(int), np.arange(1000), scores - 900, scores + 9, 3)
     assert best.tolist() == [0, 1, 2]
 
 
@@ -49,7 +49,6 @@ def test_unusable_vectors_and_empty_sides_give_no_rows(spark):
     assert VectorIndex.of(table).top_k(table.limit(0), 3).collect() == []
 
 
-def test_the_job_matches_brute_force(spark, small_data):
-    rows = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in stored_rows(small_data, "embeddings")]
-    expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, 5)
-    assert sorted(jobs.nearest_vectors(spark, small_data).collect()) == sorted(expected)
+def test_the_job_matches_its_sql(spark, small_data):
+    expected = duckdb.read_parquet(f"{small_data}/embeddings.parquet").query("embeddings", jobs_sql.NEAREST_VECTORS)
+    assert sorted(jobs.nearest_vectors(spark, small_data).collect()) == sorted(expected.fetchall())

@@ -54,7 +54,8 @@ def test_equal_windows_get_one_anchor_across_chunks_and_texts(monkeypatch):
 @pytest.mark.parametrize(("length", "hot_segments"), [(50, 32_768), (50, 3), (9, 20)])
 def test_removal_matches_brute_force(spark, length, hot_segments):
     passage, draw = prose(1, 40), random.Random(2)
-    rows = [(n, prose(n, 20) + passage[draw.randrange(60) : draw.randrange(90, 200)] + prose(-n - 99, 9)) for n in range(60)]
+    quotes = [passage[draw.randrange(60) : draw.randrange(90, 200)] for _ in range(60)]
+    rows = [(n, prose(n, 20) + quote + prose(-n - 99, 9)) for n, quote in enumerate(quotes)]
     digits = "".join(map(str, range(100, 200)))
     rows += [(70, digits[:49]), (71, digits[:49]), (72, digits[60:110]), (73, digits[60:110]), (74, digits[120:150])]
     rows += [(75, digits[150:180]), (76, digits[120:180]), (77, "la " * 30), *odd_rows(9000)]
