@@ -17,9 +17,13 @@ def adjust_for_splits(bars: DataFrame, actions: DataFrame) -> DataFrame:
     dated = bars.withColumn("year", F.year("bar_time"))
     joined = lookup_join(dated, _yearly_factors(dated, actions), ["ticker", "year"], ["bar_time"], "left")
     step = "(product, action) -> if(action.effective_time > bar_time, product * action.split_ratio, product)"
-    factored = joined.selectExpr(*bars.columns, f"coalesce(aggregate(own_year, later_years, {step}), 1) AS split_factor")
-    scaled = {name: F.try_divide(name, "split_factor") for name in BAR_NUMBERS} | {"volume": F.expr("volume * split_factor")}
-    return factored.withColumns({name: value for name, value in scaled.items() if name in bars.columns})
+    factor = f"coalesce(aggregate(own_year, later_years, {step}), 1) AS split_factor"
+    scaled = {
+        name: F.expr("volume * split_factor") if name == "volume" else F.try_divide(name, "split_factor")
+        for name in BAR_NUMBERS
+        if name in bars.columns
+    }
+    return joined.selectExpr(*bars.columns, factor).withColumns(scaled)
 
 
 def _yearly_factors(bars: DataFrame, actions: DataFrame) -> DataFrame:
@@ -39,6 +43,6 @@ def _yearly_factors(bars: DataFrame, actions: DataFrame) -> DataFrame:
         .groupBy("ticker", "year")
         .agg(F.sort_array(F.collect_list(action)).alias("own_year"))
         .withColumn("ratio", F.expr("aggregate(own_year, 1D, (product, action) -> product * action.split_ratio)"))
-        .select("ticker", "year", "own_year", F.coalesce(F.product("ratio").over(later), F.lit(1.0)).alias("later_years"))
+        .withColumn("later_years", F.coalesce(F.product("ratio").over(later), F.lit(1.0)))
         .where("size(own_year) > 0 OR later_years != 1")
     )

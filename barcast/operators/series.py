@@ -116,13 +116,13 @@ def ordered_series(bars: DataFrame, reach: Reach, version: str | None = None, en
 
 def series_ends(series: Series, reach: Reach) -> Series:
     """Keep of each series only the bars that its last one reaches, and an opening bar that stands for the rest."""
-    cut_before = f"lead(position, {reach.before + 2}) OVER series IS NULL"
-    series = series.add({"in_reach": cut_before, "opens": f"lead(position, {reach.before + 1}) OVER series IS NOT NULL"})
+    is_followed_by = "lead(position, {}) OVER series IS NOT NULL".format
+    series = series.add({"too_old": is_followed_by(reach.before + 2), "opens": is_followed_by(reach.before + 1)})
     rows = series.rows
     if reach.smoothed:
         rows = with_states(series.sorted_rows()).withColumn("resume", F.struct(*STATE_COLUMNS)).drop(*STATE_COLUMNS)
     opening = {column: F.expr(f"if(opens, {filled_column(column)}, {column})") for column in reach.filled}
-    rows = rows.where("in_reach").withColumns(opening).drop("in_reach", "opens", "position")
+    rows = rows.where("NOT too_old").withColumns(opening).drop("too_old", "opens", "position")
     return replace(series, rows=rows).add({"position": "row_number() OVER series"})
 
 
