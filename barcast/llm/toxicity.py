@@ -5,6 +5,7 @@ few that matter. Two steps remove that noise. Words and their stems are spelt as
 whole or not at all. And each dictionary is trained on its class's text without the words that both classes use alike.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from math import log1p
 from string import punctuation
@@ -203,7 +204,7 @@ def _evidence(text: Column, dictionaries: tuple[bytes, bytes], window_codes: int
 
     @F.arrow_udf("array<array<double>>")
     def evidence(texts: pa.Array) -> pa.Array:
-        ordinary, toxic = map(_compressor, dictionaries)
+        ordinary, toxic = _compressors(dictionaries)
         width, limits, found = 8 * window_codes, np.array(thresholds)[:, None], []
         for codes in (codes for chunk in chunks(texts) for codes in word_codes(chunk)):
             data = codes.tobytes()
@@ -217,13 +218,19 @@ def _evidence(text: Column, dictionaries: tuple[bytes, bytes], window_codes: int
     return evidence(text)
 
 
-def _compressor(dictionary: bytes):
+def _compressors(dictionaries: tuple[bytes, bytes]) -> Iterator[Callable[[bytes], bytes]]:
+    """Compressors that differ in nothing but what they can match.
+
+    A dictionary's entropy tables would shift the length of every window, and its size decides how zstandard searches.
+    So only the content is used, padded to one length.
+    """
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, hash_log=17, chain_log=16, search_log=3, write_dict_id=False
     )
-    # Only the content is used: its own entropy tables would shift the length of every window, whatever it says.
-    trained = zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
-    return zstandard.ZstdCompressor(dict_data=trained, compression_params=parameters).compress
+    for dictionary in dictionaries:
+        padded = dictionary.rjust(max(map(len, dictionaries)) + 8, b"\xff")
+        content = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
+        yield zstandard.ZstdCompressor(dict_data=content, compression_params=parameters).compress
 
 
 def _calibrated(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
