@@ -109,12 +109,12 @@ def plan_slices(
     sample = coarse.assign(sample) if coarse and coarse.cuts is not None else sample.withColumn("slice", F.lit(0))
 
     key_no = F.dense_rank().over(Window.partitionBy(*groups, "slice").orderBy(order)) - 1
-    # The short run at the end of a coarse slice joins the one before it, since only a group's last may be short.
+    # The short slice at the end of a coarse one joins the one before it, since only a group's last may be short.
     is_full = f"last_no % {samples} = {samples - 1}" if oversized else "true"
-    begins_slice = F.expr(f"(slice > 0 OR run > 0) AND {is_full}")
+    begins_slice = F.expr(f"(slice > 0 OR fine_slice > 0) AND {is_full}")
     large_groups = checkpointed(
         sample.withColumn("key_no", key_no)
-        .groupBy(*groups, "slice", F.expr(f"key_no div {samples} AS run"))
+        .groupBy(*groups, "slice", F.expr(f"key_no div {samples} AS fine_slice"))
         .agg(F.min(order).alias("first_key"), F.max("key_no").alias("last_no"), F.count("*").alias("sampled"))
         .groupBy(*groups)
         .agg(
