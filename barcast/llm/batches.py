@@ -79,10 +79,10 @@ def spans_per_text(covered: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(firsts.astype(np.int32), spans)
 
 
-def chunks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of whole texts with about ``CHUNK_BYTES`` each."""
+def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of whole texts with about ``size`` bytes each."""
     _, offsets = byte_view(texts)
-    return (texts[start:end] for start, end in runs(offsets[:-1] // CHUNK_BYTES))
+    return (texts[start:end] for start, end in runs(offsets[:-1] // size))
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,17 @@
 """Tokenizing documents into pieces that fit a training sequence."""
 
 import json
-import re
 from collections.abc import Iterator
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from barcast.llm.batches import chunks, offsets_of
+from barcast.llm.batches import binary_array, byte_view, chunks, offsets_of
 from barcast.llm.documents import doc_id, whole_text
 
 ID_BYTES = 4
@@ -19,7 +19,12 @@ ID_BYTES = 4
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 # The most words whose ids a task remembers.
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_WORDS = 1_500_000
+
+_CHUNK_BYTES = 8 << 20
+
+# The first bytes of all white space characters in UTF-8.
+_SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int = 0) -> DataFrame:
@@ -39,8 +44,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
         for batch in batches:
             encoder = encoder or WordwiseEncoder(definition.value)
             owners = iter(batch["doc_id"].to_pylist())
-            for texts in chunks(batch["text"]):
-                encoded = [ids + end_id.to_bytes(ID_BYTES, "little") for ids in encoder.encode(texts.to_pylist())]
+            for texts in chunks(batch["text"], _CHUNK_BYTES):
+                encoded = [ids + end_id.to_bytes(ID_BYTES, "little") for ids in encoder.encode(texts)]
                 rows = [piece for ids in encoded for piece in _pieces(next(owners), ids, max_tokens)]
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds, strict=True)]
@@ -75,31 +80,49 @@ class WordwiseEncoder:
         vocabulary = self.tokenizer.get_vocab()
         self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self.known: dict[str, bytes] = {}
+        self.words = self.word_ids = pa.array([], pa.binary())
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each text."""
-        parts = [self._split(text) for text in texts]
-        if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        self._learn([word for word in set().union(*(words for _, words in parts)) if word not in self.known])
-        return [self._ids(head).tobytes() + b"".join(map(self.known.__getitem__, words)) for head, words in parts]
-
-    def _split(self, text: str) -> tuple[str, list[str]]:
-        """The start of a text, and the words after it without their leading spaces."""
-        if not self.cuttable or any(token in text for token in self.added_tokens):
-            return text, []
-        words = re.split(r" (?=\S)", text)
-        return words.pop(0), words
-
-    def _learn(self, words: list[str]) -> None:
-        for first in range(0, len(words), 1024):
-            some = words[first : first + 1024]
-            ids = self._ids(" " + " ".join(some))
-            word_starts = offsets_of([len(word.encode()) + 1 for word in some])
-            borders = np.searchsorted(offsets_of(self.token_bytes[ids]), word_starts) * ID_BYTES
-            packed = ids.tobytes()
-            self.known.update(zip(some, [packed[start:end] for start, end in pairwise(borders.tolist())], strict=True))
+        whole = np.full(len(texts), not self.cuttable)
+        for token in self.added_tokens:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        cut = iter(self._by_words(texts.filter(~whole)))
+        return [self._ids(text.as_py()).tobytes() if uncut else next(cut) for text, uncut in zip(texts, whole)]
+
+    def _by_words(self, texts: pa.Array) -> list[bytes]:
+        data, offsets = byte_view(texts)
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        cuts = np.zeros(len(data) + 1, bool)
+        cuts[offsets] = cuts[spaces[~np.isin(data[spaces + 1], list(_SPACE_LEADS))]] = True
+        cuts = np.flatnonzero(cuts)
+        if len(self.words) > _REMEMBERED_WORDS:
+            self.words = self.word_ids = self.words[:0]
+        words = binary_array(data, np.diff(cuts)).dictionary_encode()
+        ids, id_offsets = byte_view(self._ids_of(words.dictionary).take(words.indices))
+        return [ids[start:end].tobytes() for start, end in pairwise(id_offsets[np.searchsorted(cuts, offsets)])]
+
+    def _ids_of(self, vocabulary: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. Those not seen before are encoded and remembered."""
+        places = np.full(len(vocabulary) + 1, -1)
+        places[pc.index_in(self.words, vocabulary).fill_null(-1).to_numpy()] = np.arange(len(self.words))
+        unseen = np.flatnonzero(places[:-1] < 0)
+        places[unseen] = len(self.words) + np.arange(len(unseen))
+        new_words = vocabulary.take(unseen)
+        self.words = pa.concat_arrays([self.words, new_words])
+        self.word_ids = pa.concat_arrays([self.word_ids, self._encoded(new_words)])
+        return self.word_ids.take(places[:-1])
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        """Encode many words per call; only one that begins a text, and so has no space before it, must begin a call."""
+        data, offsets = byte_view(words)
+        second_bytes = data.take(offsets[:-1] + 1, mode="clip")
+        spaced = (data[offsets[:-1]] == ord(" ")) & (np.diff(offsets) > 1) & ~np.isin(second_bytes, list(_SPACE_LEADS))
+        calls = offsets[np.append(~spaced | (np.arange(len(words)) % 64 == 0), True)]
+        parts = [self._ids(data[start:end].tobytes().decode()) for start, end in pairwise(calls)]
+        ids = np.concatenate([np.empty(0, "<u4"), *parts])
+        borders = np.searchsorted(offsets_of(self.token_bytes[ids]), offsets)
+        return binary_array(ids.view(np.uint8), np.diff(borders) * ID_BYTES)
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")

@@ -5,6 +5,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,7 +41,7 @@ def encoder(request):
 @given(st.lists(st.lists(st.sampled_from(SCRAPS), max_size=12).map("".join), max_size=4))
 def test_encoding_word_by_word_gives_the_tokenizers_ids(encoder, texts):
     expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.string()))] == expected
 
 
 def test_every_capacity_binds_and_the_weights_choose_among_the_rest():
