@@ -1,10 +1,21 @@
 """The columns that all operators read, and joining narrow decisions back to whole documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.operators.joins import lookup_join
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand Python 4 MiB at a time from now on, unless the session has a limit of its own.
+
+    Spark's usual batch of 10,000 documents is held several times over, outside the heap and in the Python worker.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
 
 def doc_id() -> Column:
     """The document's id as a long."""

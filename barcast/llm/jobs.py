@@ -8,6 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barcast.llm.documents import use_small_batches
 from barcast.llm.labelled import held_out
 from barcast.llm.mixing import Mix, plan_mix
 from barcast.llm.packing import Capacity, pack_pieces, pool_count
@@ -79,6 +80,7 @@ def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
 
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents' pieces with a checksum of their ids. The tokenizer's folder defaults to ``TOKENIZER_DIR``."""
+    use_small_batches(docs.sparkSession)
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     return tokenize_pieces(docs, tokenizer_file, SEQUENCE.longest_piece).withColumn("ids_crc32", F.crc32("ids"))
 

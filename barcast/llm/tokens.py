@@ -50,6 +50,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
                 kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds, strict=True)]
                 yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
+            pa.default_memory_pool().release_unused()
 
     return docs.select(doc_id(), whole_text()).mapInArrow(cut, _PIECES)
 

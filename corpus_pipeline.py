@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.llm import jobs
+from barcast.llm.documents import use_small_batches
 from barcast.llm.mixing import mix_sources
 from barcast.llm.packing import pack_pieces, pool_count
 from barcast.llm.privacy import sanitise
@@ -18,11 +19,13 @@ from barcast.workspace import new_folder
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier of the stored, labelled documents rejects."""
+    use_small_batches(spark)
     return jobs.quality_model(spark, sf_dir).accepted(docs, jobs.QUALITY_THRESHOLD)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of near duplicates; repeated rows are such a group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
@@ -38,6 +41,7 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents until each source has its share of the words. Repeats keep their id."""
+    use_small_batches(spark)
     return mix_sources(docs, jobs.SOURCE_MIX)
 
 
