@@ -135,7 +135,7 @@ class _Steps:
 
         copied, number = owners > earliest, block["block"][0]
         spans = _records(_SPAN, *merged_spans(starts[copied], (starts + lengths)[copied]))
-        return _messages(number, [*rows, {"receiver": number.as_py(), "spans": spans.tobytes()}])
+        return _messages(number, [*rows, {"receiver": number.as_py(), "spans": _encoded(spans)}])
 
     def find_repeats(self, shard: pa.Table) -> pa.Table:
         """Answer each block with the spans of its windows that an earlier document has."""
@@ -157,7 +157,7 @@ class _Steps:
         starts = np.concatenate([places[later], places[rows] + steps])
         ends = starts + np.concatenate([lengths[later], np.full(len(rows), self.window)])
         starts, ends = merged_spans(starts, ends)
-        forwarded = {"receiver": shard["receiver"][0].as_py(), "spans": _received(shard, "spans", _SPAN)[0].tobytes()}
+        forwarded = {"receiver": shard["receiver"][0].as_py(), "spans": _encoded(_received(shard, "spans", _SPAN)[0])}
         answers = _packed(starts >> 32, "spans", _records(_SPAN, starts, ends))
         return _messages(shard["receiver"][0], [*answers, forwarded])
 
@@ -235,8 +235,13 @@ def _records(layout: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return records
 
 
+def _encoded(records: np.ndarray) -> bytes:
+    """The first bytes of all records, then the second and so on, which the shuffle compresses better than rows."""
+    return records.view(np.uint8).reshape(-1, records.itemsize).T.tobytes()
+
+
 def _packed(receivers: np.ndarray, column: str, records: np.ndarray) -> list[dict]:
-    return [{"receiver": int(receivers[first]), column: records[first:end].tobytes()} for first, end in runs(receivers)]
+    return [{"receiver": int(receivers[first]), column: _encoded(records[first:end])} for first, end in runs(receivers)]
 
 
 def _messages(sender: pa.Scalar, rows: list[dict]) -> pa.Table:
@@ -250,4 +255,7 @@ def _messages(sender: pa.Scalar, rows: list[dict]) -> pa.Table:
 def _received(messages: pa.Table, column: str, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records in one column of all messages, and the sender of each."""
     data, offsets = byte_view(messages[column].combine_chunks())
-    return data.view(layout), np.repeat(messages["sender"].to_numpy(), np.diff(offsets) // layout.itemsize)
+    rows = np.empty_like(data)
+    for start, end in pairwise(offsets):
+        rows[start:end] = data[start:end].reshape(layout.itemsize, -1).T.ravel()
+    return rows.view(layout), np.repeat(messages["sender"].to_numpy(), np.diff(offsets) // layout.itemsize)
