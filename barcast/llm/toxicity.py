@@ -23,7 +23,6 @@ from barcast.llm.documents import whole_text
 from barcast.llm.labelled import labelled_sample
 from barcast.llm.quality import logistic
 from barcast.llm.segments import scrambled
-from barcast.operators.ranking import first_rows
 from barcast.sources.tables import literal_table
 from barcast.workspace import cached
 
@@ -154,6 +153,7 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     """The rows that come first under each of their min-hashes. Copies would make all their rare words look typical."""
     keys = sample.select("label", "draw", F.posexplode("sketch"))
     firsts = keys.groupBy("label", "pos", "col").agg(F.min("draw").alias("draw")).groupBy("draw").count()
+    # The sample is bounded, and so is this broadcast.
     return sample.join(F.broadcast(firsts.where(F.col("count") == _SKETCHES)), "draw", "left_semi")
 
 
@@ -184,11 +184,12 @@ def _typical_codes(examples: DataFrame, settings: ToxicitySettings) -> DataFrame
     )
     leaning = counts.where(own / share >= settings.min_lift * other / (1 - share))
     leaning = leaning.select(is_toxic.cast("int").alias("label"), "code", significance.alias("significance"))
-    most_first = F.struct(-F.col("significance"), "code")
-    ranked = first_rows(leaning, settings.dictionary_bytes // 8, "place", most_first, ["label"]).collect()
-    count = sum(row.label == TOXIC and row.significance >= settings.min_significance for row in ranked)
-    chosen = [(row.label, row.code) for row in ranked if row.place <= count]
-    return literal_table(examples.sparkSession, chosen, "label int, code long")
+    with cached(leaning):
+        ranked = leaning.orderBy(F.desc("significance"), "code")
+        significant = ranked.where(F.col("significance") >= settings.min_significance)
+        toxic = significant.where(F.col("label") == TOXIC).take(settings.dictionary_bytes // 8)
+        ordinary = ranked.where(F.col("label") == ORDINARY).take(len(toxic))
+    return literal_table(examples.sparkSession, [row[:2] for row in toxic + ordinary], "label int, code long")
 
 
 def _trained(samples: list[np.ndarray], size: int) -> bytes:
