@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barcast.llm.documents import use_small_batches
 from barcast.llm.labelled import held_out
 from barcast.llm.mixing import Mix, plan_mix
-from barcast.llm.packing import Capacity, pack_pieces, pool_count
+from barcast.llm.packing import Capacity, pack_pieces, plan_pools
 from barcast.llm.privacy import ENTITY_KINDS, TERM_KIND, sanitise
 from barcast.llm.quality import QualityModel, fit_quality
 from barcast.llm.repetition import with_repetition
@@ -88,7 +88,7 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     docs = corpus_table(spark, data_dir, "documents")
-    return pack_pieces(document_pieces(docs, tokenizer_dir).drop("ids"), pool_count(docs, SEQUENCE), SEQUENCE)
+    return pack_pieces(document_pieces(docs, tokenizer_dir).drop("ids"), plan_pools(docs, SEQUENCE), SEQUENCE)
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from barcast.llm.dealing import Dealing
 from barcast.llm.documents import whole_text
+from barcast.workspace import checkpointed
 
 
 @dataclass(frozen=True)
@@ -36,24 +38,25 @@ class Capacity:
         return min(self.tokens, isqrt(self.attention))
 
 
-def pool_count(docs: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = 32_768) -> int:
-    """How many pools hold the documents' pieces with at most about ``pool_pieces`` each; a token is a byte or more."""
-    most_pieces = docs.agg(F.sum(F.floor(F.octet_length(whole_text()) / capacity.longest_piece) + 1)).first()[0]
-    return (most_pieces or 0) // pool_pieces + 1
+def plan_pools(docs: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = 32_768) -> Dealing:
+    """Pools that hold the documents' pieces with at most about ``pool_pieces`` each; a token is a byte or more."""
+    return Dealing.of(docs, F.floor(F.octet_length(whole_text()) / capacity.longest_piece) + 1, pool_pieces)
 
 
-def pack_pieces(pieces: DataFrame, pools: int, capacity: Capacity = Capacity()) -> DataFrame:
+def pack_pieces(pieces: DataFrame, pools: Dealing, capacity: Capacity = Capacity()) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there; the pieces of a sequence follow without gaps.
 
-    Pieces have a ``length`` from 1 to ``capacity.longest_piece``. They are dealt into ``pools`` by a hash of all
-    their columns, so every pool has the corpus's mix of lengths, and each is packed by itself. Ties go to the older
-    sequence and equal lengths are ordered by that hash, so the result does not depend on the order of the rows.
+    Pieces have a ``doc_id`` and a ``length`` from 1 to ``capacity.longest_piece``. They are dealt into ``pools`` by a
+    hash of all their columns, so every pool has the corpus's mix of lengths, and each is packed by itself. Ties go to
+    the older sequence and equal lengths are ordered by that hash, so the order of the rows changes nothing.
 
-    Each repeated row gets a place of its own. Other columns pass through, nulls included, except that the two new
-    ones replace their namesakes. An empty table gives an empty result.
+    Each repeated row gets a place of its own, and very many of them spread over the pools. Other columns pass
+    through, nulls included, except that the two new ones replace their namesakes. An empty table gives no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
-    items = pieces.select(F.struct("*").alias("item"), "length", F.xxhash64("*").alias("draw"))
+    items = pieces.drop("sequence_id", "offset").select("doc_id", F.struct("*").alias("item"))
+    # Folding reads its input twice, and tokenizing is costly.
+    items = pools.unfolded(pools.folded(checkpointed(items) if pools.crowded_marks else items))
+    items = items.select("item", "item.length", F.xxhash64("item", F.expr("nullif(copy, 0)")).alias("draw"))
     schema = StructType([items.schema["item"]]).add("sequence_id", "long").add("offset", "long")
 
     def pack(key: tuple, pool: pa.Table) -> pa.Table:
@@ -61,10 +64,10 @@ def pack_pieces(pieces: DataFrame, pools: int, capacity: Capacity = Capacity())
         order = np.lexsort([pool["draw"].to_numpy(), -lengths])
         places = np.empty((len(order), 2), np.int64)
         places[order] = best_fit(lengths[order].tolist(), capacity)
-        sequence_ids = places[:, 0] * pools + key[0].as_py()
+        sequence_ids = places[:, 0] * pools.parts + key[0].as_py()
         return pa.table({"item": pool["item"], "sequence_id": sequence_ids, "offset": places[:, 1]})
 
-    packed = items.groupBy(F.pmod("draw", F.lit(pools))).applyInArrow(pack, schema)
+    packed = items.groupBy(F.pmod("draw", F.lit(pools.parts))).applyInArrow(pack, schema)
     return packed.select("item.*", "sequence_id", "offset")
 
 

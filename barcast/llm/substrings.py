@@ -36,12 +36,13 @@ from barcast.llm.batches import (
     runs,
     spans_per_text,
 )
+from barcast.llm.dealing import Dealing
 from barcast.llm.documents import doc_id, whole_text
 from barcast.llm.segments import MOST_WINDOWS, contents, find_segments, rolling_hashes
 from barcast.llm.suffixes import bounded_prefixes, burrows_wheeler
 
 _MESSAGES = "receiver long, sender long, records binary, text binary, spans binary"
-_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
+_RESULT = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary, copies long"
 
 # An anchor's high bits choose its bucket, and its low 32 bits are its tag there.
 _ANCHOR = np.dtype([("tag", "<u4"), ("load", "<u2")])
@@ -50,6 +51,7 @@ _SEGMENT = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("windows", "u1"), ("l
 _SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 
 _LAST_ID = np.iinfo(np.int64).max
+_BLOCK_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 
 
 def remove_repeated_substrings(
@@ -61,16 +63,17 @@ def remove_repeated_substrings(
     (the other bytes, which may end within a character). Matches never cross documents and are judged on the input.
 
     A task works on about ``block_bytes`` of text at a time, or on one longer document. An anchor with more than
-    ``hot_segments`` segments is spread over all shards. Neither changes the result.
+    ``hot_segments`` segments is spread over all shards, and a row whose repeats would overfill a task is worked on
+    once. None of this changes the result.
 
     A null text is empty. Rows with the same id, repeated ones included, remove nothing from each other, and a null
     id comes after all others. Other columns are ignored, and an empty table gives an empty result.
     """
     if min_length < 1 or hot_segments >= np.iinfo(_ANCHOR["load"]).max:
         raise ValueError("min_length must be positive and hot_segments below 65,535")
-    texts = docs.select(doc_id(), whole_text())
-    weight = texts.agg(F.sum(F.octet_length("text") + min_length)).first()[0] or 0
-    steps = _Steps(min_length, weight // block_bytes + 1, hot_segments)
+    dealing = Dealing.of(docs, F.octet_length(whole_text()) + min_length, block_bytes)
+    texts = dealing.folded(docs.select(doc_id(), whole_text()))
+    steps = _Steps(min_length, dealing.parts, hot_segments)
 
     def blocks():
         # The three uses plan the same exchange, which Spark runs once.
@@ -81,7 +84,7 @@ def remove_repeated_substrings(
     answered = blocks().cogroup(shared.groupBy("receiver"))
     segments = answered.applyInArrow(lambda block, answers: steps.send_segments(block, answers), _MESSAGES)
     repeats = segments.groupBy("receiver").applyInArrow(lambda shard: steps.find_repeats(shard), _MESSAGES)
-    return blocks().cogroup(repeats.groupBy("receiver")).applyInArrow(_cut, _RESULT)
+    return dealing.unfolded(blocks().cogroup(repeats.groupBy("receiver")).applyInArrow(_cut, _RESULT)).drop("copy")
 
 
 @dataclass(frozen=True)
@@ -205,19 +208,21 @@ def _cut(block: pa.Table, answers: pa.Table) -> pa.Table:
     spans, _ = _received(answers, "spans", _SPAN)
     removed = coverage(spans["start"], spans["end"], len(data))
     kept = [data[start:end][~removed[start:end]].tobytes() for start, end in pairwise(offsets)]
+    order = pc.sort_indices(block, _BLOCK_ORDER)
     return pa.table(
         {
-            "doc_id": block["doc_id"].sort(),
+            "doc_id": block["doc_id"].take(order),
             "n_bytes": np.diff(offsets),
             "removed": spans_per_text(removed, offsets),
             "kept": pa.array(kept, pa.binary()),
+            "copies": block["copies"].take(order),
         }
     )
 
 
 def _ordered(block: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A block's ids, bytes and text offsets, in an order that every step and every retry finds again."""
-    block = block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    block = block.sort_by(_BLOCK_ORDER)
     return block["doc_id"].fill_null(_LAST_ID).to_numpy(), *byte_view(block["text"].combine_chunks())
 
 

@@ -12,7 +12,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from barcast.llm import jobs
-from barcast.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces
+from barcast.llm.dealing import Dealing
+from barcast.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces, plan_pools
 from barcast.llm.tokens import WordwiseEncoder
 from tests.llm.corpus import cluttered, documents, in_any_order, odd_rows
 from tests.support import stored_rows
@@ -55,7 +56,7 @@ def test_every_capacity_binds_and_the_weights_choose_among_the_rest():
 
 def test_sequences_hold_every_token_of_odd_rows(spark):
     rows = [*odd_rows(9000), (1, " a" * 2047), (2, " a" * 2048), (3, " a" * 4095)]
-    packed = pack_pieces(cluttered(jobs.document_pieces(cluttered(documents(spark, rows)))), pools=3)
+    packed = pack_pieces(cluttered(jobs.document_pieces(cluttered(documents(spark, rows)))), Dealing(3))
     found = []
     for sequence in assemble_sequences(packed).collect():
         assert len(sequence.ids) == 4 * sum(sequence.lengths) <= 4 * 2048
@@ -64,6 +65,16 @@ def test_sequences_hold_every_token_of_odd_rows(spark):
     assert in_any_order(found) == in_any_order((piece[0], piece[-1]) for piece in brute_force(rows))
 
 
+def test_the_copies_of_a_much_repeated_row_spread_over_the_pools(spark):
+    rows = [*[(7, "again and again")] * 5000, *[(None, None)] * 700, *odd_rows(3000)]
+    docs = cluttered(documents(spark, rows))
+    pools = plan_pools(docs, pool_pieces=500)
+    found = pack_pieces(cluttered(jobs.document_pieces(docs)), pools).collect()
+    assert in_any_order(row[:5] for row in found) == in_any_order(brute_force(rows))
+    assert len({(row.sequence_id, row.offset) for row in found}) == len(found)
+    assert np.bincount([row.sequence_id % pools.parts for row in found]).max() < 600
+
+
 def test_the_job_packs_the_stored_documents_tightly(spark, small_data):
     found = jobs.packed_sequences(spark, small_data).orderBy("sequence_id", "offset").toPandas()
     pieces = brute_force((row["doc_id"], row["text"]) for row in stored_rows(small_data, "documents"))

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from barcast.llm import jobs, segments
+from barcast.llm.dealing import Dealing
 from barcast.llm.substrings import remove_repeated_substrings
 from barcast.llm.suffixes import bounded_prefixes, burrows_wheeler, common_prefixes
 from tests.llm.corpus import cluttered, documents, in_any_order, odd_rows, prose
@@ -64,6 +65,16 @@ def test_removal_matches_brute_force(spark, length, hot_segments):
     assert in_any_order(found) == in_any_order(brute_force(rows, length))
 
 
+def test_a_much_repeated_row_is_worked_on_once_and_returned_every_time(spark):
+    rows = [(1, prose(1, 30)), *[(2, prose(1, 20) + prose(2, 9))] * 4500, (2, prose(3)), *[(None, prose(3))] * 90]
+    docs = cluttered(documents(spark, rows))
+    folded = Dealing.of(docs, docs.n_chars, 20_000).folded(docs.select("doc_id", "text"))
+    assert sorted(row.copies for row in folded.collect()) == [1, 1, 90, 4500]
+    found = remove_repeated_substrings(docs, block_bytes=20_000).collect()
+    found = [(row.doc_id, row.n_bytes, list(map(tuple, row.removed)), row.kept) for row in found]
+    assert in_any_order(found) == in_any_order(brute_force(rows, 50))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_tables_without_a_window_lose_nothing(spark, rows):
     assert remove_repeated_substrings(documents(spark, rows)).collect() == [(1, 0, [], b"")] * len(rows)
