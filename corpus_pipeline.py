@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barcast.llm import jobs
 from barcast.llm.documents import use_small_batches
 from barcast.llm.mixing import mix_sources
-from barcast.llm.packing import pack_pieces, pool_count
+from barcast.llm.packing import pack_pieces, plan_pools
 from barcast.llm.privacy import sanitise
 from barcast.llm.simhash import drop_near_duplicates
 from barcast.workspace import new_folder
@@ -48,7 +48,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of every row, repeats included, with its token ids and its place in a sequence."""
     # These pieces carry their ids, up to 8 KiB each, so the pools are smaller than usual.
-    pools = pool_count(docs, jobs.SEQUENCE, pool_pieces=8192)
+    pools = plan_pools(docs, jobs.SEQUENCE, pool_pieces=8192)
     packed = pack_pieces(jobs.document_pieces(docs), pools, jobs.SEQUENCE)
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
 
