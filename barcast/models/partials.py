@@ -1,15 +1,17 @@
 """Merging the model-sized results of many tasks."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-PARTIAL_SCHEMA = "name string, part int, numbers binary"
+PARTIAL_SCHEMA = StructType().add("name", "string").add("part", "integer").add("numbers", "binary")
 
 # At most this many partial results per name are ever collected.
 FAN_IN = 64
@@ -35,16 +37,16 @@ def merge_partials(partials: DataFrame, merge: Merge, parts: int | None = None)
     Unless the number of tasks, ``parts``, is known to be small, the executors merge them in groups first.
     """
 
-    def merge_table(table: pa.Table) -> dict[str, np.ndarray]:
+    def merge_rows(rows: Iterable) -> dict[str, np.ndarray]:
         by_name = {}
-        for row in table.sort_by("part").to_pylist():
+        for row in sorted(rows, key=itemgetter("part")):
             by_name.setdefault(row["name"], []).append(np.frombuffer(row["numbers"]))
         return {name: reduce(merge, results) for name, results in by_name.items()}
 
     def merge_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        return pa.table(partial_batch(merge_table(group), part=key[1].as_py()))
+        return pa.table(partial_batch(merge_rows(group.to_pylist()), part=key[1].as_py()))
 
     if parts is None or parts > FAN_IN:
         grouped = partials.withColumn("merger", F.col("part") % FAN_IN).groupBy("name", "merger")
         partials = grouped.applyInArrow(merge_group, PARTIAL_SCHEMA)
-    return merge_table(partials.toArrow())
+    return merge_rows(partials.collect())

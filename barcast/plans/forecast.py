@@ -16,7 +16,7 @@ from barcast.operators.features import latest_features
 from barcast.operators.ranking import first_rows, with_position
 from barcast.operators.report import TOP_TICKERS, chart_series, ranked, report_dates, report_rows
 from barcast.plans.evaluation import publish_metrics
-from barcast.plans.ingest import build_modelling_table, delivered_folder, load_agreed_bars
+from barcast.plans.ingest import build_modelling_table, delivered_folder, loading_agreed_bars
 from barcast.plans.inputs import bar_features, latest_bar_features, price_bars, saved_models
 from barcast.plans.training import fit_horizons, publish_models
 from barcast.sources import storage
@@ -25,11 +25,17 @@ from barcast.workspace import new_folder, output_folder, side_by_side
 
 
 def publish_report(
-    latest: DataFrame, models: Mapping[str, ReturnModel], horizons: Sequence[str], output_dir: str
+    latest: DataFrame, models: Mapping[str, ReturnModel], horizons: Sequence[str], output_dir: str, chart: bool = False
 ) -> DataFrame:
-    """Score each ticker's latest features, and write and return the ranked report ``predictions``."""
-    report = ranked(report_rows(with_predictions(latest, models, horizons), horizons), horizons)
-    write_csv(report, output_dir, "predictions", order=["report_rank"])
+    """Score each ticker's latest features, and write and return the ranked report ``predictions``.
+
+    With ``chart``, the series for a bar chart of it is written as ``chart_data``.
+    """
+    report, order = ranked(report_rows(with_predictions(latest, models, horizons), horizons), horizons), ["report_rank"]
+    writes = [lambda: write_csv(report, output_dir, "predictions", order)]
+    if chart:
+        writes.append(lambda: write_csv(chart_series(report, horizons), output_dir, "chart_data", order, hidden=order))
+    side_by_side(latest.sparkSession, *writes)
     return report
 
 
@@ -55,11 +61,10 @@ def run_forecast(
 
     report, *_ = side_by_side(
         spark,
-        lambda: publish_report(latest, models, horizons, output_dir),
+        lambda: publish_report(latest, models, horizons, output_dir, chart=True),
         lambda: publish_metrics(rows, models, output_dir),
         lambda: write_csv(loaded, output_dir, "load_summary"),
     )
-    write_csv(chart_series(report, horizons), output_dir, "chart_data", order=["report_rank"], hidden=["report_rank"])
     return report
 
 
@@ -85,8 +90,8 @@ def forecast_with_models(
     if not storage.exists(spark, models_dir):
         raise FileNotFoundError(f"There is no models folder at {models_dir}")
     models = read_models(spark, models_dir, horizons)
-    bars = load_agreed_bars(spark, input_dir, output_dir, date_formats)
-    return publish_report(latest_features(bars, version="version"), models, horizons, output_dir)
+    with loading_agreed_bars(spark, input_dir, output_dir, date_formats) as bars:
+        return publish_report(latest_features(bars, version="version"), models, horizons, output_dir)
 
 
 def _stored_models(spark: SparkSession, data_dir: str) -> str:

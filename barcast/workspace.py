@@ -4,7 +4,7 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
@@ -56,10 +56,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> list:
-    """Run independent steps at the same time, so that one's Spark jobs fill the cores that another leaves idle."""
+@contextmanager
+def meanwhile(spark: SparkSession, *steps: Callable) -> Iterator[list[Future]]:
+    """Run steps beside a block. The block ends only when they have, and fails if one of them did."""
     # Settled first, so that the steps do not each choose a folder of their own.
     shared_folder(spark)
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        yield running
+        for step in running:
+            step.result()
+
+
+def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> list:
+    """Run independent steps at the same time, so that one's Spark jobs fill the cores that another leaves idle."""
+    with meanwhile(spark, *others) as running:
         return [first(), *[step.result() for step in running]]
