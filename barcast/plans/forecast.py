@@ -58,11 +58,12 @@ def run_forecast(
     rows = table.where(all_finite(MODEL_INPUTS))
     networks = fit_horizons(rows, horizons, f"{output_dir}/progress", settings=settings)
     models = publish_models(spark, networks, output_dir)
+    train_rows = {horizon: network.row_count for horizon, network in networks.items()}
 
     report, *_ = side_by_side(
         spark,
         lambda: publish_report(latest, models, horizons, output_dir, chart=True),
-        lambda: publish_metrics(rows, models, output_dir),
+        lambda: publish_metrics(rows, models, output_dir, train_rows),
         lambda: write_csv(loaded, output_dir, "load_summary"),
     )
     return report
