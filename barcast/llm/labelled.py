@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barcast.llm.documents import doc_id, whole_text
 from barcast.operators.joins import lookup_join
+from barcast.workspace import checkpointed
 
 FOLDS = 5
 
@@ -15,13 +16,16 @@ def held_out() -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """``text`` and ``label`` of at most ``max_rows`` labelled ids, chosen by a hash, with a ``draw`` to order them by.
+    """At most ``max_rows`` rows of ``text`` and ``label``, chosen by a hash, with a ``draw`` to order them by.
 
-    Only labels of 0 and 1 count; an id with both has 1. Labels without a document, and null ids, are ignored.
+    Only labels of 0 and 1 count; an id with both has 1. Labels without a document, and null ids, are ignored. An id
+    with several rows gives the least of their texts, so the bound holds however often one repeats.
     """
     known = labels.select(doc_id(), F.col(label).cast("int").alias("label")).where("label IN (0, 1)")
     known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
-    known = known.join(docs.select(doc_id()), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    examples = lookup_join(docs.select(doc_id(), whole_text()), chosen, ["doc_id"])
+    known = known.join(docs.groupBy(doc_id()).agg(F.count("*").alias("rows")), "doc_id")
+    chosen = checkpointed(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    examples = lookup_join(docs.select(doc_id(), whole_text()), chosen, ["doc_id"], ["text"])
+    if not chosen.where("rows > 1").isEmpty():
+        examples = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return examples.select("text", "label", F.xxhash64("text", "doc_id").alias("draw"))
