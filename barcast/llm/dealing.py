@@ -9,8 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barcast.llm.documents import doc_id
-
 # Crowded ids are remembered by their hash modulo this, which bounds the list however many they are.
 _MARKS = 4096
 
@@ -24,22 +22,23 @@ class Dealing:
 
     parts: int
     crowded_marks: tuple[int, ...] = ()
+    id_column: str = "doc_id"
 
     @staticmethod
-    def of(docs: DataFrame, weight: Column, part_weight: int) -> "Dealing":
-        """Weigh the documents in one pass, which shuffles only ids and sums."""
-        weighed = docs.select(doc_id(), weight.alias("weight"))
-        ids = weighed.groupBy("doc_id").agg(F.sum("weight").alias("total"), F.max("weight").alias("heaviest"))
+    def of(rows: DataFrame, weight: Column, part_weight: int, id_column: str = "doc_id") -> "Dealing":
+        """Weigh the rows in one pass, which shuffles only ids and sums."""
+        weighed = rows.select(F.col(id_column).cast("long").alias("id"), weight.alias("weight"))
+        ids = weighed.groupBy("id").agg(F.sum("weight").alias("total"), F.max("weight").alias("heaviest"))
         crowded = F.col("total") - F.col("heaviest") > part_weight
-        total, marks = ids.agg(F.sum("total"), F.collect_set(F.when(crowded, _mark()))).first()
-        return Dealing((total or 0) // part_weight + 1, tuple(sorted(marks)))
+        total, marks = ids.agg(F.sum("total"), F.collect_set(F.when(crowded, _mark("id")))).first()
+        return Dealing((total or 0) // part_weight + 1, tuple(sorted(marks)), id_column)
 
     def folded(self, rows: DataFrame) -> DataFrame:
-        """Add ``copies``. Equal rows with a crowded ``doc_id`` become one; the others stay where they are."""
+        """Add ``copies``. Equal rows with a crowded id become one; the others stay where they are."""
         single = rows.withColumn("copies", F.lit(1).cast("long"))
         if not self.crowded_marks:
             return single
-        crowded = _mark().isin(*self.crowded_marks)
+        crowded = _mark(self.id_column).isin(*self.crowded_marks)
         counted = rows.where(crowded).groupBy(*rows.columns).agg(F.count("*").alias("copies"))
         return single.where(~crowded).unionByName(counted)
 
@@ -52,5 +51,5 @@ class Dealing:
         return runs.repartition(F.xxhash64(*runs.columns)).withColumn("copy", copy).drop("copies", "run")
 
 
-def _mark() -> Column:
-    return F.pmod(F.xxhash64(doc_id()), F.lit(_MARKS))
+def _mark(id_column: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(id_column).cast("long")), F.lit(_MARKS))

@@ -14,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barcast.llm.dealing import Dealing
 from barcast.workspace import checkpointed
 
 _FILES = "file long, ids binary, lows binary, highs binary, cells binary, vectors binary"
@@ -43,7 +44,8 @@ class VectorIndex:
     def of(vectors: DataFrame, bits: int = 6, file_rows: int = 8192) -> "VectorIndex":
         """Index every row with a ``vec_id`` and a ``vector`` of whole numbers, in ``2 ** bits`` cells per dimension.
 
-        Rows with a null id, vector or component take no part. Other columns are ignored.
+        Files have about ``file_rows`` rows, even where one id or one whole row is repeated very often. Rows with a
+        null id, vector or component take no part. Other columns are ignored.
         """
         if not 1 <= bits <= 8:
             raise ValueError("A cell number has 1 to 8 bits")
@@ -70,8 +72,9 @@ class VectorIndex:
 def _dealt(vectors: DataFrame, group: str, group_rows: int) -> tuple[DataFrame, int]:
     usable = vectors.selectExpr("bigint(vec_id) AS vec_id", "cast(vector AS array<long>) AS vector")
     usable = usable.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    count = usable.count() // group_rows + 1
-    return usable.withColumn(group, F.pmod(F.xxhash64("vec_id"), F.lit(count))), count
+    dealing = Dealing.of(usable, F.lit(1), group_rows, "vec_id")
+    part = F.pmod(F.xxhash64("vec_id", "vector", "copy"), F.lit(dealing.parts))
+    return dealing.unfolded(dealing.folded(usable)).withColumn(group, part).drop("copy"), dealing.parts
 
 
 def _each_below(count: int) -> Column:

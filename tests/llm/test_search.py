@@ -33,6 +33,17 @@ def test_search_matches_brute_force_with_ties_and_odd_rows(spark, bits, k):
     assert sorted(found.collect()) == sorted(brute_force(queries, rows, k))
 
 
+def test_a_much_repeated_row_or_id_spreads_over_the_files(spark):
+    rows = list(enumerate(np.random.default_rng(1).integers(-40, 40, (300, 4)).tolist()))
+    rows += [(7, [9, 40, -3, 20])] * 600 + [(9, [n, -n, 1, 0]) for n in range(600)]
+    table = literal_table(spark, rows, VECTORS)
+    index = VectorIndex.of(table, file_rows=100)
+    sizes = [len(np.frombuffer(file.ids, np.int64)) for file in index.files.collect()]
+    assert sum(sizes) == len(rows) and max(sizes) < 150
+    expected = brute_force([row for row in rows if row[0] % 50 == 0], rows, 5)
+    assert sorted(index.top_k(table.where("vec_id % 50 = 0"), 5).collect()) == sorted(expected)
+
+
 def test_reading_stops_once_the_kth_result_is_certain():
     scores = np.arange(1000.0)[::-1]
     # Only the first hundred vectors exist, so reading any other would fail.
