@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from barcast.operators.joins import lookup_join
 from barcast.settings import Setting
-from barcast.workspace import checkpointed
+from barcast.sources.outputs import write_table
+from barcast.workspace import checkpointed, new_folder
 
 # The contracted graph is finished in one task once it has no more links than this.
 TASK_LINKS = Setting("spark.barcast.taskLinks", 100_000)
@@ -20,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     In each step every node merges into whichever of itself and its neighbours has the smallest fresh hash, which
     removes a constant share of the nodes in expectation, on chains as on stars (Łącki, Mirrokni and Włodarczyk,
-    2018). Hubs are pre-aggregated and salted, and each step is checkpointed.
+    2018). Hubs are pre-aggregated and salted, and each step is stored in the shared folder.
     """
     links, merges = checkpointed(links), []
     for step in count():
@@ -31,7 +32,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         offers = links.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("root"))
         merge = checkpointed(offers.groupBy("node").agg(F.min_by("root", F.xxhash64(seed, "root")).alias("root")))
         links = _followed(_followed(links, "a", "b", merge), "b", "a", merge).where("a != b")
-        links = checkpointed(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        # A checkpoint would keep the joins' size estimate, which every step cubes until planning stalls on it.
+        links = write_table(links, new_folder(links.sparkSession, "contracted"), "links")
         merges.append(merge)
 
     roots = links.coalesce(1).mapInArrow(_union_find, "node long, root long")

@@ -54,6 +54,13 @@ def test_contraction_joins_chains_and_hubs(spark):
     assert (len(found), len({row.root for row in found})) == (len(classes(links)), 3)
 
 
+def test_many_contractions_do_not_inflate_the_planners_estimates(spark):
+    with configured(spark, {TASK_LINKS.key: 8}):
+        found = connected_components(spark.range(1000).selectExpr("id AS a", "id + 1 AS b"))
+    assert [row["count"] for row in found.groupBy("root").count().collect()] == [1001]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 10**100
+
+
 def test_odd_rows_get_classes_and_one_of_each_stays(spark):
     rows = odd_rows(70_000)
     docs = cluttered(documents(spark, rows))
