@@ -4,15 +4,22 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pandas as pd
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import cluttered, documents, odd_rows
+from barcast.llm.components import TASK_LINKS
+from tests.llm.corpus import cluttered, documents, in_any_order, odd_rows
 from tests.llm.test_privacy import entities
-from tests.support import stored_rows
+from tests.support import configured, stored_rows
 
 
-def test_every_stage_acts_on_what_the_one_before_kept(spark, small_data):
-    folder = Path(urlparse(corpus_pipeline.run(spark, small_data).inputFiles()[0]).path).parents[1]
+@pytest.fixture(scope="module")
+def pieces(spark, small_data):
+    return corpus_pipeline.run(spark, small_data)
+
+
+def test_every_stage_acts_on_what_the_one_before_kept(pieces, small_data):
+    folder = Path(urlparse(pieces.inputFiles()[0]).path).parents[1]
     stored = pd.read_parquet(f"{small_data}/documents.parquet")
     good, unique, private, mixed, packed = (pd.read_parquet(folder / name) for name, _ in corpus_pipeline.STAGES)
     assert all(frame.dtypes.equals(stored.dtypes) for frame in (good, unique, private, mixed))
@@ -25,6 +32,11 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, small_data):
     assert packed.groupby("sequence_id").length.sum().max() <= 2048
 
 
+def test_the_plans_of_a_very_large_corpus_give_the_same_sequences(spark, small_data, pieces, as_if_large):
+    with configured(spark, {TASK_LINKS.key: 0}):
+        assert in_any_order(corpus_pipeline.run(spark, small_data).collect()) == in_any_order(pieces.collect())
+
+
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, small_data, tmp_path):
     good = {row["doc_id"] for row in stored_rows(small_data, "labels") if row["quality"]}
     text = next(row["text"] for row in stored_rows(small_data, "documents") if row["doc_id"] in good)
