@@ -27,12 +27,13 @@ def lookup_join(
     if is_broadcastable(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
+    # Without the hints Spark would still broadcast a lookup that it underestimates, such as a folder's listing.
     if not spread_by or not (sizes := measure_groups(rows, keys)).skewed:
-        return rows.join(lookup, keys, how)
+        return rows.join(lookup.hint("merge"), keys, how)
     # A hot key fills several slices, and the number of slices is bounded.
     hot_keys = rows.groupBy(*keys).agg(F.ceil(F.count("*") / sizes.slice_rows).alias("salts"))
     hot_keys = F.broadcast(checkpointed(hot_keys.where(F.col("salts") > OVERFILL)))
     salts = F.coalesce("salts", F.lit(1))
     salted = rows.join(hot_keys, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
     copies = lookup.join(hot_keys, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.drop("salts").join(copies.drop("salts"), [*keys, "salt"], how).drop("salt")
+    return salted.drop("salts").join(copies.drop("salts").hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from barcast.operators.joins import lookup_join
 from barcast.plans import datasets, evaluation, indicators, labels, panel, past_runs
 from tests.support import configured, plan_of
 
@@ -57,6 +58,13 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
 
 
+@pytest.mark.parametrize("spread_by", [[], ["id"]])
+def test_a_lookup_above_the_limit_is_shuffled_even_if_spark_takes_it_for_tiny(spark, as_if_large, spread_by):
+    lookup = spark.range(1).selectExpr("explode(sequence(0L, 999L)) AS key")
+    joined = lookup_join(spark.range(500).selectExpr("id", "id % 2 AS key"), lookup, ["key"], spread_by)
+    assert "SortMergeJoin" in plan_of(joined) and joined.count() == 500
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(past_runs.top_predictions(spark, small_data)))
 
