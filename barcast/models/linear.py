@@ -4,7 +4,7 @@ The pass sums some 900 cross products per horizon. As one matrix product per Arr
 times faster than as many built-in aggregates.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from math import isqrt
 
@@ -20,7 +20,7 @@ from barcast.operators.splits import SPLITS
 
 @dataclass(frozen=True, eq=False)
 class Moments:
-    """Row count, means and centred cross products of the inputs, with the target as the last column."""
+    """Row count, means and centred cross products of some columns. A target, if there is one, comes last."""
 
     count: int
     means: np.ndarray
@@ -83,23 +83,35 @@ class LinearModel:
         return float(np.sqrt(variance + (self.intercept + residual @ moments.means) ** 2))
 
 
-def split_moments(rows: DataFrame, inputs: Sequence[str], targets: Sequence[str]) -> dict[tuple[str, str], Moments]:
-    """The moments per target and split, over the rows that have the target. Inputs must be complete."""
+def pooled_moments(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], Iterable[tuple[str, Moments]]]
+) -> dict[str, Moments]:
+    """Add up, per name, the moments that ``measure`` finds in each batch. A task returns one total per name."""
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = {}
         for batch in batches:
-            for split in SPLITS:
-                part = batch.filter(pc.equal(batch["split"], split))
-                for target in targets:
-                    matrix = as_matrix(part.select([*inputs, target]).drop_null().columns)
-                    if len(matrix):
-                        key, moments = f"{target} {split}", Moments.of(matrix)
-                        totals[key] = totals[key] + moments if key in totals else moments
-        yield partial_batch({key: moments.pack() for key, moments in totals.items()})
+            for name, moments in measure(batch):
+                totals[name] = totals[name] + moments if name in totals else moments
+        yield partial_batch({name: moments.pack() for name, moments in totals.items()})
 
     def merge(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return (Moments.unpack(left) + Moments.unpack(right)).pack()
 
-    partials = rows.selectExpr("split", *inputs, *targets).mapInArrow(accumulate, PARTIAL_SCHEMA)
-    return {tuple(key.split()): Moments.unpack(numbers) for key, numbers in merge_partials(partials, merge).items()}
+    merged = merge_partials(rows.mapInArrow(accumulate, PARTIAL_SCHEMA), merge)
+    return {name: Moments.unpack(numbers) for name, numbers in merged.items()}
+
+
+def split_moments(rows: DataFrame, inputs: Sequence[str], targets: Sequence[str]) -> dict[tuple[str, str], Moments]:
+    """The moments per target and split, over the rows that have the target. Inputs must be complete."""
+
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, Moments]]:
+        for split in SPLITS:
+            part = batch.filter(pc.equal(batch["split"], split))
+            for target in targets:
+                matrix = as_matrix(part.select([*inputs, target]).drop_null().columns)
+                if len(matrix):
+                    yield f"{target} {split}", Moments.of(matrix)
+
+    found = pooled_moments(rows.selectExpr("split", *inputs, *targets), measure)
+    return {tuple(name.split()): moments for name, moments in found.items()}

@@ -5,17 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from barcast.arrays import as_matrix, as_numbers
 from barcast.columns import MODEL_INPUTS
-from barcast.operators.reshape import input_name
-
-_GROUP_SCHEMA = (
-    "membership bigint, input_no int, rows bigint, group_mean double, group_variance double, least double,"
-    " greatest double"
-)
+from barcast.models.linear import Moments, pooled_moments
 
 
 @dataclass(frozen=True)
@@ -35,55 +29,29 @@ class Scaler:
         return rows.selectExpr(*[scaled.get(name, name) for name in rows.columns])
 
 
-def input_statistics(rows: DataFrame, subsets: Mapping[str, str], inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
-    """``row_count``, ``mean`` and ``scale`` per ``feature`` and ``subset`` with rows. A constant has scale 1.
+def fit_scalers(
+    rows: DataFrame, subsets: Mapping[str, str], inputs: Sequence[str] = MODEL_INPUTS
+) -> tuple[dict[str, Scaler], dict[str, int]]:
+    """A scaler for each subset that has rows, and the number of rows of every subset. A constant has scale 1.
 
-    ``subsets`` maps names to SQL conditions on complete rows. They may overlap, yet each row is aggregated only
-    once: with the rows of its Arrow batch that are in exactly the same subsets. Those groups are then pooled.
+    ``subsets`` maps names to SQL conditions on complete rows. They may overlap, yet each row is measured only
+    once: with the rows of its Arrow batch that are in exactly the same subsets.
     """
-    bits = [f"if({condition}, {1 << number}L, 0L)" for number, condition in enumerate(subsets.values())]
-    flagged = rows.selectExpr(*inputs, f"{' | '.join(bits)} AS membership").where("membership != 0")
-    groups = (
-        flagged.mapInArrow(_group_statistics, _GROUP_SCHEMA)
-        .select("*", F.posexplode(F.lit(list(subsets))).alias("subset_no", "subset"))
-        .where("getbit(membership, subset_no) = 1")
-    )
-    pool = Window.partitionBy("subset", "input_no")
-    deviation = "sqrt(sum(rows * (group_variance + pow(group_mean - mean, 2))) / sum(rows))"
-    return (
-        groups.withColumn("mean", F.sum(F.col("rows") * F.col("group_mean")).over(pool) / F.sum("rows").over(pool))
-        .groupBy("subset", "input_no", "mean")
-        .agg(F.sum("rows").alias("row_count"), F.expr(f"if(min(least) = max(greatest), 1, {deviation}) AS scale"))
-        .select("subset", input_name(inputs), "row_count", "mean", "scale")
-    )
-
+    names = list(subsets)
 
-def _group_statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        inputs, memberships = as_matrix(batch.columns[:-1]).T, as_numbers(batch["membership"])
+    def measure(batch: pa.RecordBatch) -> Iterator[tuple[str, Moments]]:
+        columns, memberships = as_matrix(batch.columns[:-1]).T, as_numbers(batch["membership"])
         for membership in np.unique(memberships):
-            values = inputs.compress(memberships == membership, axis=1)
-            yield pa.record_batch(
-                {
-                    "membership": np.full(len(values), membership),
-                    "input_no": np.arange(len(values), dtype=np.int32),
-                    "rows": np.full(len(values), values.shape[1]),
-                    "group_mean": values.mean(axis=1),
-                    "group_variance": values.var(axis=1),
-                    "least": values.min(axis=1),
-                    "greatest": values.max(axis=1),
-                }
-            )
+            moments = Moments.of(columns.compress(memberships == membership, axis=1).T)
+            yield from ((name, moments) for number, name in enumerate(names) if membership >> number & 1)
 
+    bits = [f"if({condition}, {1 << number}L, 0L)" for number, condition in enumerate(subsets.values())]
+    flagged = rows.selectExpr(*[f"double({name})" for name in inputs], f"{' | '.join(bits)} AS membership")
+    found = pooled_moments(flagged.where("membership != 0"), measure)
+    scalers = {name: _scaler(inputs, found[name]) for name in names if name in found}
+    return scalers, {name: found[name].count if name in found else 0 for name in names}
 
-def fit_scalers(
-    rows: DataFrame, subsets: Mapping[str, str], inputs: Sequence[str] = MODEL_INPUTS
-) -> tuple[dict[str, Scaler], dict[str, int]]:
-    """A scaler for each subset that has rows, and the number of rows of every subset."""
-    found = {(row.subset, row.feature): row for row in input_statistics(rows, subsets, inputs).collect()}
-    scalers, row_counts = {}, dict.fromkeys(subsets, 0)
-    for subset in subsets:
-        if statistics := [found[subset, name] for name in inputs if (subset, name) in found]:
-            means, scales = zip(*[(row.mean, row.scale) for row in statistics])
-            scalers[subset], row_counts[subset] = Scaler(tuple(inputs), means, scales), statistics[0].row_count
-    return scalers, row_counts
+
+def _scaler(inputs: Sequence[str], moments: Moments) -> Scaler:
+    deviations = np.sqrt(np.diag(moments.products) / moments.count).tolist()
+    return Scaler(tuple(inputs), tuple(moments.means.tolist()), tuple(deviation or 1.0 for deviation in deviations))
