@@ -41,6 +41,9 @@ TUNING = {
     # The files of a store are many and small: pack more into a task, and list a batch of them without a job.
     "spark.sql.files.openCostInBytes": "262144",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Over TCP, every Python task waits some 40 ms longer. A socket's path must be short; it holds no data.
+    "spark.python.unix.domain.socket.enabled": "true",
+    "spark.python.unix.domain.socket.dir": "/tmp",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
