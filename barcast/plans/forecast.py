@@ -21,7 +21,7 @@ from barcast.plans.inputs import bar_features, latest_bar_features, price_bars,
 from barcast.plans.training import fit_horizons, publish_models
 from barcast.sources import storage
 from barcast.sources.outputs import write_csv
-from barcast.workspace import new_folder, output_folder, side_by_side
+from barcast.workspace import checkpointed, new_folder, output_folder, side_by_side
 
 
 def publish_report(
@@ -31,7 +31,8 @@ def publish_report(
 
     With ``chart``, the series for a bar chart of it is written as ``chart_data``.
     """
-    report, order = ranked(report_rows(with_predictions(latest, models, horizons), horizons), horizons), ["report_rank"]
+    report = checkpointed(ranked(report_rows(with_predictions(latest, models, horizons), horizons), horizons))
+    order = ["report_rank"]
     writes = [lambda: write_csv(report, output_dir, "predictions", order)]
     if chart:
         writes.append(lambda: write_csv(chart_series(report, horizons), output_dir, "chart_data", order, hidden=order))
@@ -54,17 +55,20 @@ def run_forecast(
     horizons = requested_horizons(horizons)
     table = build_modelling_table(spark, input_dir, output_dir, date_formats)
     loaded = table.agg(F.count("*").alias("row_count"), F.count_if("is_latest").alias("ticker_count"))
-    latest = table.where("is_latest").select(*BAR_KEY, *MODEL_INPUTS)
     rows = table.where(all_finite(MODEL_INPUTS))
-    networks = fit_horizons(rows, horizons, f"{output_dir}/progress", settings=settings)
+    networks, latest, _ = side_by_side(
+        spark,
+        lambda: fit_horizons(rows, horizons, f"{output_dir}/progress", settings=settings),
+        lambda: checkpointed(table.where("is_latest").select(*BAR_KEY, *MODEL_INPUTS).hint("rebalance")),
+        lambda: write_csv(loaded, output_dir, "load_summary"),
+    )
     models = publish_models(spark, networks, output_dir)
     train_rows = {horizon: network.row_count for horizon, network in networks.items()}
 
-    report, *_ = side_by_side(
+    report, _ = side_by_side(
         spark,
         lambda: publish_report(latest, models, horizons, output_dir, chart=True),
         lambda: publish_metrics(rows, models, output_dir, train_rows),
-        lambda: write_csv(loaded, output_dir, "load_summary"),
     )
     return report
 

@@ -1,4 +1,4 @@
-"""The shortcuts of the main run: steps beside each other, and metrics without the training period."""
+"""The shortcuts of the main run: steps beside each other, conflicts by hash and metrics without the training period."""
 
 from threading import Event
 
@@ -7,9 +7,11 @@ import pytest
 from barcast.columns import MODEL_INPUTS
 from barcast.models.evaluation import metrics_table
 from barcast.models.network import NetworkSettings
+from barcast.operators.bars import conflicting_keys, repeated_keys
 from barcast.plans.training import fit_horizons
 from barcast.sources.outputs import write_table
 from barcast.workspace import meanwhile
+from tests.support import day, plan_of, table_of
 
 
 def test_a_step_runs_beside_the_block_and_has_ended_after_it(spark):
@@ -24,6 +26,26 @@ def test_a_failed_step_fails_the_block(spark):
         pass
 
 
+def test_conflicts_are_found_in_one_shuffle_as_comparing_the_numbers_finds_them(spark):
+    pairs = {
+        "copies": [(1.0, 2.0), (1.0, 2.0)],
+        "nulls": [(None, None), (None, None)],
+        "zeros": [(0.0, 2.0), (-0.0, 2.0)],
+        "single": [(1.0, 2.0)],
+        "corrected": [(1.0, 2.0), (1.0, 2.0), (1.0, 2.5)],
+        "shifted": [(None, 2.0), (2.0, None)],
+    }
+    rows = [
+        {"ticker": ticker, "bar_time": day(0), "open_price": opening, "close_price": close}
+        for ticker, numbers in pairs.items()
+        for opening, close in numbers
+    ]
+    bars = table_of(spark, "price_bars", rows)
+    assert plan_of(conflicting_keys(bars)).count("Exchange") == 1
+    for found in (conflicting_keys(bars), repeated_keys(bars).where("variants > 1")):
+        assert sorted(row.ticker for row in found.collect()) == ["corrected", "shifted"]
+
+
 def test_the_counts_of_training_give_the_metrics_that_scoring_every_row_gives(spark, tmp_path):
     rows = spark.range(300).selectExpr(
         "'A' AS ticker",
