@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from barcast.models import scaler
 from barcast.operators.joins import lookup_join
 from barcast.plans import datasets, evaluation, indicators, labels, panel, past_runs
 from tests.support import configured, plan_of
@@ -41,11 +42,15 @@ def test_a_filter_on_all_features_does_not_repeat_their_formulas(spark, small_da
     assert "filled_close_price" not in condition
 
 
+def longest_method(rows, capsys):
+    rows.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
 @pytest.mark.parametrize(
     "job",
     [
         datasets.training_rows,
-        datasets.scaler_statistics,
         datasets.split_row_counts,
         datasets.scorable_tickers,
         evaluation.approx_error_quantiles,
@@ -54,8 +59,15 @@ def test_a_filter_on_all_features_does_not_repeat_their_formulas(spark, small_da
 )
 def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, small_data, capsys, job):
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        job(spark, small_data).explain("codegen")
-    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+        assert longest_method(job(spark, small_data), capsys) < 8000
+
+
+def test_the_pass_that_fits_the_scalers_is_short_enough_to_compile(spark, small_data, capsys, monkeypatch):
+    passes = []
+    monkeypatch.setattr(scaler, "pooled_moments", lambda rows, measure: passes.append(rows) or {})
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        datasets.scaler_statistics(spark, small_data)
+        assert longest_method(*passes, capsys) < 8000
 
 
 @pytest.mark.parametrize("spread_by", [[], ["id"]])
