@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.batches import (
-    CHUNK_BYTES,
     binary_array,
     byte_view,
     coverage,
@@ -50,6 +49,9 @@ _SHARED_ANCHOR = np.dtype([("tag", "<u4"), ("hot", "?")])
 _SEGMENT = np.dtype([("doc_id", "<i8"), ("start", "<u4"), ("windows", "u1"), ("lane", "u1")])
 _SPAN = np.dtype([("start", "<u4"), ("end", "<u4")])
 
+# A transform covers about this much text, so that its arrays, which are read at random, stay in the processor's cache.
+_TRANSFORM_BYTES = 1 << 16
+
 _LAST_ID = np.iinfo(np.int64).max
 _BLOCK_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 
@@ -190,7 +192,7 @@ class _Steps:
         repeated = np.zeros((len(segments), MOST_WINDOWS), bool)
         order = np.argsort(lanes, kind="stable")
         lane_bytes = np.bincount(lanes, pc.binary_length(segments).to_numpy()).astype(np.int64)
-        for first, end in runs((offsets_of(lane_bytes) // CHUNK_BYTES)[lanes[order]]):
+        for first, end in runs((offsets_of(lane_bytes) // _TRANSFORM_BYTES)[lanes[order]]):
             chosen = order[first:end]
             data, offsets = byte_view(segments.take(chosen))
             transform, suffixes = burrows_wheeler(data)
