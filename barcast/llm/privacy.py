@@ -48,9 +48,10 @@ _WITHOUT_ENTITIES = rewritten("text", "entities", "repeat(' ', width)")
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    They co-occur where the term stands within ``reach`` characters of the entity, and at least ``min_support``
-    different texts must show that. A term is generalised from the disclosure ``generalise_at`` and removed from
-    ``remove_at``. Mentions are independent if they differ within ``setting_chars`` characters of the entity.
+    They co-occur where the term stands within ``reach`` characters of the entity. A term is generalised from the
+    disclosure ``generalise_at`` and removed from ``remove_at``. One text is enough for that in documents with personal
+    data; in the others it takes ``min_support`` different texts and as many independent mentions. Mentions are
+    independent if they differ within ``setting_chars`` characters of the entity.
     """
 
     generalise_at: float = 0.9
@@ -90,8 +91,8 @@ def sanitise(
 def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each lower-cased ``term`` whose highest ``disclosure`` of any entity reaches the policy's threshold.
 
-    ``everywhere`` says that it does so on independent mentions alone; such a term is replaced in all documents.
-    Any other owes its disclosure to copies of one passage, and is replaced only in documents with personal data.
+    ``everywhere`` says that it does so on enough independent mentions alone; such a term is replaced in all documents.
+    Any other rests on a few texts or on copies of one passage, and is replaced only in documents with personal data.
     """
     scanned = _with_entities(docs)
     mentions = checkpointed(_mentions(scanned, policy))
@@ -101,21 +102,21 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
         .groupBy("entity", "term")
         .agg(*[F.count_distinct(name).alias(f"{name}s") for name in ("row", "content", "setting")])
     )
-    pairs = checkpointed(pairs.where(F.col("contents") >= policy.min_support))
+    pairs = checkpointed(pairs)
 
     words = f"array_distinct(regexp_extract_all(lower({_WITHOUT_ENTITIES}), r'{_TERM}', 0))"
     words = BloomFilter.of(pairs, "term").possible_hits(scanned.selectExpr(f"explode({words}) AS term"), "term")
     term_rows = words.groupBy("term").agg(F.count("*").alias("term_rows"))
     entity_rows = mentions.groupBy("entity").agg(F.count_distinct("row").alias("entity_rows"))
     pairs = lookup_join(pairs, term_rows, ["term"], ["entity"])
-    pairs = lookup_join(pairs, entity_rows.where(F.col("entity_rows") >= policy.min_support), ["entity"], ["term"])
+    pairs = lookup_join(pairs, entity_rows, ["entity"], ["term"])
 
     information = F.log(docs.count() / F.col("entity_rows"))
     disclosure, independent = (
         1 + F.try_divide(F.log(F.least(together, "rows") / F.col("term_rows")), information)
         for together in ("rows", "settings")
     )
-    everywhere = (independent >= policy.generalise_at) & (F.col("settings") >= policy.min_support)
+    everywhere = (independent >= policy.generalise_at) & (F.least("contents", "settings") >= policy.min_support)
     revealing = pairs.where(disclosure >= policy.generalise_at)
     return revealing.groupBy("term").agg(F.max(disclosure).alias("disclosure"), F.max(everywhere).alias("everywhere"))
 

@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -35,6 +37,24 @@ def entities(text):
     return [(kind, *match.span()) for kind, match in found if KINDS[kind][1](match[0])]
 
 
+def disclosures(texts):
+    """The highest disclosure of each revealing term, from all pairs of an entity and a term in the same text."""
+    entity_rows, term_rows, together, found = Counter(), Counter(), Counter(), {}
+    for text in filter(None, texts):
+        held, rest = set(), text
+        for kind, start, end in entities(text):
+            held.add((kind, tuple(digits(text[start:end])) if kind in ("card", "phone") else text[start:end].lower()))
+            rest = rest[:start] + " " * (end - start) + rest[end:]
+        terms = set(re.findall(r"[^\W_]+", rest.lower()))
+        entity_rows.update(held)
+        term_rows.update(terms)
+        together.update(product(held, terms))
+    for (entity, term), rows in together.items():
+        disclosure = 1 + math.log(rows / term_rows[term]) / math.log(len(texts) / entity_rows[entity])
+        found[term] = max(disclosure, found.get(term, 0))
+    return {term: disclosure for term, disclosure in found.items() if disclosure >= 0.9}
+
+
 @pytest.fixture(scope="module")
 def people(spark):
     """Quillfeather occurs only beside one address, and the lighthouse nearly so. A copied advert names Zorp."""
@@ -64,7 +84,17 @@ def test_entities_match_the_plain_patterns_on_odd_rows(spark):
 def test_disclosure_is_the_share_of_the_entitys_information(people):
     found = {row.term: row[1:] for row in revealing_terms(people).collect()}
     nearly = pytest.approx(1 + math.log(9 / 10) / math.log(170 / 9))
-    assert found == {"quillfeather": (1, True), "lighthouse": (nearly, True), "zorp": (nearly, False)}
+    expected = disclosures([row.text for row in people.collect()])
+    expected = {term: (pytest.approx(disclosure), False) for term, disclosure in expected.items()}
+    assert found == expected | {"quillfeather": (1, True), "lighthouse": (nearly, True), "zorp": (nearly, False)}
+
+
+def test_one_text_is_enough_to_hide_a_name_but_not_to_change_clean_documents(spark):
+    # The names, addresses and numbers are made up for the test.
+    rows = [(0, "Ask Marrowby at m@mail.example"), *[(1, "Ask Tindlewick at +1 555 010 0000")] * 40]
+    rows += [(2, "Ask Tindlewick"), *[(100 + n, f"Ask at {prose(n, 5)}") for n in range(100)]]
+    found = {row.doc_id: row.sanitised for row in sanitise(documents(spark, rows)).collect()}
+    assert found == dict(rows) | {0: "Ask  at [EMAIL]", 1: "Ask [WORD] at [PHONE]"}
 
 
 def test_revealing_terms_are_removed_or_generalised(spark, people, as_if_large):
@@ -73,7 +103,8 @@ def test_revealing_terms_are_removed_or_generalised(spark, people, as_if_large):
     found = {row.doc_id: row for row in sanitise(people, DisclosurePolicy(), taxonomy).collect()}
     assert found[0].sanitised == f" of the building {prose(0, 4)} [EMAIL] {prose(50, 4)}"
     assert found[20].spans == [(4, 14, "term", "building")]
-    assert found[30].sanitised == "[WORD] says that you call [PHONE] at any hour, day 0"
+    # The day's number occurs nowhere but beside the phone number.
+    assert found[30].sanitised == "[WORD] says that you call [PHONE] at any hour, day "
     assert all(row.sanitised == row.text for doc_id, row in found.items() if doc_id == 21 or doc_id >= 100)
 
 
