@@ -11,7 +11,7 @@ which is 0 for a term that is independent of the entity and 1 for one that never
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barcast.llm.bloom import BloomFilter
@@ -24,7 +24,6 @@ TERM_KIND = "term"
 
 _LETTER = r"\p{L}\p{M}\p{N}"
 _TERM = f"[{_LETTER}]++"
-_INNER_TERM = f"(?s)(?<=[^{_LETTER}]){_TERM}(?=.)"
 
 _DIGITS = "regexp_replace(span.value, '[^0-9]', '')"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -42,22 +41,22 @@ ENTITY_KINDS = {
 
 # The text with spaces for its entities, so that its terms keep their positions.
 _WITHOUT_ENTITIES = rewritten("text", "entities", "repeat(' ', width)")
+_DISTINCT_TERMS = f"array_distinct(regexp_extract_all(lower({_WITHOUT_ENTITIES}), r'{_TERM}', 0))"
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """When a term gives an entity away.
 
-    They co-occur where the term stands within ``reach`` characters of the entity. A term is generalised from the
-    disclosure ``generalise_at`` and removed from ``remove_at``. One text is enough for that in documents with personal
-    data; in the others it takes ``min_support`` different texts and as many independent mentions. Mentions are
-    independent if they differ within ``setting_chars`` characters of the entity.
+    They co-occur where one text holds both, however far apart. A term is generalised from the disclosure
+    ``generalise_at`` and removed from ``remove_at``. One text is enough for that in documents with personal data; in
+    the others it takes ``min_support`` different texts and as many independent mentions. Mentions are independent if
+    they differ within ``setting_chars`` characters of the entity.
     """
 
     generalise_at: float = 0.9
     remove_at: float = 0.99
     min_support: int = 3
-    reach: int = 200
     setting_chars: int = 16
 
 
@@ -94,31 +93,30 @@ def revealing_terms(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy
     ``everywhere`` says that it does so on enough independent mentions alone; such a term is replaced in all documents.
     Any other rests on a few texts or on copies of one passage, and is replaced only in documents with personal data.
     """
-    scanned = _with_entities(docs)
-    mentions = checkpointed(_mentions(scanned, policy))
-    terms = F.expr(f"explode(array_distinct(regexp_extract_all(lower(context), r'{_INNER_TERM}', 0))) AS term")
-    pairs = (
-        mentions.select("entity", "row", "content", "setting", terms)
-        .groupBy("entity", "term")
-        .agg(*[F.count_distinct(name).alias(f"{name}s") for name in ("row", "content", "setting")])
+    scanned, corpus_rows = _with_entities(docs), docs.count()
+
+    def disclosure(*limits: str) -> Column:
+        """The disclosure of a pair that shares as many rows as the least of these counts and the entity's own."""
+        together = F.least("entity_rows", *limits)
+        return 1 + F.try_divide(F.log(together / F.col("term_rows")), F.log(corpus_rows / F.col("entity_rows")))
+
+    texts = checkpointed(_personal_texts(scanned, policy))
+    # A pair shares no more rows than its entity has, or its term has beside any entity, so this loses none that counts.
+    possible = disclosure("personal_rows") >= policy.generalise_at
+    # Both sides grow with the corpus. The hint keeps Spark from broadcasting one that it underestimates.
+    met = _text_terms(texts, scanned).join(_text_entities(texts, policy).hint("merge"), "content").where(possible)
+    met = met.selectExpr("*", "posexplode_outer(settings) AS (mention, setting)")
+    once_per_text = F.zeroifnull("mention") == 0
+    pairs = met.groupBy("entity", "term", "entity_rows", "term_rows").agg(
+        F.sum(F.when(once_per_text, F.col("copies"))).alias("rows"),
+        F.count_if(once_per_text).alias("contents"),
+        F.count_distinct("setting").alias("settings"),
     )
-    pairs = checkpointed(pairs)
-
-    words = f"array_distinct(regexp_extract_all(lower({_WITHOUT_ENTITIES}), r'{_TERM}', 0))"
-    words = BloomFilter.of(pairs, "term").possible_hits(scanned.selectExpr(f"explode({words}) AS term"), "term")
-    term_rows = words.groupBy("term").agg(F.count("*").alias("term_rows"))
-    entity_rows = mentions.groupBy("entity").agg(F.count_distinct("row").alias("entity_rows"))
-    pairs = lookup_join(pairs, term_rows, ["term"], ["entity"])
-    pairs = lookup_join(pairs, entity_rows, ["entity"], ["term"])
-
-    information = F.log(docs.count() / F.col("entity_rows"))
-    disclosure, independent = (
-        1 + F.try_divide(F.log(F.least(together, "rows") / F.col("term_rows")), information)
-        for together in ("rows", "settings")
-    )
-    everywhere = (independent >= policy.generalise_at) & (F.least("contents", "settings") >= policy.min_support)
-    revealing = pairs.where(disclosure >= policy.generalise_at)
-    return revealing.groupBy("term").agg(F.max(disclosure).alias("disclosure"), F.max(everywhere).alias("everywhere"))
+
+    supported = F.least("contents", "settings") >= policy.min_support
+    everywhere = supported & (disclosure("rows", "settings") >= policy.generalise_at)
+    revealing = pairs.where(disclosure("rows") >= policy.generalise_at).groupBy("term")
+    return revealing.agg(F.max(disclosure("rows")).alias("disclosure"), F.max(everywhere).alias("everywhere"))
 
 
 def _span(place: str, kind: str, replacement: str) -> str:
@@ -138,22 +136,45 @@ def _with_entities(docs: DataFrame) -> DataFrame:
     return texts.selectExpr("*", f"explode(array(concat({emails}, {numbers}))) AS entities")
 
 
-def _mentions(scanned: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """One row per entity in a text, with the text around it. Padding makes room for that at both ends."""
-    margin = max(policy.reach, policy.setting_chars) + 1
-
-    def around(chars: int) -> str:
-        return excerpt(f"e.start + {margin - chars}", f"e.end - e.start + {2 * chars}")
-
+def _personal_texts(scanned: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """One row per distinct text with entities: its ``copies``, their ``mentions`` and its distinct ``terms``."""
+    margin = policy.setting_chars
     value = "if(e.kind IN ('card', 'phone'), regexp_replace(e.value, '[^0-9]', ''), lower(e.value))"
-    mention = (
-        f"named_struct('entity', xxhash64(e.kind, {value}), 'setting', xxhash64({around(policy.setting_chars)}),"
-        f" 'context', {around(policy.reach + 1)})"
-    )
+    setting = excerpt("e.start", f"e.end - e.start + {2 * margin}")
+    mention = f"named_struct('entity', xxhash64(e.kind, {value}), 'setting', xxhash64({setting}))"
+    # Padding makes room for a setting at both ends.
     padded = f"concat(space({margin}), {_WITHOUT_ENTITIES}, space({margin}))"
-    numbered = scanned.where("size(entities) > 0").withColumn("row", F.monotonically_increasing_id())
     mentions = with_pages(padded, f"transform(entities, e -> {mention})")
-    return numbered.selectExpr("row", "key.content", f"inline({mentions})")
+    personal = scanned.where("size(entities) > 0").groupBy("key.content")
+    texts = personal.agg(F.count("*").alias("copies"), *[F.first(name).alias(name) for name in ("text", "entities")])
+    return texts.selectExpr("content", "copies", f"{mentions} AS mentions", f"{_DISTINCT_TERMS} AS terms")
+
+
+def _text_terms(texts: DataFrame, scanned: DataFrame) -> DataFrame:
+    """One row per text and term, with the term's rows in the corpus and how many of those hold personal data."""
+    terms = texts.select("content", F.explode("terms").alias("term"))
+    words = scanned.selectExpr("size(entities) > 0 AS personal", f"explode({_DISTINCT_TERMS}) AS term")
+    words = BloomFilter.of(checkpointed(terms.select("term").distinct()), "term").possible_hits(words, "term")
+    counts = words.groupBy("term").agg(F.count("*").alias("term_rows"), F.count_if("personal").alias("personal_rows"))
+    return lookup_join(terms, counts, ["term"], ["content"])
+
+
+def _text_entities(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """One row per text and entity, with the entity's rows in the corpus and its ``settings`` in that text.
+
+    Below the policy's support, settings decide nothing and entities with the same texts score alike. These become one
+    entity without settings, so a long list of addresses is paired with its terms once and not once per address.
+    """
+    mentions = texts.select("content", "copies", F.inline("mentions"))
+    held = mentions.groupBy("content", "copies", "entity").agg(F.collect_set("setting").alias("settings"))
+    counts = held.groupBy("entity").agg(
+        F.sum("copies").alias("entity_rows"),
+        (F.count("*") >= policy.min_support).alias("supported"),
+        F.bit_xor("content").alias("text_set"),
+    )
+    held = lookup_join(held, counts, ["entity"], ["content"])
+    merged = ["if(supported, entity, text_set) AS entity", "if(supported, settings, NULL) AS settings"]
+    return held.selectExpr("content", "copies", "entity_rows", *merged).distinct()
 
 
 def _with_replacements(terms: DataFrame, policy: DisclosurePolicy, taxonomy: DataFrame | None) -> DataFrame:

@@ -97,6 +97,28 @@ def test_one_text_is_enough_to_hide_a_name_but_not_to_change_clean_documents(spa
     assert found == dict(rows) | {0: "Ask  at [EMAIL]", 1: "Ask [WORD] at [PHONE]"}
 
 
+def test_a_name_counts_however_far_it_stands_from_the_address(spark):
+    # The name and the address are made up for the test.
+    rows = [(n, f"Marrowby {'and so on ' * 30 * (n > 2)}{n} m@mail.example") for n in range(10)]
+    rows += [(100 + n, f"and so on {n % 10}") for n in range(100)]
+    docs = documents(spark, rows)
+    assert revealing_terms(docs).collect() == [("marrowby", 1, True)]
+    assert not any("Marrowby" in row.sanitised for row in sanitise(docs).collect())
+
+
+def test_pruning_and_merging_entities_lose_no_pair(spark):
+    # The addresses are made up for the test.
+    draw = random.Random(2)
+    texts = [prose(n, 6) for n in range(300)]
+    for n in range(60):
+        people = draw.sample(range(40), draw.randint(1, 3))
+        names, addresses = (" ".join(form.format(person) for person in people) for form in ("name{}", "{}@x.example"))
+        texts += [f"{names} {prose(n + 300, 50)} {addresses} and {addresses}"] * draw.choice([1, 1, 4])
+    texts += [f"name{person}" for person in range(20)] + [" ".join(f"host{n} 10.0.0.{n}" for n in range(200))]
+    found = revealing_terms(documents(spark, list(enumerate(texts)))).collect()
+    assert {row.term: row.disclosure for row in found} == pytest.approx(disclosures(texts))
+
+
 def test_revealing_terms_are_removed_or_generalised(spark, people, as_if_large):
     broader = [("Lighthouse", "building"), ("zorp", "Quillfeather")]
     taxonomy = literal_table(spark, broader, "term string, broader string")
