@@ -48,28 +48,45 @@ def plan_mix(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFr
     ``LEAST_QUALITY`` count as that. Keys are hashes of the rows, so reruns agree under any partitioning.
 
     A null source is a source of its own. A null or empty text has size 0, and a source of such texts gives nothing.
-    Repeated rows all count and are drawn together, as one larger document. Other columns are ignored.
+    Repeated rows all count and are drawn together, but only as many of them are taken as fit the target. Other columns
+    are ignored.
     """
     units = _decisions(docs, mix, quality).withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
+    units = units.withColumn("copies", F.col("epochs") + (F.col("row") <= F.col("extra_rows")).cast("long"))
     return units.select("key.doc_id", "origin.source", "size", "source_size", "target", "quality", "copies")
 
 
 def mix_sources(docs: DataFrame, mix: Mix, quality: Column | None = None) -> DataFrame:
     """The mix itself: every row with all its columns, as many times as ``plan_mix`` takes it."""
-    taken = _decisions(docs, mix, quality).where("copies > 0").select("key", "copies")
+    units = checkpointed(_decisions(docs, mix, quality).select("key", "rows", "epochs", "extra_rows"))
+    whole = F.col("extra_rows") == F.col("rows")
+    taken = units.select("key", (F.col("epochs") + whole.cast("long")).alias("copies")).where("copies > 0")
     rows = with_decisions(docs, document_key("source"), taken)
-    return rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*")
+    mixed = rows.withColumn("epoch", F.explode(F.sequence(F.lit(1), "copies"))).select("document")
+    split = units.where((F.col("extra_rows") > 0) & ~whole).select("key", "extra_rows")
+    if not split.isEmpty():
+        mixed = mixed.union(_extra_rows(with_decisions(docs, document_key("source"), split)))
+    return mixed.select("document.*")
+
+
+def _extra_rows(rows: DataFrame) -> DataFrame:
+    """The first ``extra_rows`` documents of each key. They may differ in other columns, so a hash orders them."""
+    variant = F.xxhash64(F.col("document").cast("string"))
+    rows = checkpointed(rows.withColumns({"variant": variant, "row": F.monotonically_increasing_id(), "one": F.lit(1)}))
+    return with_total_before(rows, "key", ["variant", "row"], "one").where("before < extra_rows").select("document")
 
 
 def _decisions(docs: DataFrame, mix: Mix, quality: Column | None) -> DataFrame:
+    """Each unit's whole ``epochs``, and its ``extra_rows``: those of which over half fits the rest of the target."""
     units = checkpointed(_units(docs, quality))
     targets = _targets(checkpointed(units.groupBy("origin").agg(F.sum("words").alias("source_size"))), mix)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "key"), 12) + 0.5) / 2.0**52
     drawn = units.withColumn("draw", -F.log(uniform) / F.col("quality"))
     queued = lookup_join(with_total_before(drawn, "origin", ["draw", "key"], "words"), targets, ["origin"], ["key"])
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    in_last_epoch = F.col("before") + F.col("words") / 2 < F.col("target") - epochs * F.col("source_size")
-    return queued.withColumn("copies", epochs + in_last_epoch.cast("long"))
+    room = F.col("target") - epochs * F.col("source_size") - F.col("before")
+    fitting = F.least(F.ceil(F.try_divide(room, "size") - 0.5), "rows")
+    return queued.withColumns({"epochs": epochs, "extra_rows": F.when(room > 0, fitting).otherwise(0)})
 
 
 def _units(docs: DataFrame, quality: Column | None) -> DataFrame:

@@ -50,6 +50,17 @@ def test_a_hot_source_and_odd_rows_meet_their_targets_under_any_partitioning(spa
     assert Counter(row.doc_id for row in mixed.collect()) == Counter(r.doc_id for r in plan for _ in range(r.copies))
 
 
+def test_a_much_repeated_row_is_split_at_the_target(spark):
+    rows = [(n, prose(n, 10), "b") for n in range(80)] + [(None, prose(1, 10), "a"), (99, prose(2, 10), "c")] * 80
+    docs = cluttered(documents(spark, rows)).withColumn("serial", F.monotonically_increasing_id())
+    assert_on_target(plan_mix(docs, jobs.SOURCE_MIX).collect())
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        mixed = mix_sources(docs, jobs.SOURCE_MIX).collect()
+    assert Counter(row.source for row in mixed) == {"a": 150, "b": 60, "c": 30}
+    assert Counter(row.source for row in set(mixed)) == {"a": 80, "b": 60, "c": 30}
+    assert in_any_order(mix_sources(docs.repartition(3), jobs.SOURCE_MIX).collect()) == in_any_order(mixed)
+
+
 def test_better_documents_are_drawn_more_often_and_unweighted_sources_never(spark):
     docs = documents(spark, [(n, "word", "a" if n < 3000 else "b") for n in range(4000)])
     quality = F.expr("array(0.9D, 0.1D, double('nan'))[int(doc_id % 3)]")
