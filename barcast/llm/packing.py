@@ -16,8 +16,13 @@ from pyspark.sql.types import StructType
 
 from barcast.llm.dealing import Dealing
 from barcast.llm.documents import whole_text
+from barcast.llm.prefix_sums import with_total_before
+from barcast.operators.joins import lookup_join
 from barcast.workspace import checkpointed
 
+# One task packs about this many pieces at a time.
+POOL_PIECES = 32_768
+
 
 @dataclass(frozen=True)
 class Capacity:
@@ -38,7 +43,7 @@ class Capacity:
         return min(self.tokens, isqrt(self.attention))
 
 
-def plan_pools(docs: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = 32_768) -> Dealing:
+def plan_pools(docs: DataFrame, capacity: Capacity = Capacity(), pool_pieces: int = POOL_PIECES) -> Dealing:
     """Pools that hold the documents' pieces with at most about ``pool_pieces`` each; a token is a byte or more."""
     return Dealing.of(docs, F.floor(F.octet_length(whole_text()) / capacity.longest_piece) + 1, pool_pieces)
 
@@ -47,8 +52,9 @@ def pack_pieces(pieces: DataFrame, pools: Dealing, capacity: Capacity = Capacity
     """Give every piece a ``sequence_id`` and its ``offset`` there; the pieces of a sequence follow without gaps.
 
     Pieces have a ``doc_id`` and a ``length`` from 1 to ``capacity.longest_piece``. They are dealt into ``pools`` by a
-    hash of all their columns, so every pool has the corpus's mix of lengths, and each is packed by itself. Ties go to
-    the older sequence and equal lengths are ordered by that hash, so the order of the rows changes nothing.
+    hash of all their columns, so every pool has the corpus's mix of lengths, and each is packed by itself. The
+    part-filled sequences of all pools are then packed again together. Ties go to the older sequence and equal lengths
+    are ordered by that hash, so the order of the rows changes nothing.
 
     Each repeated row gets a place of its own, and very many of them spread over the pools. Other columns pass
     through, nulls included, except that the two new ones replace their namesakes. An empty table gives no rows.
@@ -68,7 +74,47 @@ def pack_pieces(pieces: DataFrame, pools: Dealing, capacity: Capacity = Capacity
         return pa.table({"item": pool["item"], "sequence_id": sequence_ids, "offset": places[:, 1]})
 
     packed = items.groupBy(F.pmod("draw", F.lit(pools.parts))).applyInArrow(pack, schema)
-    return packed.select("item.*", "sequence_id", "offset")
+    if pools.parts == 1:
+        return packed.select("item.*", "sequence_id", "offset")
+
+    packed = checkpointed(packed).withColumn("place", F.col("sequence_id") * capacity.tokens + F.col("offset"))
+    places = _repacked(packed.select("place", "item.length", "sequence_id", "offset"), capacity)
+    moves = places.select("place", F.struct("sequence_id", "offset").alias("moved"))
+    final = [F.coalesce(f"moved.{name}", name).alias(name) for name in ("sequence_id", "offset")]
+    return lookup_join(packed, moves, ["place"], how="left").select("item.*", *final)
+
+
+def _repacked(places: DataFrame, capacity: Capacity) -> DataFrame:
+    """The final sequence and offset of each piece of a part-filled sequence, by its first ``place``.
+
+    Whole sequences are pooled, emptiest first, and a pool's new packing counts only if it needs fewer of them. This is
+    repeated until one pool has held them all or a pass saves none.
+    """
+    roomy = (F.col("tokens") < capacity.tokens) & (F.col("pieces") < capacity.pieces)
+    columns = places.columns
+
+    def sequences_of(rows: DataFrame) -> DataFrame:
+        held = F.collect_list(F.struct(*columns)).alias("held")
+        return rows.groupBy("sequence_id").agg(F.sum("length").alias("tokens"), F.count("*").alias("pieces"), held)
+
+    def repack(pool: pa.Table) -> pa.Table:
+        pool = pool.select(columns).sort_by([("length", "descending"), ("place", "ascending")])
+        ids = np.unique(pool["sequence_id"].to_numpy())
+        numbers, offsets = np.array(best_fit(pool["length"].to_pylist(), capacity), np.int64).T
+        if numbers.max() + 1 >= len(ids):
+            return pool
+        return pa.table([pool["place"], pool["length"], ids[numbers], offsets], columns)
+
+    sequences = checkpointed(sequences_of(places).where(roomy))
+    while True:
+        count, loose_pieces = sequences.agg(F.count("*"), F.sum(F.when(roomy, F.col("pieces")))).first()
+        loose = sequences.where(roomy).withColumn("one", F.lit(1))
+        queued = with_total_before(loose, "one", ["tokens", "sequence_id"], "pieces")
+        pooled = queued.select(F.floor(F.col("before") / POOL_PIECES).alias("pool"), F.inline("held"))
+        repacked = sequences_of(pooled.groupBy("pool").applyInArrow(repack, places.schema))
+        sequences = checkpointed(sequences.where(~roomy).unionByName(repacked))
+        if (loose_pieces or 0) <= POOL_PIECES or sequences.count() == count:
+            return sequences.select(F.inline("held"))
 
 
 def best_fit(lengths: list[int], capacity: Capacity) -> list[tuple[int, int]]:

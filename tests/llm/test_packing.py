@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from barcast.llm import jobs
+from barcast.llm import jobs, packing
 from barcast.llm.dealing import Dealing
 from barcast.llm.packing import Capacity, assemble_sequences, best_fit, pack_pieces, plan_pools
 from barcast.llm.tokens import WordwiseEncoder
@@ -75,6 +75,17 @@ def test_the_copies_of_a_much_repeated_row_spread_over_the_pools(spark):
     assert np.bincount([row.sequence_id % pools.parts for row in found]).max() < 600
 
 
+@pytest.mark.parametrize("pool_pieces", [1000, 30])
+def test_part_filled_sequences_of_different_pools_are_combined(spark, monkeypatch, pool_pieces):
+    monkeypatch.setattr(packing, "POOL_PIECES", pool_pieces, raising=False)
+    pieces = spark.range(100).selectExpr("id AS doc_id", "10 AS length")
+    found = pack_pieces(pieces, Dealing(16), Capacity(tokens=100)).collect()
+    assert sorted(row.doc_id for row in found) == list(range(100))
+    ids = {row.sequence_id for row in found}
+    assert len(ids) == 10
+    assert {(row.sequence_id, row.offset) for row in found} == {(n, 10 * slot) for n in ids for slot in range(10)}
+
+
 def test_the_job_packs_the_stored_documents_tightly(spark, small_data):
     found = jobs.packed_sequences(spark, small_data).orderBy("sequence_id", "offset").toPandas()
     pieces = brute_force((row["doc_id"], row["text"]) for row in stored_rows(small_data, "documents"))
