@@ -1,52 +1,5 @@
-"""A blocked Bloom filter in DataFrame functions (Putze, Sanders and Singler, 2007).
+"""The Bloom filter of the corpus operators, which they share with the rest of the library."""
 
-A key's hash picks one block of 512 bits, the size of a cache line, and one bit in each of the block's eight words.
-"""
+from barcast.operators.bloom import MAX_BLOCKS, BloomFilter
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from barcast.workspace import checkpointed
-
-WORDS = 8
-BLOCK_BITS = 64 * WORDS
-
-# Bounds the broadcast at 32 MiB of bits. More keys than those suit only raise the share of false positives.
-MAX_BLOCKS = 1 << 19
-
-
-@dataclass(frozen=True)
-class BloomFilter:
-    """``blocks`` has a row for each of the ``block_count`` blocks in which a bit is set."""
-
-    blocks: DataFrame
-    block_count: int
-
-    @staticmethod
-    def of(stored_keys: DataFrame, key: str, bits_per_key: int = 16, max_blocks: int = MAX_BLOCKS) -> "BloomFilter":
-        """Build the filter of a column of rows that are cheap to read twice."""
-        block_count = min(stored_keys.count() * bits_per_key // BLOCK_BITS + 1, max_blocks)
-        words = [F.expr(f"bit_or({_bit(key, word)}) AS bloom_{word}") for word in range(WORDS)]
-        blocks = stored_keys.groupBy(F.expr(_block(key, block_count))).agg(*words)
-        return BloomFilter(checkpointed(blocks), block_count)
-
-    def mark(self, rows: DataFrame, key: str) -> DataFrame:
-        """Add ``possible`` without a shuffle. It is true for every listed key, and for a few others."""
-        probes = " AND ".join(f"(bloom_{word} & {_bit(key, word)}) != 0" for word in range(WORDS))
-        located = rows.selectExpr("*", _block(key, self.block_count))
-        joined = located.join(F.broadcast(self.blocks), "bloom_block", "left")
-        return joined.select(*rows.columns, F.expr(f"coalesce({probes}, false) AS possible"))
-
-    def possible_hits(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose key may be listed."""
-        return self.mark(rows, key).where("possible").drop("possible")
-
-
-def _block(key: str, block_count: int) -> str:
-    return f"pmod(xxhash64({key}), {block_count}) AS bloom_block"
-
-
-def _bit(key: str, word: int) -> str:
-    return f"shiftleft(1L, int(shiftrightunsigned(xxhash64(xxhash64({key})), {6 * word}) & 63))"
+__all__ = ["MAX_BLOCKS", "BloomFilter"]

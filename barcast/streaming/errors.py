@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from barcast.columns import BAR_KEY
 from barcast.functions.metrics import error_summary, pooled_error_metrics
 from barcast.horizons import TARGETS
+from barcast.operators.bloom import BloomFilter
 from barcast.operators.features import add_features
 from barcast.operators.forecast_log import FORECAST_KEY, with_outcomes
 from barcast.operators.joins import lookup_join
@@ -14,7 +15,7 @@ from barcast.sources.stores import HISTORY, bar_partitions
 from barcast.sources.tables import read_table, with_finite_numbers
 from barcast.sources.upsert_table import UpsertTable
 from barcast.streaming.job import StreamJob
-from barcast.workspace import output_folder
+from barcast.workspace import checkpointed, output_folder
 
 
 class ForecastErrorStream(StreamJob):
@@ -26,7 +27,8 @@ class ForecastErrorStream(StreamJob):
 
     def __init__(self, folder: str, history: DataFrame):
         super().__init__(history.sparkSession, folder)
-        self.returns = UpsertTable(self.spark, f"{folder}/realised_returns", BAR_KEY, bar_partitions(self.spark))
+        partitions = bar_partitions(self.spark)
+        self.returns = UpsertTable(self.spark, f"{folder}/realised_returns", BAR_KEY, partitions, regroups=False)
         self.forecasts = UpsertTable(self.spark, f"{folder}/final_forecasts", FORECAST_KEY, partition_by="run_id")
         self.runs = UpsertTable(self.spark, f"{folder}/run_errors", ["run_id", "horizon"])
         self.metrics = UpsertTable(self.spark, f"{folder}/error_metrics", ["horizon"])
@@ -37,8 +39,10 @@ class ForecastErrorStream(StreamJob):
         return with_finite_numbers(stream)
 
     def process(self, batch: DataFrame, label: str) -> None:
-        returns = self.returns.read(self.returns.parts_of(batch))
-        returns = lookup_join(returns, batch.select(*BAR_KEY).distinct(), BAR_KEY)
+        wanted, key = checkpointed(batch.select(*BAR_KEY).distinct()), f"struct({', '.join(BAR_KEY)})"
+        # A batch too large to broadcast would otherwise shuffle the returns of all bars in its partitions.
+        returns = BloomFilter.of(wanted, key).possible_hits(self.returns.read(self.returns.parts_of(wanted)), key)
+        returns = lookup_join(returns, wanted, BAR_KEY)
         self.forecasts.upsert(with_outcomes(self.forecasts.newer_rows(batch, "forecast_id"), returns), label)
 
         # Unsettled forecasts stay as nulls, so that a run which loses its last settled one is summarised as empty.
