@@ -19,7 +19,7 @@ from barcast.operators.smoothing import STATE_COLUMNS, STATE_TYPE, with_chained_
 from barcast.operators.versions import latest_rows
 from barcast.workspace import checkpointed
 
-_MIN_TASK_ROWS, _TASK_ROWS, _MAX_TASKS = 10_000, 200_000, 65_536
+_MIN_TASK_ROWS, _TASK_ROWS, _MAX_TASK_ROWS, _MAX_TASKS = 10_000, 200_000, 2_000_000, 65_536
 
 # Columns that are set along the way, and so cannot be carried through.
 _WORKING_COLUMNS = {"owned", "position", "slice", "cuts", "superseded", "bars_before", "digest", "state"}
@@ -127,9 +127,19 @@ def series_ends(series: Series, reach: Reach) -> Series:
 
 
 def _shuffled(series: Series, row_count: int) -> Series:
-    """Size the shuffle by rows. Spark would go by its bytes, which are few for the work that follows."""
-    cores = series.rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, row_count // _MIN_TASK_ROWS), min(row_count // _TASK_ROWS, _MAX_TASKS), 2)
+    """Size the shuffle by rows. Spark would go by its bytes, which are few for the work that follows.
+
+    Up to a threshold of partitions, Spark streams rows to their files. Beyond it every task buffers, sorts and spills
+    its whole input, so the partitions grow to ``_MAX_TASK_ROWS`` before their number passes that threshold.
+    """
+    spark = series.rows.sparkSession
+    streamed = int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    tasks = max(
+        min(row_count // _MIN_TASK_ROWS, spark.sparkContext.defaultParallelism),
+        min(row_count // _TASK_ROWS, streamed),
+        min(row_count // _MAX_TASK_ROWS, _MAX_TASKS),
+        2,
+    )
     return replace(series, rows=series.rows.repartition(tasks, *series.keys))
 
 

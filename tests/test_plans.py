@@ -6,6 +6,7 @@ import pytest
 
 from barcast.models import scaler
 from barcast.operators.joins import lookup_join
+from barcast.operators.series import Series, _shuffled
 from barcast.plans import datasets, evaluation, indicators, labels, panel, past_runs
 from tests.support import configured, plan_of
 
@@ -77,6 +78,11 @@ def test_a_lookup_above_the_limit_is_shuffled_even_if_spark_takes_it_for_tiny(sp
     assert "SortMergeJoin" in plan_of(joined) and joined.count() == 500
 
 
+@pytest.mark.parametrize(("row_count", "tasks"), [(40_000_000, 200), (300_000_000, 200), (1_000_000_000, 500)])
+def test_series_partitions_grow_before_their_number_makes_tasks_buffer_their_input(spark, row_count, tasks):
+    assert _shuffled(Series(spark.range(1), ("id",)), row_count).rows.rdd.getNumPartitions() == tasks
+
+
 def test_top_rows_are_limited_before_the_shuffle(spark, small_data):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(past_runs.top_predictions(spark, small_data)))
 
