@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -17,6 +18,9 @@ from barcast.workspace import cached
 
 _FEATURE = np.dtype([("index", "<u4"), ("value", "<f4")])
 
+# The shards' states are averaged in ranges of this many numbers.
+_RANGE_NUMBERS = 16_384
+
 
 @dataclass(frozen=True)
 class QualitySettings:
@@ -163,10 +167,20 @@ def _epoch(examples: DataFrame, state: np.ndarray, settings: QualitySettings) ->
             for label, features in zip(batch["label"].to_pylist(), batch["features"], strict=True):
                 _update(own, np.frombuffer(features.as_buffer(), _FEATURE), label, settings)
             seen += len(batch)
-        if seen:
-            yield pa.record_batch({"seen": [seen], "state": [own.tobytes()]})
-
-    shards = examples.mapInArrow(train, "seen long, state binary").collect()
-    common.unpersist()
-    states = [np.frombuffer(shard.state).reshape(state.shape) for shard in shards]
-    return np.average(states, axis=0, weights=[shard.seen for shard in shards]) if shards else state
+        shard, numbers = TaskContext.get().partitionId(), own.ravel()
+        for start in range(0, len(numbers) if seen else 0, _RANGE_NUMBERS):
+            packed = numbers[start : start + _RANGE_NUMBERS].tobytes()
+            yield pa.record_batch({"start": [start], "shard": [shard], "seen": [seen], "numbers": [packed]})
+
+    def average(shards: pa.Table) -> pa.Table:
+        shards = shards.sort_by("shard").to_pydict()
+        mean = np.average(list(map(np.frombuffer, shards["numbers"])), axis=0, weights=shards["seen"])
+        return pa.table({"start": shards["start"][:1], "numbers": [mean.tobytes()]})
+
+    # The executors average, so one state is collected however many shards there are, and in small pieces.
+    ranges = examples.mapInArrow(train, "start long, shard long, seen long, numbers binary").groupBy("start")
+    averaged = state.flatten()
+    for start, numbers in ranges.applyInArrow(average, "start long, numbers binary").collect():
+        averaged[start : start + _RANGE_NUMBERS] = np.frombuffer(numbers)
+    common.destroy()
+    return averaged.reshape(state.shape)
