@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barcast.columns import BAR_KEY, MODEL_INPUTS
-from barcast.functions.numbers import all_finite
 from barcast.functions.signals import best_first, signal_of
 from barcast.horizons import DEFAULT_HORIZONS, requested_horizons
 from barcast.models.network import NetworkSettings
@@ -55,7 +54,7 @@ def run_forecast(
     horizons = requested_horizons(horizons)
     table = build_modelling_table(spark, input_dir, output_dir, date_formats)
     loaded = table.agg(F.count("*").alias("row_count"), F.count_if("is_latest").alias("ticker_count"))
-    rows = table.where(all_finite(MODEL_INPUTS))
+    rows = table.where("is_complete")
     networks, latest, _ = side_by_side(
         spark,
         lambda: fit_horizons(rows, horizons, f"{output_dir}/progress", settings=settings),
